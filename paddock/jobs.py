@@ -12,9 +12,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import session as session_mod
-from .plans import ingest, marts
+from .plans import audits, ingest, laps, marts
 from .sources.readers import read_delivered
 
 
@@ -168,3 +169,94 @@ def retirement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.points_by_nationality(Inputs(spark, data_dir).wide)
+
+
+# Laps, pit stops and qualifying ---------------------------------------------
+
+
+def fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return laps.fastest_laps(Inputs(spark, data_dir).current("lap_times"))
+
+
+def lap_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return laps.lap_time_stats(Inputs(spark, data_dir).current("lap_times"))
+
+
+def laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
+    return laps.laps_led(Inputs(spark, data_dir).current("lap_times"))
+
+
+def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return laps.position_changes(Inputs(spark, data_dir).current("lap_times"))
+
+
+def pit_stop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return laps.pit_stop_summary(Inputs(spark, data_dir).current("pit_stops"))
+
+
+def team_pit_stop_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return laps.team_pit_stop_ranking(inp.current("pit_stops"), inp.current("results"), inp.current("races"))
+
+
+def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return laps.stint_summary(inp.current("lap_times"), inp.current("pit_stops"))
+
+
+def slow_pit_stops(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    return laps.slow_pit_stops(Inputs(spark, data_dir).current("pit_stops"), factor)
+
+
+def best_qualifying_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return laps.best_qualifying_times(Inputs(spark, data_dir).current("qualifying"))
+
+
+def qualifying_vs_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return laps.qualifying_vs_race(inp.current("qualifying"), inp.current("results"))
+
+
+def results_lap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return laps.results_lap_reconciliation(inp.current("results"), inp.current("lap_times"))
+
+
+def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return laps.late_delivery_report(inp.raw("results"), inp.raw("lap_times"))
+
+
+def latest_race_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return laps.latest_race_loaded(Inputs(spark, data_dir).current("qualifying"))
+
+
+# Audits -----------------------------------------------------------------------
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return audits.feed_quarantine({name: inp.raw(name) for name in audits.QUARANTINE_FEEDS})
+
+
+def results_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return audits.results_delivery_audit(inp.raw("results"), inp.raw("races"), inp.raw("drivers"), inp.raw("constructors"))
+
+
+def orphan_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return audits.orphan_results(inp.current("results"), inp.raw("races"), inp.raw("drivers"), inp.raw("constructors"))
+
+
+def malformed_race_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.malformed_race_times(Inputs(spark, data_dir).current("races"))
+
+
+def touched_seasons(spark: SparkSession, data_dir: str, file_date: str | None = None) -> DataFrame:
+    """Seasons touched by one results delivery (the latest when not given)."""
+    inp = Inputs(spark, data_dir)
+    raw_results = inp.raw("results")
+    if file_date is None:
+        file_date = raw_results.select(F.max("file_date")).scalar()
+    return audits.touched_seasons(raw_results, inp.raw("races"), file_date)
