@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session as session_mod
-from .plans import audits, ingest, laps, marts
+from .functions.columns import load_stamp
+from .operators.relational import count_rows, duplicate_keys
+from .plans import asof, audits, ingest, laps, loads, marts
+from .sources.feeds import FEEDS
+from .tables import writers
 from .sources.readers import read_delivered
 
 
@@ -260,3 +264,197 @@ def touched_seasons(spark: SparkSession, data_dir: str, file_date: str | None =
     if file_date is None:
         file_date = raw_results.select(F.max("file_date")).scalar()
     return audits.touched_seasons(raw_results, inp.raw("races"), file_date)
+
+
+# Loads -------------------------------------------------------------------------
+
+DIMENSIONS = ("circuits", "races", "constructors", "drivers")
+
+
+def _deliveries(inp: Inputs, feeds) -> loads.Deliveries:
+    return loads.Deliveries({name: inp.raw(name) for name in feeds})
+
+
+def _processed(df: DataFrame, feed: str) -> DataFrame:
+    return df.select(*FEEDS[feed].columns, "ingestion_date")
+
+
+def _overwrite_load(spark, data_dir, feeds, until=None, presentation=False, label="overwrite"):
+    inp = Inputs(spark, data_dir)
+    load = loads.PartitionOverwriteLoad(loads.Layout.create(inp.spark, label), _deliveries(inp, feeds), inp.load_time)
+    log = load.run(until, feeds, presentation)
+    return load, log
+
+
+def _upsert_load(spark, data_dir, feeds, until=None, presentation=False, label="upsert"):
+    inp = Inputs(spark, data_dir)
+    load = loads.UpsertLoad(loads.Layout.create(inp.spark, label), _deliveries(inp, feeds), inp.load_time)
+    log = load.run(until, feeds, presentation)
+    return load, log
+
+
+def results_batch_overwrite(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Processed results after loading deliveries up to ``until`` (all when
+    None), each replacing the races it carries."""
+    load, _ = _overwrite_load(spark, data_dir, ["results"], until)
+    return _processed(load.table("results"), "results")
+
+
+def results_batch_drop_append(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """The same table built the other way: per delivery, drop the stored
+    partitions (one per race) of its races, then append the delivery."""
+    inp = Inputs(spark, data_dir)
+    layout = loads.Layout.create(inp.spark, "drop_append")
+    deliveries = _deliveries(inp, ["results"])
+    table = layout.processed("results")
+    for file_date in deliveries.dates(["results"], until):
+        batch = deliveries.batch("results", file_date).where(F.col("race_id").isNotNull())
+        rows = batch.select(*FEEDS["results"].columns, load_stamp(inp.load_time).alias("ingestion_date"))
+        writers.drop_partitions_append(rows, table, ["race_id"])
+    return _processed(inp.spark.table(table), "results")
+
+
+def results_batch_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    load, _ = _upsert_load(spark, data_dir, ["results"], until)
+    return _processed(load.table("results"), "results")
+
+
+def lap_times_batch_overwrite(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    load, _ = _overwrite_load(spark, data_dir, ["lap_times"], until)
+    return _processed(load.table("lap_times"), "lap_times")
+
+
+def pit_stops_batch_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    load, _ = _upsert_load(spark, data_dir, ["pit_stops"], until)
+    return _processed(load.table("pit_stops"), "pit_stops")
+
+
+def qualifying_batch_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    load, _ = _upsert_load(spark, data_dir, ["qualifying"], until)
+    return _processed(load.table("qualifying"), "qualifying")
+
+
+WIDE_WITH_BATCH = marts.WIDE_COLUMNS + ["file_date"]
+
+
+def _wide_sources(inp: Inputs) -> tuple:
+    return inp.raw("results"), inp.raw("races"), inp.raw("drivers"), inp.current("circuits"), inp.current("constructors")
+
+
+def race_results_incremental(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Wide results after partition-overwrite loads up to ``until``."""
+    inp = Inputs(spark, data_dir)
+    return asof.race_results_incremental(*_wide_sources(inp), until, inp.load_time)
+
+
+def driver_standings_incremental(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    return marts.driver_standings(race_results_incremental(spark, data_dir, until))
+
+
+def team_standings_incremental(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    return marts.team_standings(race_results_incremental(spark, data_dir, until))
+
+
+def driver_standings_by_batch(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    return marts.driver_standings_by_batch(race_results_incremental(spark, data_dir, until))
+
+
+def race_results_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Wide results after upsert loads up to ``until``."""
+    inp = Inputs(spark, data_dir)
+    return asof.race_results_upsert(*_wide_sources(inp), until, inp.load_time)
+
+
+def _produced(spark, data_dir, until):
+    inp = Inputs(spark, data_dir)
+    return asof.produced_wide_rows(*_wide_sources(inp), until, inp.load_time)
+
+
+def driver_standings_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    return asof.driver_standings_upsert(_produced(spark, data_dir, until))
+
+
+def team_standings_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    return asof.team_standings_upsert(_produced(spark, data_dir, until))
+
+
+def season_summary_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    return asof.season_summary_upsert(_produced(spark, data_dir, until))
+
+
+def full_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full strategy: ingest all feeds and rebuild every table; row counts."""
+    inp = Inputs(spark, data_dir)
+    layout = loads.Layout.create(inp.spark, "full")
+    return loads.full_load(layout, {name: inp.raw(name) for name in loads.LOAD_ORDER}, inp.load_time)
+
+
+def incremental_load_run(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Partition-overwrite strategy over every delivery; the load log."""
+    _, log = _overwrite_load(spark, data_dir, loads.LOAD_ORDER, until, presentation=True, label="incremental")
+    return log
+
+
+def upsert_load_run(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Upsert strategy over every delivery; the log of results merges."""
+    _, log = _upsert_load(spark, data_dir, loads.LOAD_ORDER, until, presentation=True, label="upsert")
+    return log
+
+
+def loaded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries still present in the processed results, with row counts."""
+    inp = Inputs(spark, data_dir)
+    return count_rows(asof.replaced_by_race(inp.raw("results"), None, inp.load_time), ["file_date"])
+
+
+def duplicate_result_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race and driver pairs stored more than once in the upserted results."""
+    inp = Inputs(spark, data_dir)
+    stored = asof.upserted(inp.raw("results"), "results", ["result_id", "race_id"], None, inp.load_time)
+    return duplicate_keys(stored, ["race_id", "driver_id"])
+
+
+def delete_wide_rows(
+    spark: SparkSession,
+    data_dir: str,
+    mode: str = "season",
+    year: int | None = None,
+    file_date: str | None = None,
+    driver_name: str | None = None,
+) -> DataFrame:
+    """Delete wide rows of one season (default: the latest), or of one driver
+    within one delivery; partitions left empty are dropped."""
+    inp = Inputs(spark, data_dir)
+    layout = loads.Layout.create(inp.spark, "delete")
+    table = layout.presentation("race_results")
+    writers.replace_table(race_results_incremental(spark, data_dir), table, ["race_year"])
+    wide = inp.spark.table(table)
+    if mode == "season":
+        if year is None:
+            year = wide.select(F.max("race_year")).scalar()
+        predicate = F.col("race_year") == F.lit(year)
+    else:
+        predicate = (F.col("file_date") == F.lit(file_date)) & (F.col("driver_name") == F.lit(driver_name))
+    writers.delete_where(inp.spark, table, predicate, ["race_year"])
+    return inp.spark.table(table).select(*WIDE_WITH_BATCH)
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An upsert load stopped inside a delivery and started again ends where
+    an uninterrupted run ends: the restart skips logged deliveries and redoes
+    the partly loaded one. Returns the processed results."""
+    inp = Inputs(spark, data_dir)
+    feeds = loads.LOAD_ORDER
+    layout = loads.Layout.create(inp.spark, "resume")
+    deliveries = _deliveries(inp, feeds)
+    dates = deliveries.dates(feeds)
+    first = loads.UpsertLoad(layout, deliveries, inp.load_time)
+    stop_at = len(dates) // 2
+    first.run(until=dates[stop_at - 1], feeds=feeds) if stop_at else None
+    if stop_at < len(dates):
+        # The interrupted run got as far as the results of the next delivery.
+        first.merge_dimension("races", dates[stop_at])
+        first.merge_fact("results", dates[stop_at])
+    restarted = loads.UpsertLoad(layout, deliveries, inp.load_time)
+    restarted.run(feeds=feeds)
+    return _processed(restarted.table("results"), "results")

@@ -76,13 +76,14 @@ def _points_and_wins() -> list:
     ]
 
 
-def standings(wide: DataFrame, group: Sequence[str]) -> DataFrame:
+def standings(wide: DataFrame, group: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Total points and wins per group, ranked within the season by points,
     then wins (both descending, null points last). ``group`` must contain
-    ``race_year``."""
-    agg = wide.groupBy(*group).agg(*_points_and_wins())
-    return rank_in_group(agg, ["race_year"], [desc("total_points"), desc("wins")]).select(
-        *group, "total_points", "wins", "rank"
+    ``race_year``; ``by`` adds grouping columns that also split the ranking
+    (several standings computed side by side)."""
+    agg = wide.groupBy(*by, *group).agg(*_points_and_wins())
+    return rank_in_group(agg, [*by, "race_year"], [desc("total_points"), desc("wins")]).select(
+        *by, *group, "total_points", "wins", "rank"
     )
 
 
@@ -109,15 +110,15 @@ def team_standings(wide: DataFrame) -> DataFrame:
     return standings(wide, TEAM_STANDINGS_GROUP)
 
 
-def driver_season_summary(wide: DataFrame) -> DataFrame:
+def driver_season_summary(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per driver name and season: distinct race names, total points and the
     rank within the season by points alone."""
-    agg = wide.groupBy(*SUMMARY_KEY).agg(
+    agg = wide.groupBy(*by, *SUMMARY_KEY).agg(
         F.count_distinct("race_name").alias("total_races"),
         F.sum("points").alias("total_points"),
     )
-    return rank_in_group(agg, ["race_year"], [desc("total_points")]).select(
-        "driver_name", "race_year", "total_races", "total_points", "rank"
+    return rank_in_group(agg, [*by, "race_year"], [desc("total_points")]).select(
+        *by, "driver_name", "race_year", "total_races", "total_points", "rank"
     )
 
 
