@@ -398,3 +398,39 @@ def full_load(layout: Layout, raw: Mapping[str, DataFrame], load_time=None) -> D
     writers.rebuild_table_as(spark, layout.presentation("calculated_results"), calculated)
     counts.append(("calculated_results", spark.table(layout.presentation("calculated_results")).count()))
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+
+
+# Reference SQL (DuckDB dialect, over the delivered feeds registered as views
+# under their feed names) for the load logs of a run over every delivery.
+
+INCREMENTAL_LOAD_LOG_SQL = """
+WITH dates AS (
+  SELECT file_date FROM races UNION SELECT file_date FROM drivers UNION SELECT file_date FROM results
+  UNION SELECT file_date FROM pit_stops UNION SELECT file_date FROM lap_times UNION SELECT file_date FROM qualifying
+),
+batch AS (SELECT file_date, race_id FROM results WHERE race_id IS NOT NULL),
+races_then AS (
+  SELECT d.file_date, r.race_id, r.season FROM dates d JOIN races r ON r.file_date <= d.file_date
+  WHERE r.race_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY d.file_date, r.race_id ORDER BY r.file_date DESC) = 1
+)
+SELECT d.file_date,
+       (SELECT count(*) FROM batch b WHERE b.file_date = d.file_date) AS results_rows,
+       (SELECT count(DISTINCT race_id) FROM batch b WHERE b.file_date = d.file_date) AS races_replaced,
+       (SELECT count(DISTINCT t.season) FROM races_then t
+         WHERE t.file_date = d.file_date AND t.race_id IN (SELECT race_id FROM batch b WHERE b.file_date = d.file_date)) AS seasons_touched
+FROM dates d WHERE d.file_date IS NOT NULL
+"""
+
+UPSERT_LOAD_LOG_SQL = """
+WITH clean AS (
+  SELECT * FROM (SELECT DISTINCT * FROM results WHERE result_id IS NOT NULL AND race_id IS NOT NULL) d
+  WHERE driver_id IS NULL
+     OR result_id = (SELECT max(x.result_id) FROM results x WHERE x.result_id IS NOT NULL
+                     AND x.file_date = d.file_date AND x.race_id = d.race_id AND x.driver_id = d.driver_id)
+)
+SELECT c.file_date,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM clean e WHERE e.result_id = c.result_id AND e.race_id = c.race_id AND e.file_date < c.file_date)) AS inserted,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM clean e WHERE e.result_id = c.result_id AND e.race_id = c.race_id AND e.file_date < c.file_date)) AS updated
+FROM clean c GROUP BY c.file_date
+"""

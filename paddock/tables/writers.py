@@ -251,7 +251,10 @@ def merge_into(
                 .first()
             )
         kept = touched.alias("t").join(source_keys.alias("s"), _key_condition("t", "s", keys, null_safe), "left_anti")
-        overwrite_partitions(put(kept.unionByName(source)), table, partition_cols)
+        result = put(kept.unionByName(source))
+        remaining = parts if all(c in keys for c in partition_cols) else set(_values(result, partition_cols))
+        overwrite_partitions(result, table, partition_cols)
+    drop_partitions(spark, table, partition_cols, parts - remaining)
     if stats is None:
         return None
     return MergeCounts(inserted=int(stats["total"]) - int(stats["updated"]), updated=int(stats["updated"]))
