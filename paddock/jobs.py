@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from . import session as session_mod
 from .functions.columns import load_stamp
 from .operators.relational import count_rows, duplicate_keys
-from .plans import asof, audits, ingest, laps, loads, marts
+from .plans import asof, audits, catalog, ingest, laps, loads, marts
 from .sources.feeds import FEEDS
 from .tables import writers
 from .sources.readers import read_delivered
@@ -458,3 +458,34 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = loads.UpsertLoad(layout, deliveries, inp.load_time)
     restarted.run(feeds=feeds)
     return _processed(restarted.table("results"), "results")
+
+
+# Tables and views -------------------------------------------------------------
+
+
+def managed_and_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season summary saved as a managed and an external table, both
+    dropped; the rows read back from the external files."""
+    inp = Inputs(spark, data_dir)
+    layout = loads.Layout.create(inp.spark, "tables")
+    summary = marts.driver_season_summary(inp.wide)
+    return catalog.managed_and_external(summary, layout.presentation_db, f"{layout.root}/external_summary")
+
+
+def driver_summary_lookup(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """One driver's season summary rows through session, application-wide
+    and stored views (the three must agree). Without a name, the driver with
+    the smallest id that has one is looked up."""
+    inp = Inputs(spark, data_dir)
+    layout = loads.Layout.create(inp.spark, "views")
+    table = layout.presentation("driver_season_summary")
+    writers.replace_table(marts.driver_season_summary(inp.wide), table)
+    if name is None:
+        name = (
+            inp.current("drivers").where(F.col("driver_name").isNotNull())
+            .orderBy("driver_id").select("driver_name").limit(1).scalar()
+        )
+    session_rows, global_rows, stored_rows = catalog.summary_views(table, name, session_mod.run_name("summary"))
+    if session_rows.exceptAll(stored_rows).limit(1).count() or global_rows.exceptAll(stored_rows).limit(1).count():
+        raise RuntimeError("views disagree")
+    return stored_rows

@@ -452,3 +452,8 @@ SELECT race_year, nationality, sum(points) AS total_points, count(DISTINCT drive
        count(DISTINCT driver_id) FILTER (WHERE points > 0) AS scorers
 FROM wide GROUP BY race_year, nationality
 """
+
+DRIVER_SUMMARY_LOOKUP_SQL = f"""
+SELECT * FROM ({DRIVER_SEASON_SUMMARY_SQL})
+WHERE driver_name = ({CURRENT_TABLES_SQL} SELECT driver_name FROM cur_drivers WHERE driver_name IS NOT NULL ORDER BY driver_id LIMIT 1)
+"""

@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 from .feeds import FEEDS, Feed
 
 
+# Feeds use standard CSV quoting: fields holding commas or quotes are quoted
+# and a quote inside is doubled.
+CSV_OPTIONS = {"quote": '"', "escape": '"'}
+
+
 def scan_csv_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Typed CSV with a header line that is skipped."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True).option("mode", "PERMISSIVE").csv(path)
 
 
 def scan_csv_directory(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every headerless CSV file in a folder, typed by position."""
-    return spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", False).option("mode", "PERMISSIVE").csv(path)
 
 
 def scan_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
-    """CSV as text columns _c0, _c1, ...; a header line is just a data row."""
-    return spark.read.option("header", False).csv(path)
+    """CSV as text columns _c0, _c1, ...; a header line is just a data row.
+    Spaces are kept and an empty field reads as null."""
+    return spark.read.options(**CSV_OPTIONS).option("header", False).csv(path)
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
