@@ -285,6 +285,40 @@ def _touched(
     return set(_values(new_parts.unionByName(hits.select(*partition_cols)), partition_cols))
 
 
+def merge_latest(
+    source: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    partition_cols: Sequence[str],
+    version: str = "file_date",
+    partition_of: dict[str, Column] | None = None,
+) -> None:
+    """Upsert keeping, per key, the row with the greatest ``version`` among
+    the stored row and the source rows. The outcome does not depend on the
+    order changes arrive in, and applying a change twice changes nothing,
+    so a replayed micro-batch is harmless."""
+    from ..operators.dedup import latest_per_key
+
+    spark = source.sparkSession
+    if not table_exists(spark, table):
+        latest_per_key(source, keys, version).write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
+        return
+    target = spark.table(table)
+    source = source.select(*target.columns)
+    source_keys = source.select(*keys).distinct()
+    with staging(spark) as put:
+        parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, False)
+        if not parts:
+            return
+        touched = target.where(partition_filter(partition_cols, parts))
+        competing = touched.join(source_keys, list(keys), "left_semi").unionByName(source)
+        kept = touched.join(source_keys, list(keys), "left_anti")
+        result = put(kept.unionByName(latest_per_key(competing, keys, version)))
+        remaining = set(_values(result, partition_cols))
+        overwrite_partitions(result, table, partition_cols)
+    drop_partitions(spark, table, partition_cols, parts - remaining)
+
+
 def replace_groups(
     source: DataFrame,
     table: str,
