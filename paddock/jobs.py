@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from . import session as session_mod
 from .functions.columns import load_stamp
 from .operators.relational import count_rows, duplicate_keys
-from .plans import asof, audits, catalog, ingest, laps, loads, marts
+from .plans import asof, audits, catalog, ingest, laps, loads, marts, models, network
 from .sources.feeds import FEEDS
 from .tables import writers
 from .sources.readers import read_delivered
@@ -489,3 +489,35 @@ def driver_summary_lookup(spark: SparkSession, data_dir: str, name: str | None =
     if session_rows.exceptAll(stored_rows).limit(1).count() or global_rows.exceptAll(stored_rows).limit(1).count():
         raise RuntimeError("views disagree")
     return stored_rows
+
+
+# Estimates --------------------------------------------------------------------
+
+
+def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.approx_distinct_drivers(Inputs(spark, data_dir).wide)
+
+
+def lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return laps.lap_time_quantiles(inp.current("lap_times"), inp.current("races"))
+
+
+def frequent_lap_drivers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    return laps.frequent_lap_drivers(Inputs(spark, data_dir).current("lap_times"), share)
+
+
+def teammate_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.teammate_network_components(Inputs(spark, data_dir).current("results"))
+
+
+def points_finish_model(spark: SparkSession, data_dir: str, cutoff_year: int = 2020) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    feats = models.entry_features(inp.current("results"), inp.current("qualifying"), inp.current("races"))
+    return models.points_finish_model(feats, cutoff_year)
+
+
+def finish_position_forecast(spark: SparkSession, data_dir: str, cutoff_year: int = 2020) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    feats = models.entry_features(inp.current("results"), inp.current("qualifying"), inp.current("races"), inp.current("lap_times"))
+    return models.finish_position_forecast(feats, cutoff_year)

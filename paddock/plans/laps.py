@@ -320,3 +320,34 @@ FROM r JOIN l ON r.race_id = l.race_id WHERE laps_date > results_date
 """
 
 LATEST_RACE_LOADED_SQL = LAP_TABLES_SQL + "SELECT max(race_id) AS max_race_id FROM cur_qualifying"
+
+
+def lap_time_quantiles(laps: DataFrame, races: DataFrame) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile lap time at each circuit,
+    with the exact number of timed laps."""
+    from ..operators.sketches import quantiles
+
+    t = timed_laps(laps).select("race_id", "lap_ms")
+    t = join_dimension(t, races.select("race_id", "circuit_id"), "race_id")
+    q = quantiles(t, ["circuit_id"], "lap_ms", {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+    return q.select("circuit_id", F.col("n").alias("laps"), "p05", "p50", "p95")
+
+
+def frequent_lap_drivers(laps: DataFrame, share: float = 0.01) -> DataFrame:
+    """Drivers holding at least ``share`` of all lap rows, with their counts."""
+    from ..operators.sketches import heavy_hitters
+
+    return heavy_hitters(laps, "driver_id", share, "laps_est")
+
+
+LAP_TIME_QUANTILE_COUNTS_SQL = LAP_TABLES_SQL + """
+SELECT ra.circuit_id, count(*) AS laps,
+       quantile_disc(l.lap_ms, 0.05) AS p05, quantile_disc(l.lap_ms, 0.5) AS p50, quantile_disc(l.lap_ms, 0.95) AS p95
+FROM cur_laps l JOIN cur_races ra ON l.race_id = ra.race_id
+WHERE l.lap_ms IS NOT NULL GROUP BY ra.circuit_id
+"""
+
+FREQUENT_LAP_DRIVERS_SQL = LAP_TABLES_SQL + """
+SELECT driver_id, count(*) AS laps_est FROM cur_laps GROUP BY driver_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM cur_laps)
+"""

@@ -457,3 +457,16 @@ DRIVER_SUMMARY_LOOKUP_SQL = f"""
 SELECT * FROM ({DRIVER_SEASON_SUMMARY_SQL})
 WHERE driver_name = ({CURRENT_TABLES_SQL} SELECT driver_name FROM cur_drivers WHERE driver_name IS NOT NULL ORDER BY driver_id LIMIT 1)
 """
+
+
+def approx_distinct_drivers(wide: DataFrame) -> DataFrame:
+    """Per season, sketch estimates of distinct drivers and races."""
+    from ..operators.sketches import distinct_estimate
+
+    return distinct_estimate(wide, ["race_year"], {"drivers_est": "driver_id", "races_est": "race_id"})
+
+
+EXACT_DISTINCT_DRIVERS_SQL = CURRENT_TABLES_SQL + """
+SELECT race_year, count(DISTINCT driver_id) AS drivers_est, count(DISTINCT race_id) AS races_est
+FROM wide GROUP BY race_year
+"""
