@@ -33,7 +33,7 @@ from ..functions.columns import load_stamp
 from ..operators.dedup import latest_per_key, reject_missing
 from ..sources.feeds import FEEDS, LOAD_ORDER
 from ..tables import writers
-from . import ingest, marts
+from . import asof, ingest, marts
 
 DEFAULT_BUCKET_WIDTH = 256
 DATED_FEEDS = tuple(name for name in LOAD_ORDER if FEEDS[name].dated)
@@ -434,3 +434,49 @@ SELECT c.file_date,
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM clean e WHERE e.result_id = c.result_id AND e.race_id = c.race_id AND e.file_date < c.file_date)) AS updated
 FROM clean c GROUP BY c.file_date
 """
+
+
+def backfill(load: _Load, until: str) -> None:
+    """Seed a load's tables with their state after delivery ``until`` in one
+    pass (:mod:`paddock.plans.asof`) and log those deliveries as finished,
+    so the load continues delivery by delivery from there. This replaces a
+    replay of every earlier delivery."""
+    layout, raw, spark = load.layout, load.deliveries.raw, load.spark
+    load.load_fixed_dimensions()
+    for name in ("races", "drivers"):
+        if name in raw:
+            key = FEEDS[name].key[0]
+            current = ingest.CONFORM[name](raw[name].where(F.col("file_date") <= F.lit(until)), load.load_time)
+            writers.replace_table(current.withColumn("id_bucket", id_bucket(key, layout.bucket_width)), layout.processed(name), ["id_bucket"])
+    upsert = isinstance(load, UpsertLoad)
+    for name in FACT_FEEDS:
+        if name not in raw:
+            continue
+        if upsert:
+            rows = asof.upserted(raw[name], name, UpsertLoad.FACT_KEYS[name], until, load.load_time)
+        elif name == "qualifying":
+            rows = asof.upserted(raw[name], name, ["qualify_id"], until, load.load_time)
+        else:
+            rows = asof.replaced_by_race(raw[name], until, load.load_time).select(*FEEDS[name].columns, "ingestion_date")
+        writers.replace_table(rows.withColumn("race_bucket", layout.race_bucket()), layout.processed(name), ["race_bucket"])
+    if "results" in raw and "races" in raw and "drivers" in raw:
+        dims = (raw["results"], raw["races"], raw["drivers"], load.current("circuits"), load.current("constructors"))
+        if upsert:
+            produced = asof.produced_wide_rows(*dims, until, load.load_time)
+            wide = asof.race_results_upsert(*dims, until, load.load_time)
+            tables = {
+                "driver_standings": asof.driver_standings_upsert(produced),
+                "team_standings": asof.team_standings_upsert(produced),
+                "season_summary": asof.season_summary_upsert(produced),
+            }
+        else:
+            wide = asof.race_results_incremental(*dims, until, load.load_time)
+            tables = {"driver_standings": marts.driver_standings(wide), "team_standings": marts.team_standings(wide)}
+        writers.replace_table(wide, layout.presentation("race_results"), ["race_year"])
+        for name, df in tables.items():
+            writers.replace_table(df, layout.presentation(name), ["race_year"])
+    dates = load.deliveries.dates(until=until)
+    if dates:
+        empty = (None,) * (len(load.log_schema.split(",")) - 1)
+        rows = [(d, *empty) for d in dates]
+        spark.createDataFrame(rows, load.log_schema).write.format("parquet").mode("append").saveAsTable(load.log_table)

@@ -92,3 +92,25 @@ def test_upsert_presentation_tables(upsert, spark, sf001):
 
 def test_resume_after_stop(spark, sf001):
     assert_same_rows(to_pandas(jobs.resume_after_stop(spark, sf001)), oracle(sf001, asof.RESULTS_BATCH_UPSERT_SQL))
+
+
+@pytest.mark.parametrize("strategy", ["overwrite", "upsert"])
+def test_backfill_then_last_delivery(spark, sf001, strategy):
+    inp = jobs.Inputs(spark, sf001)
+    deliveries = jobs._deliveries(inp, loads.LOAD_ORDER)
+    dates = deliveries.dates()
+    cls = loads.PartitionOverwriteLoad if strategy == "overwrite" else loads.UpsertLoad
+    load = cls(loads.Layout.create(inp.spark, f"test_backfill_{strategy}", bucket_width=32), deliveries)
+    loads.backfill(load, dates[-2])
+    load.run()
+    wide = to_pandas(load.table("race_results", presentation=True).select(*jobs.WIDE_WITH_BATCH))
+    if strategy == "overwrite":
+        assert_same_rows(processed(load.table("results"), "results"), oracle(sf001, asof.RESULTS_BATCH_OVERWRITE_SQL))
+        assert_same_rows(wide, oracle(sf001, asof.RACE_RESULTS_INCREMENTAL_SQL))
+        ds = load.table("driver_standings", presentation=True).select(*marts.DRIVER_STANDINGS_GROUP, "total_points", "wins", "rank")
+        assert_same_rows(to_pandas(ds), oracle(sf001, asof.DRIVER_STANDINGS_INCREMENTAL_SQL))
+    else:
+        assert_same_rows(processed(load.table("results"), "results"), oracle(sf001, asof.RESULTS_BATCH_UPSERT_SQL))
+        assert_same_rows(wide, oracle(sf001, asof.RACE_RESULTS_UPSERT_SQL))
+        ds = load.table("driver_standings", presentation=True).select(*marts.DRIVER_STANDINGS_GROUP, "total_points", "wins", "rank")
+        assert_same_rows(to_pandas(ds), to_pandas(jobs.driver_standings_upsert(spark, sf001)))
