@@ -120,20 +120,27 @@ def results(raw: DataFrame, load_time: LoadTime = None) -> DataFrame:
     return clean_results_batch(raw).select(*RESULT_COLUMNS, load_stamp(load_time).alias("ingestion_date"))
 
 
-def _latest_keyed(raw: DataFrame, feed: str, load_time: LoadTime) -> DataFrame:
+def _latest_keyed(raw: DataFrame, feed: str, load_time: LoadTime, cluster: tuple[str, ...] = ()) -> DataFrame:
     f = FEEDS[feed]
-    current = latest_per_key(reject_missing(raw, f.required), list(f.key))
+    rows = reject_missing(raw, f.required)
+    if cluster:
+        rows = rows.repartition(*cluster)
+    current = latest_per_key(rows, list(f.key))
     return current.select(*f.columns, load_stamp(load_time).alias("ingestion_date"))
 
 
 def pit_stops(raw: DataFrame, load_time: LoadTime = None) -> DataFrame:
-    """Current pit stops: one row per race, driver and stop."""
-    return _latest_keyed(raw, "pit_stops", load_time)
+    """Current pit stops: one row per race, driver and stop. Rows are
+    partitioned by race and driver, which serves the dedup on the full key
+    and the per-car reports after it with one shuffle."""
+    return _latest_keyed(raw, "pit_stops", load_time, ("race_id", "driver_id"))
 
 
 def lap_times(raw: DataFrame, load_time: LoadTime = None) -> DataFrame:
-    """Current laps: one row per race, driver and lap."""
-    return _latest_keyed(raw, "lap_times", load_time)
+    """Current laps: one row per race, driver and lap. Partitioned by race
+    and driver like :func:`pit_stops`; a busy driver's laps still spread
+    over the races they drove."""
+    return _latest_keyed(raw, "lap_times", load_time, ("race_id", "driver_id"))
 
 
 def qualifying(raw: DataFrame, load_time: LoadTime = None) -> DataFrame:
