@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import lap_clock_ms, whole_number
 from ..operators.ranking import asc, rank_in_group
+from ..operators.sketches import heavy_hitters, quantiles
 from ..operators.relational import join_dimension
 from .ingest import (
     CURRENT_LAP_TIMES_SQL,
@@ -325,8 +326,6 @@ LATEST_RACE_LOADED_SQL = LAP_TABLES_SQL + "SELECT max(race_id) AS max_race_id FR
 def lap_time_quantiles(laps: DataFrame, races: DataFrame) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile lap time at each circuit,
     with the exact number of timed laps."""
-    from ..operators.sketches import quantiles
-
     t = timed_laps(laps).select("race_id", "lap_ms")
     t = join_dimension(t, races.select("race_id", "circuit_id"), "race_id")
     q = quantiles(t, ["circuit_id"], "lap_ms", {"p05": 0.05, "p50": 0.5, "p95": 0.95})
@@ -335,8 +334,6 @@ def lap_time_quantiles(laps: DataFrame, races: DataFrame) -> DataFrame:
 
 def frequent_lap_drivers(laps: DataFrame, share: float = 0.01) -> DataFrame:
     """Drivers holding at least ``share`` of all lap rows, with their counts."""
-    from ..operators.sketches import heavy_hitters
-
     return heavy_hitters(laps, "driver_id", share, "laps_est")
 
 

@@ -156,6 +156,7 @@ class _Load:
         writers.merge_into(
             rows, self.layout.processed(name), [key], ["id_bucket"],
             partition_of={"id_bucket": id_bucket(key, self.layout.bucket_width)},
+            check_unique=False,
         )
 
     def current(self, name: str) -> DataFrame:
@@ -313,7 +314,7 @@ class UpsertLoad(_Load):
         wide_new = marts.wide_results(
             batch, self.current("races"), self.current("circuits"), self.current("drivers"), self.current("constructors")
         ).withColumn("ingestion_date", load_stamp(self.load_time)).select(*marts.WIDE_COLUMNS, "file_date")
-        writers.merge_into(wide_new, self.layout.presentation("race_results"), ["race_id", "driver_id"], ["race_year"])
+        writers.merge_into(wide_new, self.layout.presentation("race_results"), ["race_id", "driver_id"], ["race_year"], check_unique=False)
         ids = self.deliveries.batch("results", file_date).where(F.col("race_id").isNotNull()).select("race_id").distinct()
         seasons = self.current("races").join(ids, "race_id", "left_semi").select("race_year").where(F.col("race_year").isNotNull())
         return [r[0] for r in seasons.distinct().collect()]
@@ -328,9 +329,12 @@ class UpsertLoad(_Load):
                     ("driver_standings", marts.driver_standings, marts.DRIVER_STANDINGS_GROUP),
                     ("team_standings", marts.team_standings, marts.TEAM_STANDINGS_GROUP),
                 ):
-                    writers.merge_into(build(history), self.layout.presentation(name), group, ["race_year"], null_safe=True)
-            summary = marts.driver_season_summary(wide)
-            writers.merge_into(summary, self.layout.presentation("season_summary"), marts.SUMMARY_KEY, ["race_year"], null_safe=True)
+                    table = self.layout.presentation(name)
+                    changed = writers.changed_rows(build(history), table)
+                    writers.merge_into(changed, table, group, ["race_year"], null_safe=True, check_unique=False, stage_source=True)
+            table = self.layout.presentation("season_summary")
+            changed = writers.changed_rows(marts.driver_season_summary(wide), table)
+            writers.merge_into(changed, table, marts.SUMMARY_KEY, ["race_year"], null_safe=True, check_unique=False, stage_source=True)
 
     def load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple | None:
         for name in ("races", "drivers"):

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.dedup import latest_per_key
 from ..session import run_folder
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -214,28 +215,37 @@ def merge_into(
     unique_source: bool = True,
     partition_of: dict[str, Column] | None = None,
     counts: bool = False,
+    check_unique: bool = True,
+    stage_source: bool = False,
 ) -> MergeCounts | None:
     """Upsert ``source`` into a partitioned table on ``keys``.
 
     Stored rows matching a source row on every key are replaced by all the
     source values; other source rows are inserted; other stored rows stay.
     Plain equality never matches null keys; ``null_safe`` treats null as a
-    value. A source carrying a key twice is rejected before any write.
-    Creates the partitioned table on first load. With ``counts``, returns
+    value. A source carrying a key twice is rejected before any write
+    (``check_unique=False`` skips the check for a source that is unique by
+    construction, such as a grouped aggregate or a latest-version dedup on
+    the key). Creates the partitioned table on first load. With ``counts``, returns
     how many source rows were inserted and how many replaced a stored row.
-    The source must not read the table it is merged into.
+    ``stage_source`` materializes an expensive source once instead of
+    evaluating it for each step; without it, the source must not read the
+    table it is merged into.
     """
     spark = source.sparkSession
+    check = unique_source and check_unique
     if not table_exists(spark, table):
-        if unique_source:
+        if check:
             assert_unique_keys(source, keys)
         source.write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
         return MergeCounts(inserted=spark.table(table).count(), updated=0) if counts else None
     target = spark.table(table)
     source = source.select(*target.columns)
-    if unique_source:
-        assert_unique_keys(source, keys)
     with staging(spark) as put:
+        if stage_source:
+            source = put(source)
+        if check:
+            assert_unique_keys(source, keys)
         source_keys = source.select(*keys).distinct()
         parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, null_safe)
         if not parts:
@@ -285,6 +295,16 @@ def _touched(
     return set(_values(new_parts.unionByName(hits.select(*partition_cols)), partition_cols))
 
 
+def changed_rows(source: DataFrame, table: str) -> DataFrame:
+    """Source rows not already stored exactly (nulls compare equal), so a
+    merge of recomputed aggregates rewrites only partitions that changed."""
+    spark = source.sparkSession
+    if not table_exists(spark, table):
+        return source
+    target = spark.table(table)
+    return source.select(*target.columns).exceptAll(target)
+
+
 def merge_latest(
     source: DataFrame,
     table: str,
@@ -297,8 +317,6 @@ def merge_latest(
     the stored row and the source rows. The outcome does not depend on the
     order changes arrive in, and applying a change twice changes nothing,
     so a replayed micro-batch is harmless."""
-    from ..operators.dedup import latest_per_key
-
     spark = source.sparkSession
     if not table_exists(spark, table):
         latest_per_key(source, keys, version).write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
