@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HLL sketch size: 2^12 slots, about 1.6% relative standard error. Small sets
@@ -38,8 +38,9 @@ def quantiles(df: DataFrame, group: Sequence[str], column: str, probabilities: d
 
 def heavy_hitters(df: DataFrame, column: str, share: float, name: str = "rows") -> DataFrame:
     """Values holding at least ``share`` of all rows, with their row counts,
-    in one pass: counts are combined inside each task before the shuffle,
-    and the total is summed over the per-value counts."""
+    in one pass over the rows: counts are combined inside each task before
+    the shuffle, and the total is a scalar subquery summing the per-value
+    counts, so no step gathers all values in one task."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
-    total = F.sum(name).over(Window.partitionBy())
-    return counts.withColumn("__total", total).where(F.col(name) >= F.lit(share) * F.col("__total")).drop("__total")
+    total = counts.select(F.sum(name)).scalar()
+    return counts.where(F.col(name) >= F.lit(share) * total)
