@@ -320,21 +320,23 @@ class UpsertLoad(_Load):
         return [r[0] for r in seasons.distinct().collect()]
 
     def merge_standings(self, seasons: Sequence) -> None:
+        """Recompute standings and the season summary of the delivery's
+        seasons and merge the rows that changed. The summary is defined over
+        all seasons, but only these seasons' wide rows can have changed, so
+        the other seasons' summary rows are already current."""
         wide_table = self.layout.presentation("race_results")
-        if writers.table_exists(self.spark, wide_table):
-            wide = self.spark.table(wide_table)
-            if seasons:
-                history = wide.where(writers.partition_filter(["race_year"], [(s,) for s in seasons]))
-                for name, build, group in (
-                    ("driver_standings", marts.driver_standings, marts.DRIVER_STANDINGS_GROUP),
-                    ("team_standings", marts.team_standings, marts.TEAM_STANDINGS_GROUP),
-                ):
-                    table = self.layout.presentation(name)
-                    changed = writers.changed_rows(build(history), table)
-                    writers.merge_into(changed, table, group, ["race_year"], null_safe=True, check_unique=False, stage_source=True)
-            table = self.layout.presentation("season_summary")
-            changed = writers.changed_rows(marts.driver_season_summary(wide), table)
-            writers.merge_into(changed, table, marts.SUMMARY_KEY, ["race_year"], null_safe=True, check_unique=False, stage_source=True)
+        if not seasons or not writers.table_exists(self.spark, wide_table):
+            return
+        wide = self.spark.table(wide_table)
+        history = wide.where(writers.partition_filter(["race_year"], [(s,) for s in seasons]))
+        for name, build, group in (
+            ("driver_standings", marts.driver_standings, marts.DRIVER_STANDINGS_GROUP),
+            ("team_standings", marts.team_standings, marts.TEAM_STANDINGS_GROUP),
+            ("season_summary", marts.driver_season_summary, marts.SUMMARY_KEY),
+        ):
+            table = self.layout.presentation(name)
+            changed = writers.changed_rows(build(history), table)
+            writers.merge_into(changed, table, group, ["race_year"], null_safe=True, check_unique=False, stage_source=True)
 
     def load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple | None:
         for name in ("races", "drivers"):

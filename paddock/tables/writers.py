@@ -247,7 +247,7 @@ def merge_into(
         if check:
             assert_unique_keys(source, keys)
         source_keys = source.select(*keys).distinct()
-        parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, null_safe)
+        receiving, parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, null_safe)
         if not parts:
             return MergeCounts(0, 0) if counts else None
         touched = target.where(partition_filter(partition_cols, parts))
@@ -262,7 +262,7 @@ def merge_into(
             )
         kept = touched.alias("t").join(source_keys.alias("s"), _key_condition("t", "s", keys, null_safe), "left_anti")
         result = put(kept.unionByName(source))
-        remaining = parts if all(c in keys for c in partition_cols) else set(_values(result, partition_cols))
+        remaining = _remaining(result, partition_cols, receiving, parts)
         overwrite_partitions(result, table, partition_cols)
     drop_partitions(spark, table, partition_cols, parts - remaining)
     if stats is None:
@@ -278,21 +278,34 @@ def _touched(
     partition_cols: Sequence[str],
     partition_of: dict[str, Column] | None,
     null_safe: bool,
-) -> set[tuple]:
-    """Partitions a change touches: those of its new rows, plus those holding
-    stored rows of its keys. The latter are none beyond the new rows' own
-    when the key contains the partition columns, are computed when
-    ``partition_of`` derives them from the key, and are otherwise found by a
-    semi-join that reads only key and partition columns."""
-    new_parts = source.select(*partition_cols)
+) -> tuple[set[tuple], set[tuple]]:
+    """Partitions a change touches, as (those receiving new rows, all).
+
+    Besides the new rows' partitions, a change touches those holding stored
+    rows of its keys: none more when the key contains the partition columns,
+    computed when ``partition_of`` derives them from the key, and otherwise
+    found by a semi-join that reads only key and partition columns. Both
+    sets come from one small job."""
+    flag = "__paddock_new"
+    new_parts = source.select(*partition_cols, F.lit(True).alias(flag))
     if all(c in keys for c in partition_cols):
-        return set(_values(new_parts, partition_cols))
-    if partition_of is not None:
-        derived = keys_df.select(*[partition_of[c].alias(c) for c in partition_cols])
-        return set(_values(new_parts.unionByName(derived), partition_cols))
-    stored = target.select(*keys, *[c for c in partition_cols if c not in keys]).alias("t")
-    hits = stored.join(keys_df.alias("s"), _key_condition("t", "s", keys, null_safe), "left_semi")
-    return set(_values(new_parts.unionByName(hits.select(*partition_cols)), partition_cols))
+        found = new_parts
+    elif partition_of is not None:
+        derived = keys_df.select(*[partition_of[c].alias(c) for c in partition_cols], F.lit(False).alias(flag))
+        found = new_parts.unionByName(derived)
+    else:
+        stored = target.select(*keys, *[c for c in partition_cols if c not in keys]).alias("t")
+        hits = stored.join(keys_df.alias("s"), _key_condition("t", "s", keys, null_safe), "left_semi")
+        found = new_parts.unionByName(hits.select(*partition_cols, F.lit(False).alias(flag)))
+    rows = found.distinct().collect()
+    receiving = {tuple(r[:-1]) for r in rows if r[-1]}
+    return receiving, {tuple(r[:-1]) for r in rows}
+
+
+def _remaining(result: DataFrame, partition_cols: Sequence[str], receiving: set[tuple], parts: set[tuple]) -> set[tuple]:
+    """Touched partitions that still hold rows after a rewrite; only looked
+    up when some touched partition receives no new rows."""
+    return parts if parts <= receiving else set(_values(result, partition_cols))
 
 
 def changed_rows(source: DataFrame, table: str) -> DataFrame:
@@ -325,14 +338,14 @@ def merge_latest(
     source = source.select(*target.columns)
     source_keys = source.select(*keys).distinct()
     with staging(spark) as put:
-        parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, False)
+        receiving, parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, False)
         if not parts:
             return
         touched = target.where(partition_filter(partition_cols, parts))
         competing = touched.join(source_keys, list(keys), "left_semi").unionByName(source)
         kept = touched.join(source_keys, list(keys), "left_anti")
         result = put(kept.unionByName(latest_per_key(competing, keys, version)))
-        remaining = set(_values(result, partition_cols))
+        remaining = _remaining(result, partition_cols, receiving, parts)
         overwrite_partitions(result, table, partition_cols)
     drop_partitions(spark, table, partition_cols, parts - remaining)
 
@@ -358,12 +371,12 @@ def replace_groups(
     source = source.select(*target.columns)
     groups = (source if groups is None else groups).select(*group_keys).distinct()
     with staging(spark) as put:
-        parts = _touched(source, groups, target, group_keys, partition_cols, partition_of, False)
+        receiving, parts = _touched(source, groups, target, group_keys, partition_cols, partition_of, False)
         if not parts:
             return
         touched = target.where(partition_filter(partition_cols, parts))
         result = put(touched.join(groups, list(group_keys), "left_anti").unionByName(source))
-        remaining = set(_values(result, partition_cols))
+        remaining = _remaining(result, partition_cols, receiving, parts)
         overwrite_partitions(result, table, partition_cols)
     drop_partitions(spark, table, partition_cols, parts - remaining)
 
