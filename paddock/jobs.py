@@ -62,38 +62,47 @@ class Inputs:
 
 
 def ingest_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed circuits: project names, url dropped, one load time."""
     return Inputs(spark, data_dir).current("circuits")
 
 
 def ingest_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed races: latest version of each race, with a start timestamp that is null for malformed times."""
     return Inputs(spark, data_dir).current("races")
 
 
 def ingest_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed teams: project names, url dropped; namesakes stay separate."""
     return Inputs(spark, data_dir).current("constructors")
 
 
 def ingest_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed drivers: latest version of each driver, name flattened exactly as delivered."""
     return Inputs(spark, data_dir).current("drivers")
 
 
 def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current results: latest version per result, one result per race and driver."""
     return Inputs(spark, data_dir).current("results")
 
 
 def ingest_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current pit stops: one row per race, driver and stop, latest delivery winning."""
     return Inputs(spark, data_dir).current("pit_stops")
 
 
 def ingest_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current laps: one row per race, driver and lap, latest delivery winning."""
     return Inputs(spark, data_dir).current("lap_times")
 
 
 def ingest_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current qualifying: one row per qualify id, latest delivery winning."""
     return Inputs(spark, data_dir).current("qualifying")
 
 
 def drivers_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers of the latest drivers delivery alone (the snapshot strategy)."""
     inp = Inputs(spark, data_dir)
     return ingest.drivers_snapshot(inp.raw("drivers"), inp.load_time)
 
@@ -102,76 +111,94 @@ def drivers_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def race_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide race results: each current result with its race, circuit, driver and team."""
     return Inputs(spark, data_dir).race_results
 
 
 def driver_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver name and season: distinct races, points, rank by points."""
     return marts.driver_season_summary(Inputs(spark, data_dir).wide)
 
 
 def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver standings per name, season, nationality and team, ranked by points then wins."""
     return marts.driver_standings(Inputs(spark, data_dir).wide)
 
 
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team standings per team name and season, ranked by points then wins."""
     return marts.team_standings(Inputs(spark, data_dir).wide)
 
 
 def calculated_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-nine finishes with the score 11 - position, the leaderboards' input."""
     return Inputs(spark, data_dir).calculated
 
 
 def dominant_drivers(spark: SparkSession, data_dir: str, threshold: int = 50) -> DataFrame:
+    """All-time driver leaderboard by mean score, above ``threshold`` finishes, sorted by rank."""
     return marts.dominant_drivers(Inputs(spark, data_dir).calculated, threshold)
 
 
 def dominant_teams(spark: SparkSession, data_dir: str, threshold: int = 50) -> DataFrame:
+    """All-time team leaderboard by mean score, above ``threshold`` finishes, sorted by rank."""
     return marts.dominant_teams(Inputs(spark, data_dir).calculated, threshold)
 
 
 def season_top_ranks(spark: SparkSession, data_dir: str, bound: int = 5) -> DataFrame:
+    """Season summary rows ranked better than ``bound``, ties kept."""
     return marts.season_top_ranks(marts.driver_season_summary(Inputs(spark, data_dir).wide), bound)
 
 
 def race_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every winning wide row: race, season, circuit, driver, team, points."""
     return marts.race_winners(Inputs(spark, data_dir).wide)
 
 
 def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers and teams ranked first in each season's standings."""
     wide = Inputs(spark, data_dir).wide
     return marts.season_champions(marts.driver_standings(wide), marts.team_standings(wide))
 
 
 def championship_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's running season points, race by race."""
     return marts.championship_progression(Inputs(spark, data_dir).wide)
 
 
 def grid_position_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and season, places gained from grid to finish."""
     return marts.grid_position_gains(Inputs(spark, data_dir).wide)
 
 
 def podium_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time firsts, seconds and thirds per driver."""
     return marts.podium_counts(Inputs(spark, data_dir).wide)
 
 
 def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per driver: seasons, starts, wins and points."""
     return marts.driver_career_summary(Inputs(spark, data_dir).wide)
 
 
 def circuit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per circuit: races held, first and last season, most frequent winner."""
     inp = Inputs(spark, data_dir)
     return marts.circuit_history(inp.current("races"), inp.current("circuits"), inp.wide)
 
 
 def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season: races, circuits, first and last race date."""
     return marts.season_calendar(Inputs(spark, data_dir).current("races"))
 
 
 def retirement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season, the share of unclassified entries."""
     return marts.retirement_rates(Inputs(spark, data_dir).wide)
 
 
 def points_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and nationality: points, drivers and scorers."""
     return marts.points_by_nationality(Inputs(spark, data_dir).wide)
 
 
@@ -179,59 +206,72 @@ def points_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest timed lap of every race and who set it."""
     return laps.fastest_laps(Inputs(spark, data_dir).current("lap_times"))
 
 
 def lap_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race and driver: lap counts, best, mean, median and spread of lap times."""
     return laps.lap_time_stats(Inputs(spark, data_dir).current("lap_times"))
 
 
 def laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps led per race and driver."""
     return laps.laps_led(Inputs(spark, data_dir).current("lap_times"))
 
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race and driver, places gained and lost from lap to lap."""
     return laps.position_changes(Inputs(spark, data_dir).current("lap_times"))
 
 
 def pit_stop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race and driver: stops, total and quickest stop time."""
     return laps.pit_stop_summary(Inputs(spark, data_dir).current("pit_stops"))
 
 
 def team_pit_stop_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams ranked within each season by median stop time."""
     inp = Inputs(spark, data_dir)
     return laps.team_pit_stop_ranking(inp.current("pit_stops"), inp.current("results"), inp.current("races"))
 
 
 def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's race split into stints at the pit laps, with lap statistics."""
     inp = Inputs(spark, data_dir)
     return laps.stint_summary(inp.current("lap_times"), inp.current("pit_stops"))
 
 
 def slow_pit_stops(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """Stops slower than ``factor`` times the race's median stop."""
     return laps.slow_pit_stops(Inputs(spark, data_dir).current("pit_stops"), factor)
 
 
 def best_qualifying_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best session time of each qualifying entry."""
     return laps.best_qualifying_times(Inputs(spark, data_dir).current("qualifying"))
 
 
 def qualifying_vs_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying position, grid and finish for every driver in every race."""
     inp = Inputs(spark, data_dir)
     return laps.qualifying_vs_race(inp.current("qualifying"), inp.current("results"))
 
 
 def results_lap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current results whose claimed laps differ from the delivered lap rows."""
     inp = Inputs(spark, data_dir)
     return laps.results_lap_reconciliation(inp.current("results"), inp.current("lap_times"))
 
 
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races whose lap data arrived after their results, with the delay in days."""
     inp = Inputs(spark, data_dir)
     return laps.late_delivery_report(inp.raw("results"), inp.raw("lap_times"))
 
 
 def latest_race_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest race id in the processed qualifying table."""
     return laps.latest_race_loaded(Inputs(spark, data_dir).current("qualifying"))
 
 
@@ -239,21 +279,25 @@ def latest_race_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows rejected for missing keys, counted per feed and delivery."""
     inp = Inputs(spark, data_dir)
     return audits.feed_quarantine({name: inp.raw(name) for name in audits.QUARANTINE_FEEDS})
 
 
 def results_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per results delivery: size, repeats, missing keys, repeated pairs and unknown references."""
     inp = Inputs(spark, data_dir)
     return audits.results_delivery_audit(inp.raw("results"), inp.raw("races"), inp.raw("drivers"), inp.raw("constructors"))
 
 
 def orphan_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current results referring to a missing or unknown race, driver or team, with the reason."""
     inp = Inputs(spark, data_dir)
     return audits.orphan_results(inp.current("results"), inp.raw("races"), inp.raw("drivers"), inp.raw("constructors"))
 
 
 def malformed_race_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races whose date or start time cannot be read."""
     return audits.malformed_race_times(Inputs(spark, data_dir).current("races"))
 
 
@@ -272,14 +316,17 @@ DIMENSIONS = ("circuits", "races", "constructors", "drivers")
 
 
 def _deliveries(inp: Inputs, feeds) -> loads.Deliveries:
+    """The delivered feeds of a job, grouped into dated deliveries."""
     return loads.Deliveries({name: inp.raw(name) for name in feeds})
 
 
 def _processed(df: DataFrame, feed: str) -> DataFrame:
+    """A processed fact table's columns without its partition column."""
     return df.select(*FEEDS[feed].columns, "ingestion_date")
 
 
 def _overwrite_load(spark, data_dir, feeds, until=None, presentation=False, label="overwrite"):
+    """Run the partition-overwrite load over the given feeds; returns the load and its log."""
     inp = Inputs(spark, data_dir)
     load = loads.PartitionOverwriteLoad(loads.Layout.create(inp.spark, label), _deliveries(inp, feeds), inp.load_time)
     log = load.run(until, feeds, presentation)
@@ -287,6 +334,7 @@ def _overwrite_load(spark, data_dir, feeds, until=None, presentation=False, labe
 
 
 def _upsert_load(spark, data_dir, feeds, until=None, presentation=False, label="upsert"):
+    """Run the upsert load over the given feeds; returns the load and its log."""
     inp = Inputs(spark, data_dir)
     load = loads.UpsertLoad(loads.Layout.create(inp.spark, label), _deliveries(inp, feeds), inp.load_time)
     log = load.run(until, feeds, presentation)
@@ -315,21 +363,25 @@ def results_batch_drop_append(spark: SparkSession, data_dir: str, until: str | N
 
 
 def results_batch_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Processed results after merging deliveries up to ``until`` on result and race."""
     load, _ = _upsert_load(spark, data_dir, ["results"], until)
     return _processed(load.table("results"), "results")
 
 
 def lap_times_batch_overwrite(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Processed laps after loading deliveries up to ``until``, each replacing its races."""
     load, _ = _overwrite_load(spark, data_dir, ["lap_times"], until)
     return _processed(load.table("lap_times"), "lap_times")
 
 
 def pit_stops_batch_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Processed pit stops after merging deliveries up to ``until`` on race, driver and stop."""
     load, _ = _upsert_load(spark, data_dir, ["pit_stops"], until)
     return _processed(load.table("pit_stops"), "pit_stops")
 
 
 def qualifying_batch_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Processed qualifying after merging deliveries up to ``until`` on qualify id and race."""
     load, _ = _upsert_load(spark, data_dir, ["qualifying"], until)
     return _processed(load.table("qualifying"), "qualifying")
 
@@ -338,6 +390,7 @@ WIDE_WITH_BATCH = marts.WIDE_COLUMNS + ["file_date"]
 
 
 def _wide_sources(inp: Inputs) -> tuple:
+    """The delivered feeds and fixed dimensions the wide results are built from."""
     return inp.raw("results"), inp.raw("races"), inp.raw("drivers"), inp.current("circuits"), inp.current("constructors")
 
 
@@ -348,14 +401,17 @@ def race_results_incremental(spark: SparkSession, data_dir: str, until: str | No
 
 
 def driver_standings_incremental(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Driver standings over the wide results after partition-overwrite loads up to ``until``."""
     return marts.driver_standings(race_results_incremental(spark, data_dir, until))
 
 
 def team_standings_incremental(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Team standings over the wide results after partition-overwrite loads up to ``until``."""
     return marts.team_standings(race_results_incremental(spark, data_dir, until))
 
 
 def driver_standings_by_batch(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Driver standings grouped also by delivery, ranked across the season."""
     return marts.driver_standings_by_batch(race_results_incremental(spark, data_dir, until))
 
 
@@ -366,19 +422,23 @@ def race_results_upsert(spark: SparkSession, data_dir: str, until: str | None =
 
 
 def _produced(spark, data_dir, until):
+    """The wide rows each delivery's upsert produces."""
     inp = Inputs(spark, data_dir)
     return asof.produced_wide_rows(*_wide_sources(inp), until, inp.load_time)
 
 
 def driver_standings_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Driver standings merged after each delivery up to ``until``, never deleted."""
     return asof.driver_standings_upsert(_produced(spark, data_dir, until))
 
 
 def team_standings_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Team standings merged after each delivery up to ``until``, never deleted."""
     return asof.team_standings_upsert(_produced(spark, data_dir, until))
 
 
 def season_summary_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Season summary merged after each delivery up to ``until`` on season and driver name."""
     return asof.season_summary_upsert(_produced(spark, data_dir, until))
 
 
@@ -495,29 +555,35 @@ def driver_summary_lookup(spark: SparkSession, data_dir: str, name: str | None =
 
 
 def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, sketch estimates of distinct drivers and races."""
     return marts.approx_distinct_drivers(Inputs(spark, data_dir).wide)
 
 
 def lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile lap time per circuit."""
     inp = Inputs(spark, data_dir)
     return laps.lap_time_quantiles(inp.current("lap_times"), inp.current("races"))
 
 
 def frequent_lap_drivers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Drivers holding at least ``share`` of all lap rows."""
     return laps.frequent_lap_drivers(Inputs(spark, data_dir).current("lap_times"), share)
 
 
 def teammate_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers grouped into connected teammate networks."""
     return network.teammate_network_components(Inputs(spark, data_dir).current("results"))
 
 
 def points_finish_model(spark: SparkSession, data_dir: str, cutoff_year: int = 2020) -> DataFrame:
+    """Probability that each entry from ``cutoff_year`` scores points, from pre-race facts."""
     inp = Inputs(spark, data_dir)
     feats = models.entry_features(inp.current("results"), inp.current("qualifying"), inp.current("races"))
     return models.points_finish_model(feats, cutoff_year)
 
 
 def finish_position_forecast(spark: SparkSession, data_dir: str, cutoff_year: int = 2020) -> DataFrame:
+    """Forecast finishing position of each entry from ``cutoff_year``, from pre-race facts."""
     inp = Inputs(spark, data_dir)
     feats = models.entry_features(inp.current("results"), inp.current("qualifying"), inp.current("races"), inp.current("lap_times"))
     return models.finish_position_forecast(feats, cutoff_year)
