@@ -13,6 +13,16 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select([F.col(old).alias(new) for old, new in mapping.items()])
 
 
+def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
+    """Rename one column and keep the rest."""
+    return df.withColumnRenamed(old, new)
+
+
+def derive_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add a column, or replace one of the same name in place."""
+    return df.withColumns({name: expr})
+
+
 def align_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select ``columns`` in that order (a target table's column order)."""
     return df.select(*columns)
