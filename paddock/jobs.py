@@ -587,3 +587,8 @@ def finish_position_forecast(spark: SparkSession, data_dir: str, cutoff_year: in
     inp = Inputs(spark, data_dir)
     feats = models.entry_features(inp.current("results"), inp.current("qualifying"), inp.current("races"), inp.current("lap_times"))
     return models.finish_position_forecast(feats, cutoff_year)
+
+
+def constructor_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per team name: seasons, entries, wins, points and titles."""
+    return marts.constructor_career_summary(Inputs(spark, data_dir).wide)

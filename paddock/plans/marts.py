@@ -469,3 +469,40 @@ EXACT_DISTINCT_DRIVERS_SQL = CURRENT_TABLES_SQL + """
 SELECT race_year, count(DISTINCT driver_id) AS drivers_est, count(DISTINCT race_id) AS races_est
 FROM wide GROUP BY race_year
 """
+
+
+def constructor_career_summary(wide: DataFrame) -> DataFrame:
+    """One line per team name over all seasons: seasons raced, entries,
+    wins, points and titles (seasons ranked first in the team standings)."""
+    titles = (
+        team_standings(wide).where(F.col("rank") == 1)
+        .groupBy("constructor_name").agg(F.count(F.lit(1)).alias("titles"))
+    )
+    career = wide.groupBy("constructor_name").agg(
+        F.min("race_year").alias("first_season"),
+        F.max("race_year").alias("last_season"),
+        F.count_distinct("race_year").alias("seasons"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.col("position") == 1).alias("wins"),
+        F.sum("points").alias("points"),
+    )
+    joined = career.alias("c").join(
+        titles.alias("t"), F.col("c.constructor_name").eqNullSafe(F.col("t.constructor_name")), "left"
+    )
+    return joined.select(
+        F.col("c.constructor_name").alias("constructor_name"),
+        "first_season", "last_season", "seasons", "entries", "wins", "points",
+        F.coalesce(F.col("titles"), F.lit(0)).cast("bigint").alias("titles"),
+    )
+
+
+CONSTRUCTOR_CAREER_SUMMARY_SQL = f"""
+WITH career AS ({CURRENT_TABLES_SQL}
+  SELECT constructor_name, min(race_year) AS first_season, max(race_year) AS last_season,
+         count(DISTINCT race_year) AS seasons, count(*) AS entries,
+         count(*) FILTER (WHERE position = 1) AS wins, sum(points) AS points
+  FROM wide GROUP BY constructor_name),
+titles AS (SELECT constructor_name, count(*) AS titles FROM ({TEAM_STANDINGS_SQL}) WHERE rank = 1 GROUP BY constructor_name)
+SELECT c.*, coalesce(t.titles, 0) AS titles
+FROM career c LEFT JOIN titles t ON c.constructor_name IS NOT DISTINCT FROM t.constructor_name
+"""

@@ -35,6 +35,7 @@ CASES = [
     ("season_calendar", marts.SEASON_CALENDAR_SQL),
     ("retirement_rates", marts.RETIREMENT_RATES_SQL),
     ("points_by_nationality", marts.POINTS_BY_NATIONALITY_SQL),
+    ("constructor_career_summary", marts.CONSTRUCTOR_CAREER_SUMMARY_SQL),
 ]
 
 ORDERED = [
