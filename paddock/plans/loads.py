@@ -369,15 +369,20 @@ class UpsertLoad(_Load):
         return self.log().where(F.col("inserted").isNotNull())
 
 
-def full_load(layout: Layout, raw: Mapping[str, DataFrame], load_time=None) -> DataFrame:
+# Processed results and races are stored bucketed on race_id with the same
+# bucket count, so the wide join reads them co-partitioned.
+RACE_BUCKETED = ("results", "races")
+
+
+def full_load(layout: Layout, raw: Mapping[str, DataFrame], load_time=None, buckets: int = 64) -> DataFrame:
     """Ingest every feed whole and build every presentation table once, in
     dependency order, each written once and read back by its dependents.
     Returns one row per written table with its row count."""
     spark = layout.spark
     counts = []
 
-    def write(name: str, df: DataFrame, table: str, partition_cols: Sequence[str] = ()) -> DataFrame:
-        writers.replace_table(df, table, partition_cols)
+    def write(name: str, df: DataFrame, table: str, partition_cols: Sequence[str] = (), bucket_by=None) -> DataFrame:
+        writers.replace_table(df, table, partition_cols, bucket_by)
         stored = spark.table(table)
         counts.append((name, stored.count()))
         return stored
@@ -386,10 +391,11 @@ def full_load(layout: Layout, raw: Mapping[str, DataFrame], load_time=None) -> D
     for name in LOAD_ORDER:
         if name in raw:
             rows = ingest.CONFORM[name](raw[name], load_time)
-            parts = ("race_bucket",) if name in FACT_FEEDS else ()
+            parts = ("race_bucket",) if name in FACT_FEEDS and name not in RACE_BUCKETED else ()
             if parts:
                 rows = rows.withColumn("race_bucket", layout.race_bucket())
-            stored = write(f"ingest_{name}", rows, layout.processed(name), parts)
+            bucket_by = (buckets, "race_id") if name in RACE_BUCKETED else None
+            stored = write(f"ingest_{name}", rows, layout.processed(name), parts, bucket_by)
             processed[name] = stored.drop("race_bucket") if parts else stored
     wide = write(
         "race_results",

@@ -97,11 +97,17 @@ def write_path(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) ->
     w.parquet(path)
 
 
-def replace_table(df: DataFrame, table: str, partition_cols: Sequence[str] = ()) -> None:
-    """Replace a managed table with the rows of ``df``."""
+def replace_table(
+    df: DataFrame, table: str, partition_cols: Sequence[str] = (), bucket_by: tuple[int, str] | None = None
+) -> None:
+    """Replace a managed table with the rows of ``df``. ``bucket_by``
+    (buckets, column) stores rows hashed and sorted by that column, so joins
+    of tables bucketed alike on it read co-partitioned data without a shuffle."""
     w = df.write.mode("overwrite").format("parquet")
     if partition_cols:
         w = w.partitionBy(*partition_cols)
+    if bucket_by is not None:
+        w = w.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
     w.saveAsTable(table)
 
 

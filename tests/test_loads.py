@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from paddock import jobs
-from paddock.plans import asof, loads, marts
+from paddock.plans import asof, ingest, loads, marts
 from paddock.sources.feeds import FEEDS
 
 from .conftest import assert_same_rows, oracle, to_pandas
@@ -114,3 +114,23 @@ def test_backfill_then_last_delivery(spark, sf001, strategy):
         assert_same_rows(wide, oracle(sf001, asof.RACE_RESULTS_UPSERT_SQL))
         ds = load.table("driver_standings", presentation=True).select(*marts.DRIVER_STANDINGS_GROUP, "total_points", "wins", "rank")
         assert_same_rows(to_pandas(ds), to_pandas(jobs.driver_standings_upsert(spark, sf001)))
+
+
+def test_full_load_counts(spark, sf001):
+    sql = {
+        "ingest_circuits": ingest.CURRENT_CIRCUITS_SQL,
+        "ingest_races": ingest.CURRENT_RACES_SQL,
+        "ingest_constructors": ingest.CURRENT_CONSTRUCTORS_SQL,
+        "ingest_drivers": ingest.CURRENT_DRIVERS_SQL,
+        "ingest_results": ingest.CURRENT_RESULTS_SQL,
+        "ingest_pit_stops": ingest.CURRENT_PIT_STOPS_SQL,
+        "ingest_lap_times": ingest.CURRENT_LAP_TIMES_SQL,
+        "ingest_qualifying": ingest.CURRENT_QUALIFYING_SQL,
+        "race_results": marts.RACE_RESULTS_SQL,
+        "driver_season_summary": marts.DRIVER_SEASON_SUMMARY_SQL,
+        "driver_standings": marts.DRIVER_STANDINGS_SQL,
+        "team_standings": marts.TEAM_STANDINGS_SQL,
+        "calculated_results": marts.CALCULATED_RESULTS_SQL,
+    }
+    got = {r["table_name"]: r["row_count"] for r in jobs.full_load_run(spark, sf001).collect()}
+    assert got == {name: len(oracle(sf001, q)) for name, q in sql.items()}
