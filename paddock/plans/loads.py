@@ -22,7 +22,8 @@ share a bucket), wide results and standings by season.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -124,6 +125,16 @@ def _log_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
     return spark.createDataFrame([values], schema)
 
 
+def in_parallel(*steps: Callable[[], object]) -> list:
+    """Run independent writes as concurrent Spark jobs and wait for all;
+    the first failure is raised after every step has finished."""
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 class _Load:
     """State shared by the strategies: layout, deliveries and load time."""
 
@@ -239,18 +250,29 @@ class PartitionOverwriteLoad(_Load):
         wide = self.spark.table(self.layout.presentation("race_results"))
         history = wide.where(writers.partition_filter(["race_year"], [(s,) for s in seasons]))
         groups = self.spark.createDataFrame([(s,) for s in seasons], "race_year INT")
-        for name, build in (("driver_standings", marts.driver_standings), ("team_standings", marts.team_standings)):
-            writers.replace_groups(build(history), self.layout.presentation(name), ["race_year"], ["race_year"], groups=groups)
+        in_parallel(*[
+            lambda n=name, b=build: writers.replace_groups(b(history), self.layout.presentation(n), ["race_year"], ["race_year"], groups=groups)
+            for name, build in (("driver_standings", marts.driver_standings), ("team_standings", marts.team_standings))
+        ])
 
     def load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple:
-        for name in ("races", "drivers"):
-            if name in feeds:
-                self.merge_dimension(name, file_date)
-        for name in ("results", "pit_stops", "lap_times"):
-            if name in feeds and self.deliveries.has(name, file_date):
-                self.replace_races(name, file_date)
+        """Load one delivery: dimensions and facts (independent writes, run
+        together), then the wide rows and standings that depend on them.
+        Dynamic partition overwrite is set for the whole delivery, so
+        concurrent writes never see it switched back in between."""
+        with writers.scoped_conf(self.spark, writers.OVERWRITE_MODE, "dynamic"):
+            return self._load_delivery(file_date, feeds, presentation)
+
+    def _load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple:
+        steps = [lambda n=name: self.merge_dimension(n, file_date) for name in ("races", "drivers") if name in feeds]
+        steps += [
+            lambda n=name: self.replace_races(n, file_date)
+            for name in ("results", "pit_stops", "lap_times")
+            if name in feeds and self.deliveries.has(name, file_date)
+        ]
         if "qualifying" in feeds and self.deliveries.has("qualifying", file_date):
-            self.upsert_qualifying(file_date)
+            steps.append(lambda: self.upsert_qualifying(file_date))
+        in_parallel(*steps)
         results_rows = races_replaced = seasons_touched = 0
         if "results" in feeds and self.deliveries.has("results", file_date):
             batch = reject_missing(self.deliveries.batch("results", file_date), ["race_id"])
@@ -271,10 +293,11 @@ class PartitionOverwriteLoad(_Load):
         if presentation or "circuits" in feeds or "constructors" in feeds:
             self.load_fixed_dimensions()
         done = self.logged()
-        for file_date in self.deliveries.dates(feeds, until):
-            if file_date in done:
-                continue
-            self.append_log(self.load_delivery(file_date, feeds, presentation))
+        with writers.scoped_conf(self.spark, writers.OVERWRITE_MODE, "dynamic"):
+            for file_date in self.deliveries.dates(feeds, until):
+                if file_date in done:
+                    continue
+                self.append_log(self.load_delivery(file_date, feeds, presentation))
         return self.log()
 
 
@@ -329,25 +352,35 @@ class UpsertLoad(_Load):
             return
         wide = self.spark.table(wide_table)
         history = wide.where(writers.partition_filter(["race_year"], [(s,) for s in seasons]))
-        for name, build, group in (
-            ("driver_standings", marts.driver_standings, marts.DRIVER_STANDINGS_GROUP),
-            ("team_standings", marts.team_standings, marts.TEAM_STANDINGS_GROUP),
-            ("season_summary", marts.driver_season_summary, marts.SUMMARY_KEY),
-        ):
+
+        def merge(name, build, group):
             table = self.layout.presentation(name)
             changed = writers.changed_rows(build(history), table)
             writers.merge_into(changed, table, group, ["race_year"], null_safe=True, check_unique=False, stage_source=True)
 
+        in_parallel(*[
+            lambda a=args: merge(*a)
+            for args in (
+                ("driver_standings", marts.driver_standings, marts.DRIVER_STANDINGS_GROUP),
+                ("team_standings", marts.team_standings, marts.TEAM_STANDINGS_GROUP),
+                ("season_summary", marts.driver_season_summary, marts.SUMMARY_KEY),
+            )
+        ])
+
     def load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple | None:
-        for name in ("races", "drivers"):
-            if name in feeds:
-                self.merge_dimension(name, file_date)
-        counts = None
-        for name in FACT_FEEDS:
-            if name in feeds and self.deliveries.has(name, file_date):
-                c = self.merge_fact(name, file_date, counts=name == "results")
-                if name == "results":
-                    counts = c
+        """Merge one delivery: dimensions and facts (independent writes, run
+        together), then the wide rows and standings that depend on them.
+        Dynamic partition overwrite is set for the whole delivery, so
+        concurrent writes never see it switched back in between."""
+        with writers.scoped_conf(self.spark, writers.OVERWRITE_MODE, "dynamic"):
+            return self._load_delivery(file_date, feeds, presentation)
+
+    def _load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple | None:
+        steps = [lambda n=name: self.merge_dimension(n, file_date) for name in ("races", "drivers") if name in feeds]
+        facts = [name for name in FACT_FEEDS if name in feeds and self.deliveries.has(name, file_date)]
+        steps += [lambda n=name: self.merge_fact(n, file_date, counts=n == "results") for name in facts]
+        done = in_parallel(*steps)
+        counts = done[len(steps) - len(facts) + facts.index("results")] if "results" in facts else None
         if presentation and counts is not None:
             self.merge_standings(self.merge_wide(file_date))
         if counts is None:
@@ -361,11 +394,12 @@ class UpsertLoad(_Load):
         if presentation or "circuits" in feeds or "constructors" in feeds:
             self.load_fixed_dimensions()
         done = self.logged()
-        for file_date in self.deliveries.dates(feeds, until):
-            if file_date in done:
-                continue
-            row = self.load_delivery(file_date, feeds, presentation)
-            self.append_log(row if row is not None else (file_date, None, None))
+        with writers.scoped_conf(self.spark, writers.OVERWRITE_MODE, "dynamic"):
+            for file_date in self.deliveries.dates(feeds, until):
+                if file_date in done:
+                    continue
+                row = self.load_delivery(file_date, feeds, presentation)
+                self.append_log(row if row is not None else (file_date, None, None))
         return self.log().where(F.col("inserted").isNotNull())
 
 
