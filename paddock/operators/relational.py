@@ -55,17 +55,14 @@ def filter_in_list(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     return df.where(F.col(column).isin(list(values)))
 
 
-def join_dimension(left: DataFrame, right: DataFrame, key: str | Sequence[str], fixed_size: bool = False) -> DataFrame:
+def join_dimension(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Inner equi-join of a fact with a dimension; null or unknown keys drop.
 
-    ``fixed_size`` marks a dimension whose row count does not grow with the
-    data (circuits, teams); only such a side is broadcast up front. Growing
-    dimensions are left to adaptive execution, which broadcasts them only
-    when their measured size is under the broadcast threshold and uses a
-    shuffle join beyond it.
+    No side is forced into a broadcast. Spark broadcasts the dimension only
+    when its estimated size, and under adaptive execution its measured
+    size, is under the broadcast threshold, and uses a shuffle join (with
+    skew splitting for hot keys) beyond it.
     """
-    if fixed_size:
-        right = F.broadcast(right)
     return left.join(right, key, "inner")
 
 

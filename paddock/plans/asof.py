@@ -96,9 +96,9 @@ def wide_as_of(rows: DataFrame, raw_races: DataFrame, raw_drivers: DataFrame, ci
         F.col("finish_time").alias("time"), "points", "position", "file_date",
     )
     wide = r.join(races_at.select("race_id", "file_date", "race_name", "race_year", "race_timestamp", "circuit_id"), ["race_id", "file_date"], "inner")
-    wide = wide.join(F.broadcast(circuits.select("circuit_id", "circuit_location")), "circuit_id", "inner")
+    wide = wide.join(circuits.select("circuit_id", "circuit_location"), "circuit_id", "inner")
     wide = wide.join(drivers_at.select("driver_id", "file_date", "driver_name", "number", "nationality"), ["driver_id", "file_date"], "inner")
-    wide = wide.join(F.broadcast(constructors.select("constructor_id", "constructor_name")), "constructor_id", "inner")
+    wide = wide.join(constructors.select("constructor_id", "constructor_name"), "constructor_id", "inner")
     return wide.withColumn("ingestion_date", load_stamp(load_time)).select(*marts.WIDE_COLUMNS, "file_date")
 
 

@@ -59,9 +59,9 @@ def wide_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
     dr = drivers.select("driver_id", "driver_name", "number", "nationality")
     co = constructors.select("constructor_id", "constructor_name")
     wide = join_dimension(r, ra, "race_id")
-    wide = join_dimension(wide, ci, "circuit_id", fixed_size=True)
+    wide = join_dimension(wide, ci, "circuit_id")
     wide = join_dimension(wide, dr, "driver_id")
-    return join_dimension(wide, co, "constructor_id", fixed_size=True)
+    return join_dimension(wide, co, "constructor_id")
 
 
 def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructors: DataFrame, load_time=None) -> DataFrame:
@@ -135,7 +135,7 @@ def calculated_results(results: DataFrame, drivers: DataFrame, constructors: Dat
         "result_id", "race_id", "driver_id", "constructor_id", "points", "position"
     )
     joined = join_dimension(r, drivers.select("driver_id", "driver_name"), "driver_id")
-    joined = join_dimension(joined, constructors.select("constructor_id", "constructor_name"), "constructor_id", fixed_size=True)
+    joined = join_dimension(joined, constructors.select("constructor_id", "constructor_name"), "constructor_id")
     joined = join_dimension(joined, races.select("race_id", "race_year", "race_name"), "race_id")
     return joined.select(
         "result_id", "race_year", "race_name", "driver_name", "constructor_name", "points", "position",
@@ -250,7 +250,6 @@ def circuit_history(races: DataFrame, circuits: DataFrame, wide: DataFrame) -> D
         races.select("race_id", "race_year", "circuit_id"),
         circuits.select("circuit_id", "circuit_name"),
         "circuit_id",
-        fixed_size=True,
     )
     per_circuit = held.groupBy("circuit_id", "circuit_name").agg(
         F.count_distinct("race_id").alias("races"),
