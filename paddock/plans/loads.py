@@ -76,9 +76,6 @@ class Layout:
     def race_bucket(self) -> Column:
         return id_bucket("race_id", self.bucket_width)
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(table)
-
 
 class Deliveries:
     """Feed rows grouped into dated deliveries."""
