@@ -378,10 +378,11 @@ class UpsertLoad(_Load):
         steps += [lambda n=name: self.merge_fact(n, file_date, counts=n == "results") for name in facts]
         done = in_parallel(*steps)
         counts = done[len(steps) - len(facts) + facts.index("results")] if "results" in facts else None
-        if presentation and counts is not None:
-            self.merge_standings(self.merge_wide(file_date))
-        if counts is None:
+        if counts is None or counts.inserted + counts.updated == 0:
+            # No results row survived cleaning: nothing was merged.
             return None
+        if presentation:
+            self.merge_standings(self.merge_wide(file_date))
         return (file_date, counts.inserted, counts.updated)
 
     def run(self, until: str | None = None, feeds: Sequence[str] = LOAD_ORDER, presentation: bool = True) -> DataFrame:
