@@ -268,3 +268,9 @@ SELECT driver_name, race_year, nationality, constructor_name, file_date, sum(poi
                     count(*) FILTER (WHERE position = 1) DESC) AS rank
 FROM ({RACE_RESULTS_INCREMENTAL_SQL}) GROUP BY driver_name, race_year, nationality, constructor_name, file_date
 """
+
+DELETE_LATEST_SEASON_SQL = f"""
+WITH wide AS ({RACE_RESULTS_INCREMENTAL_SQL})
+SELECT * FROM wide
+WHERE race_year IS NULL OR race_year <> (SELECT max(race_year) FROM wide)
+"""

@@ -182,3 +182,13 @@ def touched_seasons_sql(file_date: str) -> str:
     )
     SELECT DISTINCT season AS race_year FROM then_races WHERE race_id IN (SELECT race_id FROM ids) AND season IS NOT NULL
     """
+
+TOUCHED_SEASONS_LATEST_SQL = """
+WITH d AS (SELECT max(file_date) AS file_date FROM results),
+ids AS (SELECT DISTINCT race_id FROM results WHERE file_date = (SELECT file_date FROM d) AND race_id IS NOT NULL),
+then_races AS (
+  SELECT * FROM races WHERE race_id IS NOT NULL AND file_date <= (SELECT file_date FROM d)
+  QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY file_date DESC) = 1
+)
+SELECT DISTINCT season AS race_year FROM then_races WHERE race_id IN (SELECT race_id FROM ids) AND season IS NOT NULL
+"""

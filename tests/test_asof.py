@@ -23,6 +23,7 @@ CASES = [
     ("driver_standings_incremental", asof.DRIVER_STANDINGS_INCREMENTAL_SQL),
     ("team_standings_incremental", asof.TEAM_STANDINGS_INCREMENTAL_SQL),
     ("driver_standings_by_batch", asof.DRIVER_STANDINGS_BY_BATCH_SQL),
+    ("delete_wide_rows", asof.DELETE_LATEST_SEASON_SQL),
 ]
 
 
@@ -30,3 +31,13 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, name, sql):
     actual = to_pandas(getattr(jobs, name)(spark, sf001))
     assert_same_rows(actual, oracle(sf001, sql))
+
+
+def test_delete_one_driver_in_one_delivery_keeps_null_predicates(spark, sf001):
+    wide = jobs.race_results_incremental(spark, sf001)
+    row = wide.where("driver_name IS NOT NULL").orderBy("result_id").first()
+    out = jobs.delete_wide_rows(spark, sf001, mode="delivery", file_date=row["file_date"], driver_name=row["driver_name"])
+    expected = wide.where(
+        ~((wide.file_date == row["file_date"]) & (wide.driver_name == row["driver_name"])) | wide.driver_name.isNull()
+    )
+    assert_same_rows(to_pandas(out), to_pandas(expected))

@@ -27,6 +27,7 @@ CASES = [
     ("results_delivery_audit", audits.RESULTS_DELIVERY_AUDIT_SQL),
     ("orphan_results", audits.ORPHAN_RESULTS_SQL),
     ("malformed_race_times", audits.MALFORMED_RACE_TIMES_SQL),
+    ("touched_seasons", audits.TOUCHED_SEASONS_LATEST_SQL),
 ]
 
 
