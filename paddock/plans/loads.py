@@ -269,11 +269,15 @@ class PartitionOverwriteLoad(_Load):
         ]
         if "qualifying" in feeds and self.deliveries.has("qualifying", file_date):
             steps.append(lambda: self.upsert_qualifying(file_date))
-        in_parallel(*steps)
+        has_results = "results" in feeds and self.deliveries.has("results", file_date)
+        batch = reject_missing(self.deliveries.batch("results", file_date), ["race_id"]) if has_results else None
+        if has_results:
+            # The log's counts read only the delivery, so they run alongside the writes.
+            steps.append(lambda: batch.agg(F.count(F.lit(1)), F.count_distinct("race_id")).first())
+        done = in_parallel(*steps)
         results_rows = races_replaced = seasons_touched = 0
-        if "results" in feeds and self.deliveries.has("results", file_date):
-            batch = reject_missing(self.deliveries.batch("results", file_date), ["race_id"])
-            stats = batch.agg(F.count(F.lit(1)), F.count_distinct("race_id")).first()
+        if has_results:
+            stats = done[-1]
             results_rows, races_replaced = int(stats[0]), int(stats[1])
             if "races" in feeds:
                 seasons_touched = int(
