@@ -172,8 +172,9 @@ def _links(batches: Iterator[pa.RecordBatch], group: str, find) -> Iterator[pa.R
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by n-gram similarity, directly or through others.
 
-    Returns one row per input row: doc_id, n_shingles (distinct n-grams),
-    set_digest, and component_id, the least doc_id that links reach.
+    Returns one row per input row: doc_id, text_hash (xxhash64 of the text),
+    n_shingles (distinct n-grams), set_digest, and component_id, the least
+    doc_id that links reach.
 
     Words are separated by white space, with A-Z in lower case. A text shorter
     than ``shingle`` words is one n-gram. Null and empty texts have none and
@@ -181,7 +182,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     never names a component unless all of its documents lack one.
     """
     context = documents.sparkSession.sparkContext
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
     def grams(batch):
         for _, rows in _sets(batch, shingle):
@@ -201,16 +202,18 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(first, len(rows)).cast(pa.int64()),
+                        batch["text_hash"].slice(first, len(rows)),
                         pa.array([len(x) for x in rows], pa.int64()),
                         pa.array([_digest(x) if len(x) else None for x in rows], pa.binary()),
                         pa.array(bins, pa.binary()),
                         pa.array(keys, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set", "bins", "keys"],
+                    ["doc_id", "text_hash", "n_shingles", "set", "bins", "keys"],
                 )
 
     described = written(
-        texts.mapInArrow(describe, "doc_id long, n_shingles long, set binary, bins binary, keys array<long>"), "described"
+        texts.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set binary, bins binary, keys array<long>"),
+        "described",
     )
     distinct = described.where("set is not null").select("set", "n_shingles", "bins", "keys").dropDuplicates(["set"])
     entries = written(distinct.select("set", F.explode("keys").alias("key")), "entries")
@@ -251,12 +254,34 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     smallest = described.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))
     named = smallest.join(linked.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     names = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    result = described.select("doc_id", "n_shingles", "set").join(named.select("set", "root").join(names, "root"), "set", "left")
+    result = described.select("doc_id", "text_hash", "n_shingles", "set").join(named.select("set", "root").join(names, "root"), "set", "left")
     return result.select(
-        "doc_id", "n_shingles", F.lower(F.hex("set")).alias("set_digest"),
+        "doc_id", "text_hash", "n_shingles", F.lower(F.hex("set")).alias("set_digest"),
         F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
 
 
 def _leading(names: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(names), np.uint64)[::2]
+
+
+def one_of_each(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents without those that ``groups`` links to a smaller doc_id.
+
+    Of rows with equal id and text one stays. A document without an id gives
+    way to one that has an id; near copies among documents that all lack one
+    stay, as nothing tells which is first.
+    """
+    marks = groups.groupBy("doc_id", "text_hash").agg(
+        F.bool_and(~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("extra"), (F.count(F.lit(1)) > 1).alias("repeated")
+    )
+    marks = written(marks.where("extra or repeated").toDF("marked_id", "marked_hash", "extra", "repeated"), "marks")
+    keyed = documents.withColumn("marked_text", F.xxhash64("text"))
+
+    def marked(which: DataFrame, how: str) -> DataFrame:
+        same = keyed["doc_id"].eqNullSafe(which["marked_id"]) & (keyed["marked_text"] == which["marked_hash"])
+        return keyed.join(which, same, how)
+
+    single = marked(marks, "left_anti").drop("marked_text")
+    repeated = marked(marks.where("repeated and not extra"), "left_semi").dropDuplicates(["doc_id", "marked_text"]).drop("marked_text")
+    return single.unionByName(repeated)

@@ -80,17 +80,23 @@ ALPHANUMERIC = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()))
 class Words:
     """Word hashes of consecutive texts: those of text i are at
     ``hashes[bounds[i]:bounds[i + 1]]``; ``starts`` and ``ends`` are byte
-    offsets within the block."""
+    offsets within the block, whose bytes are in ``raw``."""
 
     hashes: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    raw: np.ndarray
+
+
+def byte_lengths(texts: pa.Array) -> np.ndarray:
+    """UTF-8 bytes of each text; null has none."""
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column of about BLOCK_BYTES each."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    sizes = byte_lengths(texts)
     first, total = 0, 0
     for i, size in enumerate(sizes):
         if i > first and total + size > BLOCK_BYTES:
@@ -119,7 +125,7 @@ def hash_words(texts: pa.Array, letters: Alphabet) -> Words:
     with np.errstate(over="ignore"):
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[letters.fold[raw]] * up[: len(raw)], dtype=np.uint64)])
         hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, edges), starts, ends)
+    return Words(hashes, np.searchsorted(starts, edges), starts, ends, raw)
 
 
 def shingles(words: Words, size: int, short: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -144,3 +150,11 @@ def shingles(words: Words, size: int, short: bool = True) -> tuple[np.ndarray, n
             total += int(h) * int(_POWERS.upto(size + 1)[0][k + 1])
         out[bounds[i]] = mix(np.array([total & 0xFFFFFFFFFFFFFFFF], np.uint64), int(counts[i]))[0]
     return out, bounds
+
+
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One hash for each run hashes[first:last] of words, in order."""
+    up, down = _POWERS.upto(len(hashes) + 1)
+    with np.errstate(over="ignore"):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)])
+        return mix((sums[last] - sums[first]) * down[first], 11)
