@@ -26,25 +26,18 @@ BLOCKS = 4
 EDITS = 0.2
 
 
-def simhash_sql(words: str) -> str:
-    """SQL for the SimHash of an array of words: the bits that most hashes have.
+def _votes(hashed: F.Column) -> list[F.Column]:
+    """Sums that count the ones in each bit of a hash, two bits to a sum."""
+    both = F.lit((1 << 32) + 1)
+    return [F.sum(F.shiftrightunsigned(hashed, k).bitwiseAND(both)).alias(f"votes{k}") for k in range(32)]
 
-    Digit k of all 64 vote counts is kept in one long, so a word adds its votes
-    with a few bitwise operations. Few digits do for ordinary lines, and there
-    are enough for lines of any length.
-    """
-
-    def counted(digits: int) -> str:
-        start = ", ".join(f"'d{k}', 0L" for k in range(digits))
-        added = ", ".join(f"'d{k}', c.d{k} ^ ({' & '.join(['h', *[f'c.d{j}' for j in range(k)]])})" for k in range(digits))
-        above, level = "0L", "-1L"
-        for k in reversed(range(digits)):
-            half = f"(-(shiftright(size({words}) div 2, {k}) & 1L))"
-            above, level = f"({above} | ({level} & c.d{k} & ~{half}))", f"({level} & ~(c.d{k} ^ {half}))"
-        total = f"aggregate(transform({words}, w -> xxhash64(w)), named_struct({start}), (c, h) -> named_struct({added}))"
-        return f"transform(array({total}), c -> {above})[0]"
 
-    return f"case when size({words}) < 64 then {counted(6)} when size({words}) < 1024 then {counted(10)} else {counted(31)} end"
+def _majority(votes: str, words: str) -> F.Column:
+    """The SimHash: the bits that more than half of the hashes have."""
+    return F.expr(f"""aggregate({votes}, named_struct('k', 0, 'bits', 0L), (c, v) -> named_struct(
+        'k', c.k + 1,
+        'bits', c.bits | if(2 * (v & 4294967295L) > {words}, shiftleft(1L, c.k), 0L)
+                       | if(2 * shiftrightunsigned(v, 32) > {words}, shiftleft(1L, c.k + 32), 0L))).bits""")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -81,14 +74,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     and spacing are ignored; lines without words are left alone. Null texts
     have no lines. A repeated row repeats all its lines.
     """
-    words = F.split("plain", " ")
-    lines = written(
-        _lines(documents).withColumn("words", words).select(
-            "row", "doc_id", "line", F.xxhash64("plain", F.length("plain")).alias("digest"),
-            F.when(F.size("words") >= FUZZY_WORDS, F.expr(simhash_sql("words"))).alias("simhash"),
-        ),
-        "lines",
+    words = _lines(documents).select(
+        "row", "doc_id", "line", F.xxhash64("plain", F.length("plain")).alias("digest"), F.explode(F.split("plain", " ")).alias("word")
     )
+    counted = words.groupBy("row", "doc_id", "line", "digest").agg(F.count(F.lit(1)).alias("words"), *_votes(F.xxhash64("word")))
+    votes = F.array(*[f"votes{k}" for k in range(32)])
+    simhash = F.when(F.col("words") >= FUZZY_WORDS, _majority("votes", "words"))
+    lines = counted.withColumn("votes", votes).select("row", "doc_id", "line", "digest", simhash.alias("simhash"))
+    lines = written(lines, "lines")
     near = written(_similar(lines.where("simhash is not null").select("digest", "simhash").distinct()), "near_lines")
     wanted = near.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     texts = _lines(documents).select(F.xxhash64("plain", F.length("plain")).alias("digest"), "plain")

@@ -53,6 +53,11 @@ def _digest(grams: np.ndarray) -> bytes:
     return np.array([tokens.mix(grams, seed).sum(dtype=np.uint64) for seed in (1, 2)], np.uint64).tobytes()
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in one byte each if they fit, else in four."""
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+
+
 def _needed(size: int, percent: int) -> int:
     """The least overlap that a set of this size has with a similar one."""
     return -(-percent * size // 100)
@@ -197,7 +202,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
         counts, limit = shared.value
         for batch in batches:
             for first, rows in _sets(batch, shingle):
-                bins = [np.bincount((x % np.uint64(BINS)).astype(np.int64), minlength=BINS).astype(np.uint32).tobytes() for x in rows]
+                bins = [_packed(np.bincount((x % np.uint64(BINS)).astype(np.int64), minlength=BINS)) for x in rows]
                 keys = [_index_keys(x, counts, limit, percent).astype(np.int64) if len(x) > 1 else [] for x in rows]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -222,7 +227,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     met = _in_blocks(entries.join(crowded, "key").join(sizes, "set"), "key", "members")
 
     def bounded(rows):
-        bins = np.frombuffer(b"".join(rows["bins"]), np.uint32).reshape(-1, BINS)
+        bins = np.stack([np.frombuffer(x, f"u{len(x) // BINS}").astype(np.uint32) for x in rows["bins"]])
         return _may_link(np.array(rows["n_shingles"]), bins, percent)
 
     candidates = components(met.mapInArrow(lambda b: _links(b, "key", bounded), "a binary, b binary"))
