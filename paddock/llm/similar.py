@@ -132,7 +132,8 @@ def _groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[dict[
     """Consecutive rows of equal keys, also across batches."""
     held: dict[str, list] = {}
     last = None
-    for batch in batches:
+    # Few rows at a time become Python objects, as they may hold large sets.
+    for batch in (part.slice(i, BLOCK) for part in batches for i in range(0, len(part), BLOCK)):
         columns = {name: batch[name].to_pylist() for name in batch.schema.names}
         keys = list(zip(*(columns[k] for k in key)))
         start = 0
