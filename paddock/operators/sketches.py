@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # HLL sketch size: 2^12 slots, about 1.6% relative standard error. Small sets
 # are kept as lists of hash coupons, which count them exactly.
-HLL_LG_K = 12
+HLL_LG_K = 15
 
 # Quantile accuracy: the rank error is at most 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000

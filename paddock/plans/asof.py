@@ -137,8 +137,9 @@ def merged_recompute(
     with the extra grouping ``by``. Per group, the values of the latest b
     that produced the group are kept.
     """
-    checkpoints = produced.select("race_year", F.col("file_date").alias(AT)).distinct()
-    visible = produced.join(checkpoints, "race_year", "inner").where(F.col("file_date") <= F.col(AT))
+    checkpoints = produced.select(F.col("race_year").alias("season"), F.col("file_date").alias(AT)).distinct()
+    same_season = F.col("race_year").eqNullSafe(F.col("season"))
+    visible = produced.join(checkpoints, same_season).where(F.col("file_date") <= F.col(AT)).drop("season")
     state = keep_first(visible, [AT, *keys], [F.col("file_date").desc()])
     per_delivery = build(state, [AT])
     return keep_first(per_delivery, list(group), [F.col(AT).desc()]).drop(AT)

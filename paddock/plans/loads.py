@@ -340,7 +340,7 @@ class UpsertLoad(_Load):
         ).withColumn("ingestion_date", load_stamp(self.load_time)).select(*marts.WIDE_COLUMNS, "file_date")
         writers.merge_into(wide_new, self.layout.presentation("race_results"), ["race_id", "driver_id"], ["race_year"], check_unique=False)
         ids = self.deliveries.batch("results", file_date).where(F.col("race_id").isNotNull()).select("race_id").distinct()
-        seasons = self.current("races").join(ids, "race_id", "left_semi").select("race_year").where(F.col("race_year").isNotNull())
+        seasons = self.current("races").join(ids, "race_id", "left_semi").select("race_year")
         return [r[0] for r in seasons.distinct().collect()]
 
     def merge_standings(self, seasons: Sequence) -> None:

@@ -28,11 +28,11 @@ def teammate_edges(results: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label) where label is the smallest id reachable."""
     session_mod.checkpoint_root(nodes.sparkSession)
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = edges.alias("e").join(labels.alias("l"), F.col("e.src") == F.col("l.id")).select(
             F.col("e.dst").alias("id"), F.col("l.label").alias("label")
         )
@@ -47,7 +47,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if not changed:
             return labels
-    raise RuntimeError("components did not settle")
 
 
 def teammate_network_components(results: DataFrame) -> DataFrame:

@@ -37,8 +37,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and run tables.
 
-    Uses the folder the cluster configured (``spark.checkpoint.dir``). Only
-    when none is configured, as in local tests, a private folder is created.
+    Uses the folder the cluster configured (``spark.checkpoint.dir``). Only a
+    local session without one gets a private folder; on a cluster every
+    executor would write such a folder to its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="paddock-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

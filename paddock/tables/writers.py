@@ -161,13 +161,23 @@ def overwrite_partitions(df: DataFrame, table: str, partition_cols: Sequence[str
 
 def partition_filter(partition_cols: Sequence[str], values: Iterable[tuple]) -> Column:
     """A predicate selecting the listed partitions (null values included)."""
-    cond = F.lit(False)
-    for value in values:
-        clause = F.lit(True)
-        for c, v in zip(partition_cols, value):
+    first, *others = partition_cols
+    # One list per combination of the other columns keeps the predicate flat.
+    lists: dict[tuple, list] = {}
+    for value, *rest in values:
+        lists.setdefault(tuple(rest), []).append(value)
+    clauses = []
+    for rest, firsts in lists.items():
+        clause = F.col(first).isin([v for v in firsts if v is not None])
+        if None in firsts:
+            clause = F.coalesce(clause, F.lit(False)) | F.col(first).isNull()
+        for c, v in zip(others, rest):
             clause = clause & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
-        cond = cond | clause
-    return cond
+        clauses.append(clause)
+    # Joined in halves, so that the predicate stays shallow.
+    while len(clauses) > 1:
+        clauses = [a | b for a, b in zip(clauses[::2], clauses[1::2])] + clauses[len(clauses) // 2 * 2 :]
+    return clauses[0] if clauses else F.lit(False)
 
 
 def _values(df: DataFrame, partition_cols: Sequence[str]) -> list[tuple]:
@@ -377,11 +387,12 @@ def replace_groups(
     source = source.select(*target.columns)
     groups = (source if groups is None else groups).select(*group_keys).distinct()
     with staging(spark) as put:
-        receiving, parts = _touched(source, groups, target, group_keys, partition_cols, partition_of, False)
+        receiving, parts = _touched(source, groups, target, group_keys, partition_cols, partition_of, True)
         if not parts:
             return
         touched = target.where(partition_filter(partition_cols, parts))
-        result = put(touched.join(groups, list(group_keys), "left_anti").unionByName(source))
+        others = touched.alias("t").join(groups.alias("g"), _key_condition("t", "g", group_keys, True), "left_anti")
+        result = put(others.unionByName(source))
         remaining = _remaining(result, partition_cols, receiving, parts)
         overwrite_partitions(result, table, partition_cols)
     drop_partitions(spark, table, partition_cols, parts - remaining)

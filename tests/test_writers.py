@@ -131,3 +131,20 @@ def test_create_only_fails_when_table_exists(spark, db):
     with pytest.raises(Exception):
         writers.create_table(spark.createDataFrame([(2, "b", 1)], SCHEMA), t)
     assert rows(spark, t) == [(1, "a", 1)]
+
+
+def test_filter_on_many_partitions(spark):
+    df = spark.range(12_000).selectExpr("if(id = 7, null, id) as a", "id % 3 as b")
+    assert df.where(writers.partition_filter(["a"], [(None,), *[(i,) for i in range(10_000)]])).count() == 10_000
+    assert df.where(writers.partition_filter(["a", "b"], [(i, i % 3) for i in range(10_000)] + [(None, 1)])).count() == 10_000
+    assert df.where(writers.partition_filter(["a"], [])).count() == 0
+
+
+def test_replacing_the_null_group_leaves_one_copy(spark):
+    table = f"null_group_{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(None, "a", 1), (2020, "a", 2)], "season int, name string, points int")
+    writers.replace_groups(rows, table, ["season"], ["season"])
+    newer = spark.createDataFrame([(None, "a", 5)], "season int, name string, points int")
+    writers.replace_groups(newer, table, ["season"], ["season"])
+    assert sorted(r["points"] for r in spark.table(table).collect()) == [2, 5]
+    spark.sql(f"DROP TABLE {table}")
