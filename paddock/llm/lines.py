@@ -3,7 +3,7 @@
 Equal lines (after normalising) count once. Each distinct line gets a SimHash,
 64 bits in which every word has a vote. Similar lines differ in few bits, so
 they agree in at least two of four blocks of 16 bits, on which they are joined.
-The edit distance confirms each pair, and one line of every connected group
+The edit distance confirms each link, and one line of every connected group
 stays.
 """
 
@@ -22,22 +22,26 @@ FUZZY_WORDS = 5
 # Bits in which the SimHashes of similar lines may differ; blocks must be two more.
 BITS = 2
 BLOCKS = 4
+# Bits in which a line may differ from its bucket's hub to be compared with it;
+# unrelated lines that share two blocks differ in 16 on average.
+HUB_BITS = 8
 # Edits that two similar lines may need, as a share of the longer one.
 EDITS = 0.2
 
 
-def _votes(hashed: F.Column) -> list[F.Column]:
-    """Sums that count the ones in each bit of a hash, two bits to a sum."""
-    both = F.lit((1 << 32) + 1)
-    return [F.sum(F.shiftrightunsigned(hashed, k).bitwiseAND(both)).alias(f"votes{k}") for k in range(32)]
+def _simhash(hashes: str) -> F.Column:
+    """The bits that more than half of an array's hashes have.
 
-
-def _majority(votes: str, words: str) -> F.Column:
-    """The SimHash: the bits that more than half of the hashes have."""
-    return F.expr(f"""aggregate({votes}, named_struct('k', 0, 'bits', 0L), (c, v) -> named_struct(
-        'k', c.k + 1,
-        'bits', c.bits | if(2 * (v & 4294967295L) > {words}, shiftleft(1L, c.k), 0L)
-                       | if(2 * shiftrightunsigned(v, 32) > {words}, shiftleft(1L, c.k + 32), 0L))).bits""")
+    Eight longs count the ones of all 64 bits, a byte for each bit, so words
+    are counted in chunks that a byte can hold.
+    """
+    return F.expr(f"""aggregate(
+        array(transform(sequence(0, (size({hashes}) - 1) div 127), chunk -> aggregate(
+            slice({hashes}, 127 * chunk + 1, 127), array_repeat(0L, 8),
+            (ones, h) -> transform(ones, (n, k) -> n + (shiftrightunsigned(h, k) & {0x0101010101010101}L))))),
+        0L, (none, chunks) -> aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
+            2 * aggregate(chunks, 0L, (n, ones) -> n + (shiftrightunsigned(ones[b % 8], b - b % 8) & 255L)) > size({hashes}),
+            shiftleft(1L, b), 0L)))""")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -46,23 +50,47 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "plain")
     )
     plain = F.trim(F.regexp_replace(F.lower("plain"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
-    return split.withColumn("plain", plain).where("plain <> ''")
+    return split.where(F.col("plain").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")).withColumn("plain", plain)
 
 
-def _similar(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of digests whose SimHashes differ in at most BITS bits."""
+def _buckets(lines: DataFrame) -> DataFrame:
+    """(table, bits, digest, simhash, hub): distinct lines that share two blocks
+    of their SimHash with others, and one line of each such bucket, its hub."""
     width = 64 // BLOCKS
-    tables = list(combinations(range(BLOCKS), BLOCKS - BITS))
-    masks = [sum(((1 << width) - 1) << (width * b) for b in table) for table in tables]
+    masks = [sum(((1 << width) - 1) << (width * b) for b in kept) for kept in combinations(range(BLOCKS), BLOCKS - BITS)]
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*[F.struct(F.lit(t).alias("table"), F.col("simhash").bitwiseAND(F.lit(m)).alias("bits")) for t, m in enumerate(masks)])
     entries = lines.select("digest", "simhash", F.inline(keys))
-    a, b = (entries.select("table", "bits", F.col("digest").alias(x), F.col("simhash").alias(f"{x}_hash")) for x in "ab")
-    differ = F.col("a_hash").bitwiseXOR(F.col("b_hash"))
-    # A pair that agrees in several tables is taken from the first.
-    first = F.coalesce(*[F.when(differ.bitwiseAND(F.lit(m)) == 0, F.lit(t)) for t, m in enumerate(masks)])
-    joined = a.join(b, ["table", "bits"]).where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= BITS) & (first == F.col("table")))
-    return joined.select("a", "b")
+    hubs = entries.groupBy("table", "bits").agg(F.min(F.struct("digest", "simhash")).alias("hub"), F.count(F.lit(1)).alias("members"))
+    return entries.join(hubs.where("members > 1").drop("members"), ["table", "bits"])
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of digests whose texts need few edits. Most need very
+    few, which a narrow search finds sooner."""
+    sides = pairs.distinct().join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
+    allowed = f"cast({EDITS} * greatest(length(a_text), length(b_text)) as int)"
+    near = f"levenshtein(a_text, b_text, {allowed} div 10) >= 0 or levenshtein(a_text, b_text, {allowed}) >= 0"
+    return sides.where(near).select("a", "b")
+
+
+def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar lines.
+
+    Every line is compared with its bucket's hub first. Only a line unlike the
+    hub is compared with the others, so many copies of one line give as many
+    links and not all their pairs.
+    """
+    to_hub = F.bit_count(F.col("simhash").bitwiseXOR(F.col("hub.simhash")))
+    spokes = buckets.where((F.col("digest") != F.col("hub.digest")) & (to_hub <= HUB_BITS))
+    links = written(_confirmed(spokes.select(F.col("hub.digest").alias("a"), F.col("digest").alias("b")), texts), "hub_links")
+    others = buckets.where("digest <> hub.digest")
+    linked = (F.col("hub.digest") == links["a"]) & (F.col("digest") == links["b"])
+    rest = others.join(links, linked, "left_anti").select("table", "bits", F.col("digest").alias("a"), F.col("simhash").alias("a_hash"))
+    pairs = rest.join(others, ["table", "bits"]).where(
+        (F.col("a") != F.col("digest")) & (F.bit_count(F.col("a_hash").bitwiseXOR(F.col("simhash"))) <= BITS)
+    )
+    return links.unionByName(_confirmed(pairs.select(F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b")), texts))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -74,21 +102,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     and spacing are ignored; lines without words are left alone. Null texts
     have no lines. A repeated row repeats all its lines.
     """
-    words = _lines(documents).select(
-        "row", "doc_id", "line", F.xxhash64("plain", F.length("plain")).alias("digest"), F.explode(F.split("plain", " ")).alias("word")
-    )
-    counted = words.groupBy("row", "doc_id", "line", "digest").agg(F.count(F.lit(1)).alias("words"), *_votes(F.xxhash64("word")))
-    votes = F.array(*[f"votes{k}" for k in range(32)])
-    simhash = F.when(F.col("words") >= FUZZY_WORDS, _majority("votes", "words"))
-    lines = counted.withColumn("votes", votes).select("row", "doc_id", "line", "digest", simhash.alias("simhash"))
-    lines = written(lines, "lines")
-    near = written(_similar(lines.where("simhash is not null").select("digest", "simhash").distinct()), "near_lines")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    texts = _lines(documents).select(F.xxhash64("plain", F.length("plain")).alias("digest"), "plain")
-    texts = written(texts.join(wanted, "digest").dropDuplicates(["digest"]), "near_texts")
-    sides = near.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-    allowed = f"cast({EDITS} * greatest(length(a_text), length(b_text)) as int)"
-    groups = components(sides.where(f"levenshtein(a_text, b_text, {allowed}) >= 0").select("a", "b"))
+    digest = F.xxhash64("plain", F.length("plain")).alias("digest")
+    hashed = _lines(documents).select("row", "doc_id", "line", digest, F.expr("transform(split(plain, ' '), w -> xxhash64(w))").alias("words"))
+    simhash = F.when(F.size("words") >= FUZZY_WORDS, _simhash("words"))
+    lines = written(hashed.select("row", "doc_id", "line", "digest", simhash.alias("simhash")), "lines")
+    buckets = written(_buckets(lines.where("simhash is not null").select("digest", "simhash").distinct()), "line_buckets")
+    texts = _lines(documents).select(digest, "plain").join(buckets.select("digest").distinct(), "digest")
+    groups = components(_links(buckets, written(texts.dropDuplicates(["digest"]), "near_texts")))
 
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line")
     distinct = lines.groupBy("digest").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("places"))

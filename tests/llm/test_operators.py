@@ -101,14 +101,26 @@ def test_repeated_lines_keep_one_of_a_group(spark):
     assert not {(1, 1), (9001, 0), (9002, 0)} & {x[:2] for x in found}
 
 
+def test_many_near_copies_of_a_line_form_one_group(spark):
+    rng = random.Random(3)
+    line = words(rng, 80)
+    copies = [" ".join([*line[:i], f"changed{i}", *line[i + 1 :]]) for i in range(80)]
+    df = spark.createDataFrame(list(enumerate([" ".join(line), *copies])), "doc_id long, text string")
+    found = lines.repeated_lines(df).collect()
+    # A changed word may turn more bits than similar lines may differ in, so not every copy must be found.
+    assert len(found) > 60 and {r["kept_doc_id"] for r in found} == {0}
+    pairs = lines._buckets(df.selectExpr("doc_id as digest", "0L as simhash"))
+    texts = df.selectExpr("doc_id", "text")
+    assert lines._links(pairs, texts).distinct().count() == len(copies)
+
+
 def test_simhash_takes_the_majority_of_each_bit(spark):
     from pyspark.sql import functions as F
 
     texts = [" ".join(words(random.Random(n), n)) for n in (5, 6, 70, 900)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", F.explode(F.split("t", " ")).alias("w"))
-    hashes = df.withColumn("h", F.xxhash64("w"))
-    votes = hashes.groupBy("i").agg(F.count("h").alias("n"), F.collect_list("h").alias("all"), *lines._votes(F.col("h")))
-    for r in votes.withColumn("v", F.array(*[f"votes{k}" for k in range(32)])).select("n", "all", lines._majority("v", "n").alias("s")).collect():
+    hashes = df.groupBy("i").agg(F.count("w").alias("n"), F.collect_list(F.xxhash64("w")).alias("all"))
+    for r in hashes.select("n", "all", lines._simhash("all").alias("s")).collect():
         expected = sum((2 * sum((h >> b) & 1 for h in r["all"]) > r["n"]) << b for b in range(64))
         assert r["s"] % (1 << 64) == expected
 
