@@ -87,11 +87,6 @@ def load_stamp(load_time: dt.datetime | str | None) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def batch_stamp(file_date: str) -> Column:
-    """The delivery date as the ``file_date`` literal."""
-    return F.lit(file_date)
-
-
 def position_score(position: Column | str, top: int = 11) -> Column:
     """Leaderboard score of a finishing position: ``top - position``."""
     return (F.lit(top) - col_or_name(position)).cast("int")

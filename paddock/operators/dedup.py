@@ -69,8 +69,3 @@ def highest_per_group(df: DataFrame, group: Sequence[str], by: str) -> DataFrame
         .where(~complete | (F.col(by) == F.col(top)))
         .drop(top)
     )
-
-
-def drop_exact_repeats(df: DataFrame) -> DataFrame:
-    """Rows that are identical in every column collapse to one."""
-    return df.dropDuplicates()

@@ -1,60 +1,13 @@
-"""Projection, filter, join and aggregate building blocks of the pipelines."""
+"""Join and count building blocks of the pipelines."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep the listed columns, renamed ``{old: new}``, in the listed order."""
-    return df.select([F.col(old).alias(new) for old, new in mapping.items()])
-
-
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    """Rename one column and keep the rest."""
-    return df.withColumnRenamed(old, new)
-
-
-def derive_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add a column, or replace one of the same name in place."""
-    return df.withColumns({name: expr})
-
-
-def align_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select ``columns`` in that order (a target table's column order)."""
-    return df.select(*columns)
-
-
-def move_last(df: DataFrame, column: str) -> DataFrame:
-    """Move one column (a partition column) to the end."""
-    return df.select(*[c for c in df.columns if c != column], column)
-
-
-def filter_batch(df: DataFrame, file_date: str) -> DataFrame:
-    """Rows stamped with one delivery date."""
-    return df.where(F.col("file_date") == F.lit(file_date))
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose column equals the value exactly (case and spacing matter)."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def filter_less_than(df: DataFrame, column: str, bound) -> DataFrame:
-    """Strict upper bound; null never passes."""
-    return df.where(F.col(column) < F.lit(bound))
-
-
-def filter_in_list(df: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """List membership; an empty list gives no rows."""
-    if not values:
-        return df.where(F.lit(False))
-    return df.where(F.col(column).isin(list(values)))
-
-
 def join_dimension(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Inner equi-join of a fact with a dimension; null or unknown keys drop.
 
@@ -66,45 +19,10 @@ def join_dimension(left: DataFrame, right: DataFrame, key: str | Sequence[str])
     return left.join(right, key, "inner")
 
 
-def affected_groups(history: DataFrame, batch: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """All history rows of the groups that occur in a batch (a semi-join, so
-    the set of touched groups never passes through the driver)."""
-    touched = batch.select(*group_cols).where(_all_not_null(group_cols)).distinct()
-    return history.join(touched, list(group_cols), "left_semi")
-
-
-def match_keys(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False, how: str = "left_semi") -> DataFrame:
-    """Target rows that match (``left_semi``) or miss (``left_anti``) the
-    source on ANDed key equalities. Plain equality never matches null keys;
-    ``null_safe`` makes null equal null."""
-    t, s = target.alias("t"), source.alias("s")
-    cond = None
-    for k in keys:
-        eq = F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) if null_safe else (F.col(f"t.{k}") == F.col(f"s.{k}"))
-        cond = eq if cond is None else cond & eq
-    return t.join(s.select(*keys).alias("s"), cond, how).select("t.*")
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys stored more than once, with their row counts (null is a value)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
 
 
-def high_water_mark(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
-    """One row: the greatest non-null value of a column."""
-    return df.agg(F.max(column).alias(name or f"max_{column}"))
-
-
-def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns).distinct()
-
-
 def count_rows(df: DataFrame, group: Sequence[str], name: str = "row_count") -> DataFrame:
     return df.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
-
-
-def _all_not_null(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond

@@ -51,21 +51,6 @@ def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("multiLine", True).json(path)
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet by path, discovering partition folders."""
-    return spark.read.parquet(path)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by name."""
-    return spark.table(name)
-
-
-def scan_current_state(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The current rows of an upserted table stored at a path."""
-    return spark.read.format(fmt).load(path)
-
-
 def read_raw_feed(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame:
     """Read one feed in its raw delivery format with its declared schema."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
