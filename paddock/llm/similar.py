@@ -222,8 +222,11 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
         "described",
     )
     distinct = described.where("set is not null").select("set", "n_shingles", "bins", "keys").dropDuplicates(["set"])
-    entries = written(distinct.select("set", F.explode("keys").alias("key")), "entries")
-    crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    entries = written(distinct.select("set", F.explode(F.array_distinct("keys")).alias("key")), "entries")
+    # Near copies meet under many keys; of keys that hold the same sets one is enough.
+    held = [F.bit_xor(F.xxhash64("set", F.lit(seed))).alias(f"held{seed}") for seed in (1, 2)]
+    crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members"), *held).where("members > 1")
+    crowded = crowded.groupBy("members", "held1", "held2").agg(F.min("key").alias("key")).select("key", "members")
     sizes = distinct.select("set", "n_shingles", "bins")
     met = _in_blocks(entries.join(crowded, "key").join(sizes, "set"), "key", "members")
 
