@@ -50,7 +50,7 @@ def id_bucket(column: str, width: int) -> Column:
 @dataclass(frozen=True)
 class Layout:
     """Where one load's tables live: a processed and a presentation database
-    under one folder of the shared checkpoint storage."""
+    under one folder of shared storage."""
 
     spark: SparkSession
     root: str
@@ -59,14 +59,19 @@ class Layout:
     bucket_width: int = DEFAULT_BUCKET_WIDTH
 
     @classmethod
-    def create(cls, spark: SparkSession, label: str = "load", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> "Layout":
-        root = session_mod.run_folder(spark, label)
-        tag = session_mod.run_name(label)
-        layout = cls(spark, root, f"{tag}_processed", f"{tag}_presentation", bucket_width)
+    def open(cls, spark: SparkSession, root: str, name: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> "Layout":
+        """The load called ``name`` in the folder ``root``. Every call finds the
+        same tables and log, so a new process goes on where the last stopped."""
+        layout = cls(spark, root, f"{name}_processed", f"{name}_presentation", bucket_width)
         writers.ensure_database(spark, layout.processed_db, f"{root}/processed")
         writers.ensure_database(spark, layout.presentation_db, f"{root}/presentation")
         return layout
 
+    @classmethod
+    def create(cls, spark: SparkSession, label: str = "load", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> "Layout":
+        """A new, empty load in the checkpoint storage."""
+        return cls.open(spark, session_mod.run_folder(spark, label), session_mod.run_name(label), bucket_width)
+
     def processed(self, name: str) -> str:
         return f"{self.processed_db}.{name}"
 
@@ -254,13 +259,7 @@ class PartitionOverwriteLoad(_Load):
 
     def load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple:
         """Load one delivery: dimensions and facts (independent writes, run
-        together), then the wide rows and standings that depend on them.
-        Dynamic partition overwrite is set for the whole delivery, so
-        concurrent writes never see it switched back in between."""
-        with writers.scoped_conf(self.spark, writers.OVERWRITE_MODE, "dynamic"):
-            return self._load_delivery(file_date, feeds, presentation)
-
-    def _load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple:
+        together), then the wide rows and standings that depend on them."""
         steps = [lambda n=name: self.merge_dimension(n, file_date) for name in ("races", "drivers") if name in feeds]
         steps += [
             lambda n=name: self.replace_races(n, file_date)
@@ -294,11 +293,10 @@ class PartitionOverwriteLoad(_Load):
         if presentation or "circuits" in feeds or "constructors" in feeds:
             self.load_fixed_dimensions()
         done = self.logged()
-        with writers.scoped_conf(self.spark, writers.OVERWRITE_MODE, "dynamic"):
-            for file_date in self.deliveries.dates(feeds, until):
-                if file_date in done:
-                    continue
-                self.append_log(self.load_delivery(file_date, feeds, presentation))
+        for file_date in self.deliveries.dates(feeds, until):
+            if file_date in done:
+                continue
+            self.append_log(self.load_delivery(file_date, feeds, presentation))
         return self.log()
 
 
@@ -370,13 +368,7 @@ class UpsertLoad(_Load):
 
     def load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple | None:
         """Merge one delivery: dimensions and facts (independent writes, run
-        together), then the wide rows and standings that depend on them.
-        Dynamic partition overwrite is set for the whole delivery, so
-        concurrent writes never see it switched back in between."""
-        with writers.scoped_conf(self.spark, writers.OVERWRITE_MODE, "dynamic"):
-            return self._load_delivery(file_date, feeds, presentation)
-
-    def _load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple | None:
+        together), then the wide rows and standings that depend on them."""
         steps = [lambda n=name: self.merge_dimension(n, file_date) for name in ("races", "drivers") if name in feeds]
         facts = [name for name in FACT_FEEDS if name in feeds and self.deliveries.has(name, file_date)]
         steps += [lambda n=name: self.merge_fact(n, file_date, counts=n == "results") for name in facts]
@@ -396,12 +388,11 @@ class UpsertLoad(_Load):
         if presentation or "circuits" in feeds or "constructors" in feeds:
             self.load_fixed_dimensions()
         done = self.logged()
-        with writers.scoped_conf(self.spark, writers.OVERWRITE_MODE, "dynamic"):
-            for file_date in self.deliveries.dates(feeds, until):
-                if file_date in done:
-                    continue
-                row = self.load_delivery(file_date, feeds, presentation)
-                self.append_log(row if row is not None else (file_date, None, None))
+        for file_date in self.deliveries.dates(feeds, until):
+            if file_date in done:
+                continue
+            row = self.load_delivery(file_date, feeds, presentation)
+            self.append_log(row if row is not None else (file_date, None, None))
         return self.log().where(F.col("inserted").isNotNull())
 
 

@@ -7,19 +7,22 @@ rewrite of only the partitions a change touches:
 1. find the touched partitions (a bounded list: partition values),
 2. read just those partitions, drop the rows being replaced (anti-join on
    the key) and union the new rows,
-3. checkpoint that result, which cuts its lineage from the table it read,
-4. overwrite exactly those partitions (dynamic partition overwrite).
+3. write that result to a new folder,
+4. point the catalog's entries of those partitions at the new files.
 
-Untouched partitions keep their files. A failed run leaves each partition
-either old or new, and rerunning the same change gives the same table, so
-a restarted load converges. Writers assume a single writer per table.
+Untouched partitions keep their files. A run that fails leaves each partition
+either old or new, never missing, and rerunning the same change gives the same
+table, so a restarted load converges. Replaced files stay in the table's folder
+until you remove them. Writers assume a single writer per table.
 """
 
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +30,6 @@ from pyspark.sql import functions as F
 from ..operators.dedup import latest_per_key
 from ..session import run_folder
 
-OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -36,20 +37,6 @@ class MergeCounts:
     updated: int
 
 
-@contextlib.contextmanager
-def scoped_conf(spark: SparkSession, key: str, value: str):
-    """Set a session option for the duration of a block, then restore it."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create a database (at a location) if it does not exist."""
     where = f" LOCATION '{location}'" if location else ""
@@ -133,16 +120,36 @@ def refresh_snapshot(df: DataFrame, table: str) -> None:
         replace_table(put(df), table)
 
 
-def overwrite_partitions(df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
-    """Replace the partitions present in ``df`` and keep all others; create
-    the partitioned table on first load. Columns are bound by name."""
+def overwrite_partitions(df: DataFrame, table: str, partition_cols: Sequence[str]) -> set[tuple]:
+    """Replace the partitions present in ``df``, keep all others, and return
+    the values of those replaced. Columns are bound by name.
+
+    Creates the partitioned table on first load, before any file is written,
+    so that a first load that failed can simply run again. ``df`` may read the
+    table: no file of it is touched.
+    """
     spark = df.sparkSession
-    if not table_exists(spark, table):
-        df.write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
-        return
-    columns = spark.table(table).columns
-    with scoped_conf(spark, OVERWRITE_MODE, "dynamic"):
-        df.select(*columns).write.insertInto(table, overwrite=True)
+    created = not table_exists(spark, table)
+    if created:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_cols)})")
+    schema = spark.table(table).schema
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    folder = f"{location}/load-{uuid.uuid4().hex[:12]}"
+    rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
+    rows.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(folder)
+    stored = spark.read.schema(schema).parquet(folder)
+    # One row per partition.
+    placed = stored.select(*partition_cols, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct().collect()
+    places = {tuple(r[:-1]): _literal(unquote(r[-1])) for r in placed}
+    if places:
+        added = " ".join(f"{_partition(partition_cols, value)} LOCATION {path}" for value, path in places.items())
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+    if not created:
+        for value, path in places.items():
+            spark.sql(f"ALTER TABLE {table} {_partition(partition_cols, value)} SET LOCATION {path}")
+    spark.catalog.refreshTable(table)
+    return set(places)
 
 
 def partition_filter(partition_cols: Sequence[str], values: Iterable[tuple]) -> Column:
@@ -218,7 +225,7 @@ def merge_into(
     if not table_exists(spark, table):
         if check:
             assert_unique_keys(source, keys)
-        source.write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
+        overwrite_partitions(source, table, partition_cols)
         return MergeCounts(inserted=spark.table(table).count(), updated=0) if counts else None
     target = spark.table(table)
     source = source.select(*target.columns)
@@ -228,7 +235,7 @@ def merge_into(
         if check:
             assert_unique_keys(source, keys)
         source_keys = source.select(*keys).distinct()
-        receiving, parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, null_safe)
+        parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, null_safe)
         if not parts:
             return MergeCounts(0, 0) if counts else None
         touched = target.where(partition_filter(partition_cols, parts))
@@ -242,9 +249,7 @@ def merge_into(
                 .first()
             )
         kept = touched.alias("t").join(source_keys.alias("s"), _key_condition("t", "s", keys, null_safe), "left_anti")
-        result = put(kept.unionByName(source))
-        remaining = _remaining(result, partition_cols, receiving, parts)
-        overwrite_partitions(result, table, partition_cols)
+        remaining = overwrite_partitions(kept.unionByName(source), table, partition_cols)
     drop_partitions(spark, table, partition_cols, parts - remaining)
     if stats is None:
         return None
@@ -259,34 +264,21 @@ def _touched(
     partition_cols: Sequence[str],
     partition_of: dict[str, Column] | None,
     null_safe: bool,
-) -> tuple[set[tuple], set[tuple]]:
-    """Partitions a change touches, as (those receiving new rows, all).
+) -> set[tuple]:
+    """Partitions a change touches.
 
     Besides the new rows' partitions, a change touches those holding stored
     rows of its keys: none more when the key contains the partition columns,
     computed when ``partition_of`` derives them from the key, and otherwise
-    found by a semi-join that reads only key and partition columns. Both
-    sets come from one small job."""
-    flag = "__paddock_new"
-    new_parts = source.select(*partition_cols, F.lit(True).alias(flag))
-    if all(c in keys for c in partition_cols):
-        found = new_parts
-    elif partition_of is not None:
-        derived = keys_df.select(*[partition_of[c].alias(c) for c in partition_cols], F.lit(False).alias(flag))
-        found = new_parts.unionByName(derived)
-    else:
+    found by a semi-join that reads only key and partition columns."""
+    found = source.select(*partition_cols)
+    if partition_of is not None:
+        found = found.unionByName(keys_df.select(*[partition_of[c].alias(c) for c in partition_cols]))
+    elif not all(c in keys for c in partition_cols):
         stored = target.select(*keys, *[c for c in partition_cols if c not in keys]).alias("t")
         hits = stored.join(keys_df.alias("s"), _key_condition("t", "s", keys, null_safe), "left_semi")
-        found = new_parts.unionByName(hits.select(*partition_cols, F.lit(False).alias(flag)))
-    rows = found.distinct().collect()
-    receiving = {tuple(r[:-1]) for r in rows if r[-1]}
-    return receiving, {tuple(r[:-1]) for r in rows}
-
-
-def _remaining(result: DataFrame, partition_cols: Sequence[str], receiving: set[tuple], parts: set[tuple]) -> set[tuple]:
-    """Touched partitions that still hold rows after a rewrite; only looked
-    up when some touched partition receives no new rows."""
-    return parts if parts <= receiving else set(_values(result, partition_cols))
+        found = found.unionByName(hits.select(*partition_cols))
+    return set(_values(found, partition_cols))
 
 
 def changed_rows(source: DataFrame, table: str) -> DataFrame:
@@ -313,21 +305,18 @@ def merge_latest(
     so a replayed micro-batch is harmless."""
     spark = source.sparkSession
     if not table_exists(spark, table):
-        latest_per_key(source, keys, version).write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
+        overwrite_partitions(latest_per_key(source, keys, version), table, partition_cols)
         return
     target = spark.table(table)
     source = source.select(*target.columns)
     source_keys = source.select(*keys).distinct()
-    with staging(spark) as put:
-        receiving, parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, False)
-        if not parts:
-            return
-        touched = target.where(partition_filter(partition_cols, parts))
-        competing = touched.join(source_keys, list(keys), "left_semi").unionByName(source)
-        kept = touched.join(source_keys, list(keys), "left_anti")
-        result = put(kept.unionByName(latest_per_key(competing, keys, version)))
-        remaining = _remaining(result, partition_cols, receiving, parts)
-        overwrite_partitions(result, table, partition_cols)
+    parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, False)
+    if not parts:
+        return
+    touched = target.where(partition_filter(partition_cols, parts))
+    competing = touched.join(source_keys, list(keys), "left_semi").unionByName(source)
+    kept = touched.join(source_keys, list(keys), "left_anti")
+    remaining = overwrite_partitions(kept.unionByName(latest_per_key(competing, keys, version)), table, partition_cols)
     drop_partitions(spark, table, partition_cols, parts - remaining)
 
 
@@ -346,20 +335,17 @@ def replace_groups(
     table it replaces rows in."""
     spark = source.sparkSession
     if not table_exists(spark, table):
-        source.write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
+        overwrite_partitions(source, table, partition_cols)
         return
     target = spark.table(table)
     source = source.select(*target.columns)
     groups = (source if groups is None else groups).select(*group_keys).distinct()
-    with staging(spark) as put:
-        receiving, parts = _touched(source, groups, target, group_keys, partition_cols, partition_of, True)
-        if not parts:
-            return
-        touched = target.where(partition_filter(partition_cols, parts))
-        others = touched.alias("t").join(groups.alias("g"), _key_condition("t", "g", group_keys, True), "left_anti")
-        result = put(others.unionByName(source))
-        remaining = _remaining(result, partition_cols, receiving, parts)
-        overwrite_partitions(result, table, partition_cols)
+    parts = _touched(source, groups, target, group_keys, partition_cols, partition_of, True)
+    if not parts:
+        return
+    touched = target.where(partition_filter(partition_cols, parts))
+    others = touched.alias("t").join(groups.alias("g"), _key_condition("t", "g", group_keys, True), "left_anti")
+    remaining = overwrite_partitions(others.unionByName(source), table, partition_cols)
     drop_partitions(spark, table, partition_cols, parts - remaining)
 
 
@@ -369,14 +355,14 @@ def _literal(v) -> str:
     return str(v)
 
 
+def _partition(partition_cols: Sequence[str], value: tuple) -> str:
+    spec = ", ".join(f"{c} = {'NULL' if v is None else _literal(v)}" for c, v in zip(partition_cols, value))
+    return f"PARTITION ({spec})"
+
+
 def drop_partitions(spark: SparkSession, table: str, partition_cols: Sequence[str], values: Iterable[tuple]) -> None:
     """Drop the listed partitions of a managed table (files go with them)."""
-    specs = []
-    for value in values:
-        spec = ", ".join(
-            f"{c} = {'NULL' if v is None else _literal(v)}" for c, v in zip(partition_cols, value)
-        )
-        specs.append(f"PARTITION ({spec})")
+    specs = [_partition(partition_cols, value) for value in values]
     if specs:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
 
@@ -404,10 +390,7 @@ def delete_where(spark: SparkSession, table: str, predicate: Column, partition_c
         return 0
     deleted = matched.count()
     touched = target.where(partition_filter(partition_cols, parts))
-    with staging(spark) as put:
-        remaining_rows = put(touched.where(~hit))
-        remaining = set(_values(remaining_rows, partition_cols))
-        overwrite_partitions(remaining_rows, table, partition_cols)
+    remaining = overwrite_partitions(touched.where(~hit), table, partition_cols)
     drop_partitions(spark, table, partition_cols, parts - remaining)
     return deleted
 

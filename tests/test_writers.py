@@ -42,11 +42,48 @@ def test_overwrite_partitions_replaces_only_batch_partitions(spark, db):
     assert rows(spark, t) == [(3, "c", 2), (9, "z", 1)]
 
 
-def test_overwrite_mode_is_restored(spark, db):
+def test_overwrite_mode_is_left_alone(spark, db):
     t = f"{db}.facts"
     writers.overwrite_partitions(spark.createDataFrame([(1, "a", 1)], SCHEMA), t, ["p"])
     writers.overwrite_partitions(spark.createDataFrame([(1, "b", 1)], SCHEMA), t, ["p"])
-    assert spark.conf.get(writers.OVERWRITE_MODE).lower() == "static"
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_failed_writes_lose_nothing_and_can_run_again(spark, db):
+    t = f"{db}.facts"
+    good = spark.createDataFrame([(1, "a", 1), (2, "b", None), (3, "c", 2)], SCHEMA)
+    failing = good.withColumn("v", F.when(F.col("k") == 3, F.raise_error(F.lit("stopped"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stopped"):
+        writers.merge_into(failing, t, ["k"], ["p"], check_unique=False)
+    writers.merge_into(good, t, ["k"], ["p"])
+    before = set(spark.table(t).collect())
+    assert len(before) == 3
+    with pytest.raises(Exception, match="stopped"):
+        writers.merge_into(failing, t, ["k"], ["p"], check_unique=False)
+    assert set(spark.table(t).collect()) == before
+
+
+def test_a_write_stopped_between_partitions_converges(spark, db, monkeypatch):
+    t = f"{db}.facts"
+    writers.merge_into(spark.createDataFrame([(1, "a", 1), (2, "b", None), (3, "c", 2)], SCHEMA), t, ["k"], ["p"])
+    change = spark.createDataFrame([(1, "A", 1), (2, "B", None), (4, "D", 2)], SCHEMA)
+    sql, switched = type(spark).sql, []
+
+    def stops(self, query, *args, **kwargs):
+        if "SET LOCATION" in query:
+            if switched:
+                raise RuntimeError("stopped")
+            switched.append(query)
+        return sql(self, query, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "sql", stops)
+        with pytest.raises(RuntimeError, match="stopped"):
+            writers.merge_into(change, t, ["k"], ["p"])
+    # Each partition is whole, old or new.
+    assert {1, 2, 3} <= {r["k"] for r in spark.table(t).collect()}
+    writers.merge_into(change, t, ["k"], ["p"])
+    assert {(r["k"], r["v"], r["p"]) for r in spark.table(t).collect()} == {(1, "A", 1), (2, "B", None), (3, "c", 2), (4, "D", 2)}
 
 
 def test_merge_updates_inserts_and_keeps(spark, db):
