@@ -1,47 +1,41 @@
 """Lines that say nearly the same, and which of them stay.
 
-Equal lines (after normalising) count once. Each distinct line gets a SimHash,
-64 bits in which every word has a vote. Similar lines differ in few bits, so
-they agree in at least two of four blocks of 16 bits, on which they are joined.
-The edit distance confirms each link, and one line of every connected group
-stays.
+Equal lines (after normalising) count once. Each distinct line gets a MinHash
+sketch: the least of its words' hashes under 32 hash functions. Two lines agree
+in each of them with a chance equal to the share of words they have in common,
+so lines that agree in any of 40 sets of four are candidates. The edit distance
+confirms each link, and one line of every connected group stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import components
 from .store import written
 
-# Shorter lines only match exact copies: a SimHash of few words says little.
+# Shorter lines only match exact copies: one other word changes what they say.
 FUZZY_WORDS = 5
-# Bits in which the SimHashes of similar lines may differ; blocks must be two more.
-BITS = 2
-BLOCKS = 4
-# Bits in which a line may differ from its bucket's hub to be compared with it;
-# unrelated lines that share two blocks differ in 16 on average.
-HUB_BITS = 8
+# Groups of 16 hash functions; each gives 20 sets of four.
+PLANES = 2
+# Hash functions in which candidates may differ by their last two bits. Lines
+# with a quarter of their words replaced differ in 10 of 32, unrelated ones in 20.
+DIFFERENT = 16
 # Edits that two similar lines may need, as a share of the longer one.
 EDITS = 0.2
 
+# Products in the field of four elements, where addition is exclusive or.
+_TIMES = ((0, 0, 0, 0), (0, 1, 2, 3), (0, 2, 3, 1), (0, 3, 1, 2))
 
-def _simhash(hashes: str) -> F.Column:
-    """The bits that more than half of an array's hashes have.
 
-    Eight longs count the ones of all 64 bits, a byte for each bit, so words
-    are counted in chunks that a byte can hold.
-    """
-    return F.expr(f"""aggregate(
-        array(transform(sequence(0, (size({hashes}) - 1) div 127), chunk -> aggregate(
-            slice({hashes}, 127 * chunk + 1, 127), array_repeat(0L, 8),
-            (ones, h) -> transform(ones, (n, k) -> n + (shiftrightunsigned(h, k) & {0x0101010101010101}L))))),
-        0L, (none, chunks) -> aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
-            2 * aggregate(chunks, 0L, (n, ones) -> n + (shiftrightunsigned(ones[b % 8], b - b % 8) & 255L)) > size({hashes}),
-            shiftleft(1L, b), 0L)))""")
+def _sets_of_four() -> list[list[int]]:
+    """Hash functions that must agree together: the straight lines of planes of
+    4 x 4 points. Any two sets share one function at most, so that each set is
+    nearly a chance of its own."""
+    rising = [[4 * x + (_TIMES[slope][x] ^ start) for x in range(4)] for slope in range(4) for start in range(4)]
+    upright = [[4 * x + y for y in range(4)] for x in range(4)]
+    return [[16 * plane + point for point in points] for plane in range(PLANES) for points in rising + upright]
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -53,16 +47,32 @@ def _lines(documents: DataFrame) -> DataFrame:
     return split.where(F.col("plain").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")).withColumn("plain", plain)
 
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """(table, bits, digest, simhash, hub): distinct lines that share two blocks
-    of their SimHash with others, and one line of each such bucket, its hub."""
-    width = 64 // BLOCKS
-    masks = [sum(((1 << width) - 1) << (width * b) for b in kept) for kept in combinations(range(BLOCKS), BLOCKS - BITS)]
-    masks = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = F.array(*[F.struct(F.lit(t).alias("table"), F.col("simhash").bitwiseAND(F.lit(m)).alias("bits")) for t, m in enumerate(masks)])
-    entries = lines.select("digest", "simhash", F.inline(keys))
-    hubs = entries.groupBy("table", "bits").agg(F.min(F.struct("digest", "simhash")).alias("hub"), F.count(F.lit(1)).alias("members"))
-    return entries.join(hubs.where("members > 1").drop("members"), ["table", "bits"])
+def _sketches(lines: DataFrame) -> DataFrame:
+    """(digest, length, sketch, keys) of each distinct line: the last two bits of
+    its least hashes, and a key for each set of four."""
+    words = lines.select("digest", F.length("plain").alias("length"), F.split("plain", " ").alias("words"))
+    words = words.where(F.size("words") >= FUZZY_WORDS).select("digest", "length", F.explode("words").alias("word"))
+    words = words.select("digest", "length", F.xxhash64("word").alias("word"))
+    functions = range(16 * PLANES)
+    least = words.groupBy("digest", "length").agg(*[F.min(F.xxhash64("word", F.lit(k))).alias(f"least{k}") for k in functions])
+    sketch = " | ".join(f"shiftleft(least{k} & 3L, {2 * k})" for k in functions)
+    keys = [F.xxhash64(F.lit(n), *[f"least{k}" for k in four]) for n, four in enumerate(_sets_of_four())]
+    return least.select("digest", "length", F.expr(sketch).alias("sketch"), F.array(*keys).alias("keys"))
+
+
+def _buckets(sketches: DataFrame) -> DataFrame:
+    """(key, digest, length, sketch, hub): distinct lines that share a key with
+    others, and one line of each such bucket, its hub."""
+    entries = sketches.select("digest", "length", "sketch", F.explode("keys").alias("key"))
+    hubs = entries.groupBy("key").agg(F.min(F.struct("digest", "length", "sketch")).alias("hub"), F.count(F.lit(1)).alias("members"))
+    return entries.join(hubs.where("members > 1").drop("members"), "key")
+
+
+def _may_match(a: str, b: str) -> F.Column:
+    """Whether lines of these lengths and sketches can be similar."""
+    bits = f"({a}sketch ^ {b}sketch)"
+    return F.expr(f"""abs({a}length - {b}length) <= {EDITS} * greatest({a}length, {b}length)
+        and bit_count(({bits} | shiftrightunsigned({bits}, 1)) & {0x5555555555555555}L) <= {DIFFERENT}""")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -81,15 +91,12 @@ def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     hub is compared with the others, so many copies of one line give as many
     links and not all their pairs.
     """
-    to_hub = F.bit_count(F.col("simhash").bitwiseXOR(F.col("hub.simhash")))
-    spokes = buckets.where((F.col("digest") != F.col("hub.digest")) & (to_hub <= HUB_BITS))
-    links = written(_confirmed(spokes.select(F.col("hub.digest").alias("a"), F.col("digest").alias("b")), texts), "hub_links")
     others = buckets.where("digest <> hub.digest")
+    spokes = others.where(_may_match("", "hub."))
+    links = written(_confirmed(spokes.select(F.col("hub.digest").alias("a"), F.col("digest").alias("b")), texts), "hub_links")
     linked = (F.col("hub.digest") == links["a"]) & (F.col("digest") == links["b"])
-    rest = others.join(links, linked, "left_anti").select("table", "bits", F.col("digest").alias("a"), F.col("simhash").alias("a_hash"))
-    pairs = rest.join(others, ["table", "bits"]).where(
-        (F.col("a") != F.col("digest")) & (F.bit_count(F.col("a_hash").bitwiseXOR(F.col("simhash"))) <= BITS)
-    )
+    rest = others.join(links, linked, "left_anti").selectExpr("key", "digest as a", "length as a_length", "sketch as a_sketch")
+    pairs = rest.join(others, "key").where((F.col("a") != F.col("digest")) & _may_match("a_", ""))
     return links.unionByName(_confirmed(pairs.select(F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b")), texts))
 
 
@@ -103,11 +110,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     have no lines. A repeated row repeats all its lines.
     """
     digest = F.xxhash64("plain", F.length("plain")).alias("digest")
-    hashed = _lines(documents).select("row", "doc_id", "line", digest, F.expr("transform(split(plain, ' '), w -> xxhash64(w))").alias("words"))
-    simhash = F.when(F.size("words") >= FUZZY_WORDS, _simhash("words"))
-    lines = written(hashed.select("row", "doc_id", "line", "digest", simhash.alias("simhash")), "lines")
-    buckets = written(_buckets(lines.where("simhash is not null").select("digest", "simhash").distinct()), "line_buckets")
-    texts = _lines(documents).select(digest, "plain").join(buckets.select("digest").distinct(), "digest")
+    lines = written(_lines(documents).withColumn("digest", digest), "lines")
+    buckets = written(_buckets(written(_sketches(lines), "line_sketches")), "line_buckets")
+    texts = lines.select("digest", "plain").join(buckets.select("digest").distinct(), "digest")
     groups = components(_links(buckets, written(texts.dropDuplicates(["digest"]), "near_texts")))
 
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line")

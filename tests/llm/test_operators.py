@@ -107,22 +107,36 @@ def test_many_near_copies_of_a_line_form_one_group(spark):
     copies = [" ".join([*line[:i], f"changed{i}", *line[i + 1 :]]) for i in range(80)]
     df = spark.createDataFrame(list(enumerate([" ".join(line), *copies])), "doc_id long, text string")
     found = lines.repeated_lines(df).collect()
-    # A changed word may turn more bits than similar lines may differ in, so not every copy must be found.
-    assert len(found) > 60 and {r["kept_doc_id"] for r in found} == {0}
-    pairs = lines._buckets(df.selectExpr("doc_id as digest", "0L as simhash"))
+    assert len(found) == len(copies) and {r["kept_doc_id"] for r in found} == {0}
+    pairs = lines._buckets(df.selectExpr("doc_id as digest", "length(text) as length", "0L as sketch", "array(0L) as keys"))
     texts = df.selectExpr("doc_id", "text")
     assert lines._links(pairs, texts).distinct().count() == len(copies)
 
 
-def test_simhash_takes_the_majority_of_each_bit(spark):
-    from pyspark.sql import functions as F
-
-    texts = [" ".join(words(random.Random(n), n)) for n in (5, 6, 70, 900)]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", F.explode(F.split("t", " ")).alias("w"))
-    hashes = df.groupBy("i").agg(F.count("w").alias("n"), F.collect_list(F.xxhash64("w")).alias("all"))
-    for r in hashes.select("n", "all", lines._simhash("all").alias("s")).collect():
-        expected = sum((2 * sum((h >> b) & 1 for h in r["all"]) > r["n"]) << b for b in range(64))
-        assert r["s"] % (1 << 64) == expected
+def test_lines_with_replaced_words_are_found(spark):
+    rng = random.Random(4)
+    texts = []
+    for size, replaced in ((10, 1), (20, 1), (40, 4), (80, 8)):
+        for _ in range(50):
+            line = [f"w{rng.randrange(10000, 99999)}" for _ in range(size)]
+            near = list(line)
+            for i in rng.sample(range(size), replaced):
+                near[i] = f"w{rng.randrange(10000, 99999)}"
+            texts += [" ".join(line), " ".join(near)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["kept_doc_id"]) for r in lines.repeated_lines(df).collect()}
+    expected = {(i + 1, i) for i in range(0, len(texts), 2)}
+    assert found <= expected and len(found) >= 0.99 * len(expected)
+
+
+def test_line_sketches_agree_as_often_as_words_do(spark):
+    line = words(random.Random(5), 40)
+    df = spark.createDataFrame([(0, " ".join(line)), (1, " ".join(reversed(line))), (2, " ".join(words(random.Random(6), 40))), (3, "too short")], "digest long, plain string")
+    rows = {r["digest"]: r for r in lines._sketches(df).collect()}
+    assert set(rows) == {0, 1, 2} and rows[0]["keys"] == rows[1]["keys"] and rows[0]["sketch"] == rows[1]["sketch"]
+    assert not set(rows[0]["keys"]) & set(rows[2]["keys"])
+    fours = [set(x) for x in lines._sets_of_four()]
+    assert len(fours) == 40 and max(len(a & b) for i, a in enumerate(fours) for b in fours[:i]) == 1
 
 
 def test_mix_stays_within_a_block_of_its_targets(spark):
