@@ -1,9 +1,9 @@
 """Judge URLs by rules, and by what rules say about similar URLs.
 
 Hosts and paths decide. Where no rule fits, a host's paths form a tree whose
-rare or indistinct segments become wildcards. A template is rejected when the
-URLs that rules did judge there, smoothed by the host and the whole table, are
-almost all blocked.
+rare segments become wildcards. A template is rejected when the URLs that rules
+did judge there, smoothed by the host and the whole table, are almost all
+blocked. Where rules judged none, the share of the whole table decides.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ RULES = (
 )
 # Path segments that a template tells apart; deeper ones count as one wildcard.
 DEPTH = 3
-# Judged URLs that a segment needs to become a branch of its own.
+# URLs that a segment needs, judged or not, to become a branch of its own.
 SUPPORT = 10
-# Standard errors by which a branch's blocked share must differ from its parent's.
-DISTINCT = 3.0
+# A segment in this share of all URLs is a branch on every host, however small.
+COMMON = 0.01
 # Weight of the wider group in a smoothed share, in URLs.
 SMOOTHING = 5.0
 REJECT = 0.8
@@ -55,13 +55,13 @@ def fitting_rule(host: F.Column, path: F.Column, rules=RULES) -> F.Column:
 def _with_branch(pages: DataFrame, level: int) -> DataFrame:
     """Extend each page's template by one segment, or by a wildcard."""
     segment = f"segments[{level}]"
-    judged = pages.where(f"blocked is not null and {segment} is not null").select("host", "template", F.expr(segment).alias("segment"), "blocked")
-    branches = judged.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("bad"))
-    parents = branches.groupBy("host", "template").agg((F.sum("bad") / F.sum("n")).alias("usual"))
-    spread = F.sqrt(F.col("n") * F.col("usual") * (1 - F.col("usual")))
-    own = branches.where(F.col("n") >= SUPPORT).join(parents, ["host", "template"]).where(
-        F.abs(F.col("bad") - F.col("n") * F.col("usual")) > DISTINCT * spread
-    ).select("host", "template", F.col("segment").alias("branch"))
+    named = pages.where(f"{segment} is not null").select("host", "template", F.expr(segment).alias("branch"))
+    branches = written(named.groupBy("host", "template", "branch").agg(F.count(F.lit(1)).alias("n")), "branches")
+    total = branches.agg(F.sum("n").alias("total"))
+    common = branches.groupBy("branch").agg(F.sum("n").alias("everywhere")).crossJoin(total)
+    common = common.where((F.col("everywhere") >= SUPPORT) & (F.col("everywhere") >= COMMON * F.col("total")))
+    own = branches.join(common, "branch", "left").where((F.col("n") >= SUPPORT) | F.col("everywhere").isNotNull())
+    own = own.select("host", "template", "branch")
     at = pages.withColumn("branch", F.expr(segment))
     marked = at.join(own.withColumn("own", F.lit(True)), ["host", "template", "branch"], "left")
     step = F.when(F.col("branch").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "branch")).otherwise("/*")
@@ -93,6 +93,7 @@ def judged_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     overall = hosts.groupBy().agg(F.coalesce(F.sum("host_bad") / F.sum("host_n"), F.lit(0.0)).alias("usual")).first()["usual"]
     near_host = (F.col("host_bad") + SMOOTHING * overall) / (F.col("host_n") + SMOOTHING)
     share = (F.col("bad") + SMOOTHING * near_host) / (F.col("n") + SMOOTHING)
+    share = F.when(F.col("n") > 0, share).otherwise(overall)
     shares = templates.join(hosts, "host").select("host", "template", share.alias("blocked_share"))
     return found.join(shares, ["host", "template"]).select(
         "page_id", "host", "path", "rule",

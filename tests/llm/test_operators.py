@@ -215,6 +215,15 @@ def test_unruled_urls_follow_similar_ones(spark):
     assert found["/new/5"]["verdict"] == "allow" and found["/bad/1"]["template"] == "/bad/*"
 
 
+def test_segments_without_judged_urls_do_not_follow_blocked_siblings(spark):
+    rules = (("block", "shop.net/de/"), ("allow", "site.org/"))
+    pages = [f"http://{host}/{part}/{i}" for host, n in (("a.shop.net", 40), ("b.shop.net", 3)) for part in ("de", "en", "fr") for i in range(n)]
+    pages += [f"http://site.org/{i}" for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+    for r in urls.judged_urls(df, rules).collect():
+        assert r["verdict"] == ("block" if "/de/" in r["path"] else "allow"), r
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     # Made-up insults stand for toxic wording.
