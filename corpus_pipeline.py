@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.llm import decontaminate, jobs, mixing, shards, similar, toxicity
 from paddock.llm.store import written
 
+# Slots of each shard within which the mix is shuffled.
+STRETCH = 64
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit."""
@@ -31,13 +34,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, in an order that keeps to the sources' shares throughout."""
-    return mixing.in_mix_order(docs)
+    """All documents, each with its place in an order that keeps to the sources' shares throughout."""
+    return mixing.with_mix_position(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, each with its shard and slot."""
-    return shards.sharded(docs, ["doc_id"], jobs.SHARDS)
+    """All documents, each with its shard and slot. Every range of slots keeps to the mix."""
+    return shards.sharded(docs, ["mix_position", "doc_id"], jobs.SHARDS, stretch=STRETCH).drop("mix_position")
 
 
 STAGES = [

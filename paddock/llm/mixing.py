@@ -95,9 +95,8 @@ def mixed(rows: DataFrame, weights: dict[str, float] | None = None, block_rows:
     )
 
 
-def in_mix_order(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The documents themselves, sorted into the mix. Rows that share a doc_id stay together."""
+def with_mix_position(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """The documents with ``mix_position``, by which the mix is read. Rows that share a doc_id stay together."""
     places = mixed(documents, weights).groupBy("doc_id").agg(F.min("position").alias("mix_position"))
     places = places.withColumnRenamed("doc_id", "mix_doc_id")
-    placed = documents.join(places, F.col("doc_id").eqNullSafe(F.col("mix_doc_id")))
-    return placed.orderBy("mix_position").select(*[documents[c] for c in documents.columns])
+    return documents.join(places, F.col("doc_id").eqNullSafe(F.col("mix_doc_id"))).drop("mix_doc_id")

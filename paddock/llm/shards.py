@@ -43,20 +43,29 @@ def permute(numbers: np.ndarray, rows: int, seed: int, inverse: bool = False) ->
     return out
 
 
-def sharded(df: DataFrame, order: list[str], shards: int = 40, seed: int = 1) -> DataFrame:
+def sharded(df: DataFrame, order: list[str], shards: int = 40, seed: int = 1, stretch: int | None = None) -> DataFrame:
     """Add shard (0 to shards - 1) and slot (from 0, without gaps) to every row.
 
     Shards differ by one row at most. The result depends on the rows, the
     order and the seed, not on how the input is stored; rows that agree in the
     whole order may trade places. Nulls are values like others. An empty table
     stays empty. Columns named shard or slot are replaced.
+
+    With ``stretch``, rows are shuffled only within so many slots of all
+    shards, and these follow each other in the given order. Stretch k is
+    permuted with seed + k.
     """
     numbered = with_row_numbers(df.drop("shard", "slot"), order, "shard_row")
     rows = numbered.count()
+    size = stretch * shards if stretch else max(rows, 1)
 
     @F.pandas_udf("long")
     def permuted(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permute(numbers.to_numpy(), rows, seed))
+        rest, out = numbers.to_numpy(), np.zeros(len(numbers), np.int64)
+        for k in np.unique(rest // size):
+            here = rest // size == k
+            out[here] = k * size + permute(rest[here] - k * size, min(size, rows - k * size), seed + int(k))
+        return pd.Series(out)
 
     return (
         numbered.withColumn("shard_row", permuted("shard_row"))

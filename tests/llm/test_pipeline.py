@@ -11,3 +11,13 @@ def test_pipeline_shards_what_its_stages_keep(spark, sf0001):
     assert out.columns == [*docs.columns, "shard", "slot"]
     ids = [r["doc_id"] for r in out.select("doc_id").collect()]
     assert len(set(ids)) == len(ids) and 0.5 * docs.count() < len(ids) < docs.count()
+
+
+def test_slots_follow_the_mix(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "if(id % 5 = 0, 'rare', 'common') as source")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").cache()
+    out = corpus_pipeline.shard(spark, mixed, "")
+    assert out.columns == ["doc_id", "source", "shard", "slot"] and out.count() == 6000
+    order = [r["doc_id"] for r in mixed.orderBy("mix_position").collect()]
+    first = [r["doc_id"] for r in out.where(f"slot < {corpus_pipeline.STRETCH}").orderBy("slot", "shard").collect()]
+    assert set(first) == set(order[: len(first)]) and first != order[: len(first)]
