@@ -34,8 +34,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, each with its place in an order that keeps to the sources' shares throughout."""
-    return mixing.with_mix_position(docs)
+    """All documents, each with its place in an order that keeps to the sources' target shares."""
+    return mixing.with_mix_position(docs, tempering=mixing.TEMPERING)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

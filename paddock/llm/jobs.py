@@ -27,8 +27,8 @@ def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document stands in a mix that keeps to the sources' shares."""
-    return mixing.mixed(_table(spark, data_dir, "documents"))
+    """Where each document stands in a mix that gives small sources more than their share of the rows."""
+    return mixing.mixed(_table(spark, data_dir, "documents"), tempering=mixing.TEMPERING)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

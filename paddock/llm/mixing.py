@@ -17,13 +17,19 @@ from .store import written
 
 BLOCK_ROWS = 32
 PARTS = 1000
+# Power of the row counts that gives the sources' target weights in production:
+# a source with 100 times the rows gets 10 times the share, so that large
+# sources do not drown the small ones.
+TEMPERING = 0.5
 
 
-def source_parts(counts: DataFrame, weights: dict[str, float] | None = None, parts: int = PARTS) -> DataFrame:
+def source_parts(counts: DataFrame, weights: dict[str, float] | None = None, parts: int = PARTS, tempering: float = 1.0) -> DataFrame:
     """(source, parts): each source's share of a cycle of about ``parts`` slots,
-    one at least. Sources without a weight take their share of the rows."""
+    one at least. Sources without a weight take their share of the rows, with
+    row counts raised to the power ``tempering``."""
     everything = Window.partitionBy(F.lit(0))  # one row per source
-    share = F.col("rows") / F.sum("rows").over(everything)
+    tempered = F.pow("rows", F.lit(tempering))
+    share = tempered / F.sum(tempered).over(everything)
     if weights:
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
         share = F.coalesce(given[F.col("source")].cast("double"), share)
@@ -57,7 +63,9 @@ def cycle_schedule(parts: DataFrame) -> DataFrame:
     )
 
 
-def mixed(rows: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS, parts: int = PARTS) -> DataFrame:
+def mixed(
+    rows: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS, parts: int = PARTS, tempering: float = 1.0
+) -> DataFrame:
     """Place every row of (doc_id, source) in the mix, exactly once.
 
     Returns doc_id, source, block (within the source), release and deadline
@@ -70,7 +78,7 @@ def mixed(rows: DataFrame, weights: dict[str, float] | None = None, block_rows:
     slim = rows.select("doc_id", "source", F.xxhash64("doc_id").alias("mix_key"))
     numbered = with_row_numbers(slim, ["source", "mix_key"], "mix_row").drop("mix_key")
     counts = written(numbered.groupBy("source").agg(F.count(F.lit(1)).alias("rows"), F.min("mix_row").alias("mix_start")), "sources")
-    schedule = cycle_schedule(source_parts(counts.drop("mix_start"), weights, parts))
+    schedule = cycle_schedule(source_parts(counts.drop("mix_start"), weights, parts, tempering))
     starts = counts.select(F.col("source").alias("start_source"), "mix_start")
     schedule = schedule.join(starts, F.col("source").eqNullSafe(F.col("start_source"))).select(
         F.struct("source").alias("mix_source"), "cycle_block", "cycle_parts", "cycle_slot", "cycle_length", "mix_start"
@@ -95,8 +103,8 @@ def mixed(rows: DataFrame, weights: dict[str, float] | None = None, block_rows:
     )
 
 
-def with_mix_position(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+def with_mix_position(documents: DataFrame, weights: dict[str, float] | None = None, tempering: float = 1.0) -> DataFrame:
     """The documents with ``mix_position``, by which the mix is read. Rows that share a doc_id stay together."""
-    places = mixed(documents, weights).groupBy("doc_id").agg(F.min("position").alias("mix_position"))
+    places = mixed(documents, weights, tempering=tempering).groupBy("doc_id").agg(F.min("position").alias("mix_position"))
     places = places.withColumnRenamed("doc_id", "mix_doc_id")
     return documents.join(places, F.col("doc_id").eqNullSafe(F.col("mix_doc_id"))).drop("mix_doc_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from paddock.llm import jobs
 
 
 def test_pipeline_shards_what_its_stages_keep(spark, sf0001):
@@ -21,3 +22,13 @@ def test_slots_follow_the_mix(spark):
     order = [r["doc_id"] for r in mixed.orderBy("mix_position").collect()]
     first = [r["doc_id"] for r in out.where(f"slot < {corpus_pipeline.STRETCH}").orderBy("slot", "shard").collect()]
     assert set(first) == set(order[: len(first)]) and first != order[: len(first)]
+
+
+def test_small_sources_get_more_than_their_rows(spark, tmp_path):
+    docs = spark.range(6000).selectExpr("id as doc_id", "if(id % 5 = 0, 'rare', 'common') as source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    # Row counts of 1 to 4 give shares of 1 to 2.
+    for mix, position in ((jobs.source_mix(spark, str(tmp_path)), "position"), (corpus_pipeline.mix_sources(spark, docs, ""), "mix_position")):
+        first = [r["source"] for r in mix.orderBy(position).limit(1920).collect()]
+        assert abs(first.count("rare") - 640) <= 32
+        assert mix.count() == 6000
