@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as session_mod
-from . import decontaminate, licenses, lines, mixing, repeats, search, shards, similar, toxicity, urls
+from . import decontaminate, licenses, lines, mixing, repeats, search, shards, similar, toxicity, urls, vectors
 
 SHARDS = 40
 
@@ -85,3 +85,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted")
     )
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one label that are nearly the same, and the one to keep of each group."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"))
