@@ -9,6 +9,7 @@ folder and return the table they end with.
 
 from __future__ import annotations
 
+import contextlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -421,25 +422,26 @@ def race_results_upsert(spark: SparkSession, data_dir: str, until: str | None =
     return asof.race_results_upsert(*_wide_sources(inp), until, inp.load_time)
 
 
-def _produced(spark, data_dir, until):
+def _produced(inp: Inputs, until: str | None) -> DataFrame:
     """The wide rows each delivery's upsert produces."""
-    inp = Inputs(spark, data_dir)
     return asof.produced_wide_rows(*_wide_sources(inp), until, inp.load_time)
 
 
 def driver_standings_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
     """Driver standings merged after each delivery up to ``until``, never deleted."""
-    return asof.driver_standings_upsert(_produced(spark, data_dir, until))
+    inp = Inputs(spark, data_dir)
+    return asof.driver_standings_upsert(_produced(inp, until), asof.refreshed_seasons(inp.raw("results"), inp.raw("races"), until))
 
 
 def team_standings_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
     """Team standings merged after each delivery up to ``until``, never deleted."""
-    return asof.team_standings_upsert(_produced(spark, data_dir, until))
+    inp = Inputs(spark, data_dir)
+    return asof.team_standings_upsert(_produced(inp, until), asof.refreshed_seasons(inp.raw("results"), inp.raw("races"), until))
 
 
 def season_summary_upsert(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
     """Season summary merged after each delivery up to ``until`` on season and driver name."""
-    return asof.season_summary_upsert(_produced(spark, data_dir, until))
+    return asof.season_summary_upsert(_produced(Inputs(spark, data_dir), until))
 
 
 def full_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,26 +502,68 @@ def delete_wide_rows(
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An upsert load stopped inside a delivery and started again ends where
-    an uninterrupted run ends: the restart skips logged deliveries and redoes
-    the partly loaded one. Returns the processed results."""
+    """An upsert load stopped inside a delivery and started again by a new
+    process ends where an uninterrupted run ends. The stop leaves nothing of
+    its delivery; the restart skips logged deliveries and loads the rest.
+    Returns the processed results."""
     inp = Inputs(spark, data_dir)
-    feeds = loads.LOAD_ORDER
-    layout = loads.Layout.create(inp.spark, "resume")
+    feeds = ["results"]
+    name, root = session_mod.run_name("resume"), session_mod.run_folder(inp.spark, "resume")
     deliveries = _deliveries(inp, feeds)
     dates = deliveries.dates(feeds)
-    first = loads.UpsertLoad(layout, deliveries, inp.load_time)
-    stop_at = len(dates) // 2
-    first.run(until=dates[stop_at - 1], feeds=feeds) if stop_at else None
-    if stop_at < len(dates):
-        # The interrupted run got as far as the results of the next delivery.
-        first.merge_dimension("races", dates[stop_at])
-        first.merge_fact("results", dates[stop_at])
-    restarted = loads.UpsertLoad(layout, deliveries, inp.load_time)
-    restarted.run(feeds=feeds)
+    first = loads.UpsertLoad(loads.Layout.open(inp.spark, root, name), deliveries, inp.load_time)
+    half = len(dates) // 2
+    if half:
+        first.run(until=dates[half - 1], feeds=feeds, presentation=False)
+    with contextlib.suppress(InterruptedError), first.changing(dates[half]):
+        first.merge_fact("results", dates[half])
+        raise InterruptedError
+    restarted = loads.UpsertLoad(loads.Layout.open(inp.spark, root, name), deliveries, inp.load_time)
+    restarted.run(feeds=feeds, presentation=False)
     return _processed(restarted.table("results"), "results")
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str, file_date: str | None = None) -> DataFrame:
+    """The processed results after an upsert load from which one results
+    delivery (default: the second) was taken back out."""
+    inp = Inputs(spark, data_dir)
+    deliveries = _deliveries(inp, (*DIMENSIONS, "results"))
+    load = loads.UpsertLoad(loads.Layout.create(inp.spark, "withdraw"), deliveries, inp.load_time)
+    dates = deliveries.dates(["results"])
+    file_date = file_date or dates[min(1, len(dates) - 1)]
+    # What comes before the withdrawn delivery is loaded in one pass.
+    loads.backfill(load, dates[-2] if len(dates) > 1 else dates[-1])
+    load.run(feeds=(*DIMENSIONS, "results"))
+    load.withdraw(file_date)
+    return _processed(load.table("results"), "results")
+
+
+def clean_replaced_files(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Load all results deliveries, delete the files that only earlier
+    versions of the table use, and read the versions kept."""
+    load, _ = _upsert_load(spark, data_dir, ["results"], label="clean_up")
+    load.store.clean_up(keep)
+    kept = None
+    for version in load.store.latest(keep):
+        sums = version.read(loads.processed("results")).agg(F.count(F.lit(1)).alias("row_count"), F.sum("points").alias("total_points"))
+        sums = sums.select(F.lit(version.label).alias("file_date"), "row_count", "total_points")
+        kept = sums if kept is None else kept.unionByName(sums)
+    return kept
+
+
+def load_backfill_then_continue(spark: SparkSession, data_dir: str, strategy: str = "overwrite", until: str | None = None) -> DataFrame:
+    """Fill a load's tables with their state after one delivery (default: the
+    middle one), load the later deliveries one by one, and return the wide results."""
+    inp = Inputs(spark, data_dir)
+    deliveries = _deliveries(inp, loads.LOAD_ORDER)
+    dates = deliveries.dates()
+    kind = {"overwrite": loads.PartitionOverwriteLoad, "upsert": loads.UpsertLoad}[strategy]
+    load = kind(loads.Layout.create(inp.spark, "backfill"), deliveries, inp.load_time)
+    loads.backfill(load, until or dates[(len(dates) - 1) // 2])
+    load.run()
+    return load.table("race_results", presentation=True).select(*WIDE_WITH_BATCH)
+
+
 # Tables and views -------------------------------------------------------------
 
 

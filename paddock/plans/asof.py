@@ -12,21 +12,23 @@ over the delivered rows, which Spark evaluates with a few shuffles:
   (an as-of join, planned as an equi-join on the id plus a bounded
   version filter, since an id has one version per delivery at most);
 * recomputed-and-merged aggregates (standings merged after each delivery):
-  per season, the state at every delivery that changed that season,
-  aggregated per delivery, then per group the latest delivery's values.
+  running sums over what each delivery adds to a group and takes away from it,
+  then per group the state of the last refresh that found it.
 
 The tests hold these equal to the tables the loaders write.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import load_stamp
 from ..operators.dedup import keep_first, latest_per_key, reject_missing
+from ..operators.ranking import rank_in_group
+from ..session import kept
 from ..sources.feeds import FEEDS
 from . import ingest, marts
 from .ingest import CURRENT_CIRCUITS_SQL, CURRENT_CONSTRUCTORS_SQL, LOAD_TIME_SQL
@@ -121,40 +123,88 @@ def produced_wide_rows(raw_results, raw_races, raw_drivers, circuits, constructo
     return wide_as_of(clean, raw_races, raw_drivers, circuits, constructors, until, load_time)
 
 
-def merged_recompute(
+def replaced_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that a later delivery replaced, with that delivery in ``replaced_by``."""
+    following = F.lead("file_date").over(Window.partitionBy(*keys).orderBy("file_date"))
+    return rows.withColumn("replaced_by", following).where(F.col("replaced_by").isNotNull())
+
+
+def merged_standings(
     produced: DataFrame,
-    keys: Sequence[str],
-    build: Callable[[DataFrame, Sequence[str]], DataFrame],
     group: Sequence[str],
+    order: Sequence[str],
+    refreshes: DataFrame | None = None,
 ) -> DataFrame:
-    """An aggregate recomputed per season after each delivery and merged on
-    its group (nothing deleted), in closed form.
-
-    ``produced`` holds the rows each delivery wrote into a keyed table (its
-    ``file_date`` is the delivery), ``keys`` that table's key. For each season
-    and each delivery b that wrote into it, the season's state at b is, per
-    key, its latest row written up to b; ``build(state, by)`` aggregates it
-    with the extra grouping ``by``. Per group, the values of the latest b
-    that produced the group are kept.
+    """Season totals recomputed after each delivery and merged on ``group``
+    (nothing deleted), in closed form.
+
+    ``produced`` holds the rows each delivery wrote into a table keyed on race
+    and driver. A row counts from its delivery until the next one that writes
+    the same key, whichever season that one is in. So it adds to its group's
+    totals at one date and takes the same away at another, and running sums
+    over these changes give every state of a group from one read of the rows.
+
+    ``refreshes`` holds the (race_year, file_date) at which a season was
+    recomputed; by default that is whenever it changed. Per group, the values
+    and the rank of the last refresh that found it are kept.
     """
-    checkpoints = produced.select(F.col("race_year").alias("season"), F.col("file_date").alias(AT)).distinct()
-    same_season = F.col("race_year").eqNullSafe(F.col("season"))
-    visible = produced.join(checkpoints, same_season).where(F.col("file_date") <= F.col(AT)).drop("season")
-    state = keep_first(visible, [AT, *keys], [F.col("file_date").desc()])
-    per_delivery = build(state, [AT])
-    return keep_first(per_delivery, list(group), [F.col(AT).desc()]).drop(AT)
+    following = F.lead("file_date").over(Window.partitionBy("race_id", "driver_id").orderBy("file_date"))
+    spans = produced.select(*dict.fromkeys([*group, "race_name", "points", "position"]), "file_date", following.alias("until"))
+    signed = spans.withColumn("change", F.explode(F.array(
+        F.struct(F.col("file_date").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")),
+    ))).where("change.at is not null").select("*", "change.at", "change.sign")
+    # Races of one name count once, from the first row to the last.
+    by_name = signed.groupBy(*group, "race_name", "at").agg(
+        F.sum("sign").alias("rows"),
+        F.sum(F.when(F.col("points").isNotNull(), F.col("sign"))).alias("scored"),
+        F.sum(F.col("sign") * F.col("points")).alias("points"),
+        F.sum(F.when(F.col("position") == 1, F.col("sign"))).alias("wins"),
+    )
+    so_far = F.sum("rows").over(Window.partitionBy(*group, "race_name").orderBy("at"))
+    seen = (so_far > 0).cast("int") - (so_far - F.col("rows") > 0).cast("int")
+    changes = by_name.withColumn("races", F.when(F.col("race_name").isNotNull(), seen))
+    sums = ["rows", "scored", "points", "wins", "races"]
+    totals = changes.groupBy(*group, "at").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
+    timeline = Window.partitionBy(*group).orderBy("at")
+    totals = totals.select(*group, "at", F.lead("at").over(timeline).alias("until"), *[F.sum(c).over(timeline).alias(c) for c in sums])
+    # One row for each group and delivery that changed it.
+    states = kept(totals, "standings")
+
+    refreshes = states.select("race_year", F.col("at").alias("seen")) if refreshes is None else refreshes.select("race_year", F.col("file_date").alias("seen"))
+    refreshes = refreshes.distinct().withColumnRenamed("race_year", "season")
+    present = states.where("rows > 0")
+    # A few dates for each season: the last refresh before a group changed.
+    ends = present.select("race_year", "until").distinct()
+    last = ends.join(refreshes, ends["race_year"].eqNullSafe(refreshes["season"]) & (F.col("until").isNull() | (F.col("seen") < F.col("until"))))
+    needed = last.groupBy("season", "until").agg(F.max("seen").alias("seen")).select("season", "seen").distinct()
+    during = (F.col("at") <= F.col("seen")) & (F.col("until").isNull() | (F.col("seen") < F.col("until")))
+    found = present.join(needed, present["race_year"].eqNullSafe(needed["season"]) & during).select(
+        *group, "seen", F.col("races").cast("bigint").alias("total_races"),
+        F.when(F.col("scored") > 0, F.col("points")).cast("double").alias("total_points"), F.col("wins").cast("bigint").alias("wins"),
+    )
+    ranked = rank_in_group(found, ["race_year", "seen"], order)
+    return keep_first(ranked, list(group), [F.col("seen").desc()]).drop("seen")
+
+
+def refreshed_seasons(raw_results: DataFrame, raw_races: DataFrame, until: str | None = None) -> DataFrame:
+    """The seasons of each results delivery's races, as known then."""
+    delivered = reject_missing(_until(raw_results, until), ["race_id"]).select("race_id", "file_date").distinct()
+    return dimension_as_of(_versions(raw_races, "races", until, None), "race_id", delivered).select("race_year", "file_date").distinct()
 
 
-def driver_standings_upsert(produced: DataFrame) -> DataFrame:
-    return merged_recompute(produced, ["race_id", "driver_id"], lambda s, by: marts.standings(s, marts.DRIVER_STANDINGS_GROUP, by), marts.DRIVER_STANDINGS_GROUP)
+def driver_standings_upsert(produced: DataFrame, refreshes: DataFrame) -> DataFrame:
+    merged = merged_standings(produced, marts.DRIVER_STANDINGS_GROUP, ["total_points", "wins"], refreshes)
+    return merged.select(*marts.DRIVER_STANDINGS_GROUP, "total_points", "wins", "rank")
 
 
-def team_standings_upsert(produced: DataFrame) -> DataFrame:
-    return merged_recompute(produced, ["race_id", "driver_id"], lambda s, by: marts.standings(s, marts.TEAM_STANDINGS_GROUP, by), marts.TEAM_STANDINGS_GROUP)
+def team_standings_upsert(produced: DataFrame, refreshes: DataFrame) -> DataFrame:
+    merged = merged_standings(produced, marts.TEAM_STANDINGS_GROUP, ["total_points", "wins"], refreshes)
+    return merged.select(*marts.TEAM_STANDINGS_GROUP, "total_points", "wins", "rank")
 
 
 def season_summary_upsert(produced: DataFrame) -> DataFrame:
-    return merged_recompute(produced, ["race_id", "driver_id"], marts.driver_season_summary, marts.SUMMARY_KEY)
+    merged = merged_standings(produced, marts.SUMMARY_KEY, ["total_points"])
+    return merged.select(*marts.SUMMARY_KEY, "total_races", "total_points", "rank")
 
 
 # Reference SQL (DuckDB dialect, over the delivered feeds registered as views

@@ -21,13 +21,13 @@ QUARANTINE_FEEDS = ("races", "drivers", "results", "pit_stops", "lap_times", "qu
 
 
 def rejected_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows each feed's ingestion rejects for lacking key values, tagged
-    with their feed (the quarantine table)."""
+    """Rows each feed's ingestion rejects for lacking key values, with their
+    feed and delivery and the whole row as JSON (the quarantine table)."""
     parts = []
     for name in QUARANTINE_FEEDS:
         if name in raw:
             df = raw[name]
-            parts.append(df.where(missing_any(FEEDS[name].required)).select(F.lit(name).alias("feed"), "file_date"))
+            parts.append(df.where(missing_any(FEEDS[name].required)).select(F.lit(name).alias("feed"), "file_date", F.to_json(F.struct(*df.columns)).alias("row")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

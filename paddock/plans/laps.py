@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import lap_clock_ms, whole_number
-from ..operators.ranking import asc, rank_in_group
+from ..operators.ranking import rank_in_group
 from ..operators.sketches import heavy_hitters, quantiles
 from ..operators.relational import join_dimension
 from .ingest import (
@@ -109,7 +109,7 @@ def team_pit_stop_ranking(stops: DataFrame, results: DataFrame, races: DataFrame
         F.count("stop_ms").alias("stops"),
         F.percentile(F.col("stop_ms"), F.lit(0.5)).alias("median_ms"),
     )
-    return rank_in_group(agg, ["race_year"], [asc("median_ms")])
+    return rank_in_group(agg, ["race_year"], ["median_ms"], descending=False)
 
 
 def stint_summary(laps: DataFrame, stops: DataFrame) -> DataFrame:

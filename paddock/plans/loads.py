@@ -9,10 +9,10 @@ deliveries arrive.
   on race and driver, then merge recomputed standings; nothing is deleted.
 
 Deliveries are loaded in date order, dimensions before facts, so facts join
-against the dimension versions delivered with or before them. Each finished
-delivery is appended to a load log; a restarted run skips logged deliveries
-and redoes a partly loaded one, which converges because every write is a
-keyed replacement.
+against the dimension versions delivered with or before them. All tables of a
+delivery and its line in the load log become visible in one step. A run that
+stops leaves the state after the last finished delivery, and a restarted run
+goes on from there.
 
 Tables are partitioned so a delivery rewrites little: processed facts by a
 range bucket of ``race_id`` (ids rise with the season, so a week's new races
@@ -21,8 +21,9 @@ share a bucket), wide results and standings by season.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -31,15 +32,27 @@ from pyspark.sql import functions as F
 
 from .. import session as session_mod
 from ..functions.columns import load_stamp
-from ..operators.dedup import latest_per_key, reject_missing
+from ..operators.dedup import highest_per_group, latest_per_key, reject_missing
 from ..sources.feeds import FEEDS, LOAD_ORDER
 from ..tables import writers
-from . import asof, ingest, marts
+from ..tables.versions import Change, Versions
+from . import asof, audits, ingest, marts
 
 DEFAULT_BUCKET_WIDTH = 256
 DATED_FEEDS = tuple(name for name in LOAD_ORDER if FEEDS[name].dated)
 FACT_FEEDS = ("results", "pit_stops", "lap_times", "qualifying")
-LOG_TABLE = "load_log"
+
+
+def processed(name: str) -> str:
+    return f"processed/{name}"
+
+
+def presentation(name: str) -> str:
+    return f"presentation/{name}"
+
+
+WIDE = presentation("race_results")
+WIDE_KEY = ["race_id", "driver_id"]
 
 
 def id_bucket(column: str, width: int) -> Column:
@@ -123,10 +136,6 @@ class Deliveries:
         return self.raw[feed]
 
 
-def _log_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
-    return spark.createDataFrame([values], schema)
-
-
 def in_parallel(*steps: Callable[[], object]) -> list:
     """Run independent writes as concurrent Spark jobs and wait for all;
     the first failure is raised after every step has finished."""
@@ -138,7 +147,11 @@ def in_parallel(*steps: Callable[[], object]) -> list:
 
 
 class _Load:
-    """State shared by the strategies: layout, deliveries and load time."""
+    """State shared by the strategies: layout, deliveries and load time.
+
+    The tables lie under the layout's root in :class:`~paddock.tables.versions.Versions`.
+    Each delivery is one change there, so its tables and its line in the log
+    become visible together."""
 
     log_schema: str = ""
 
@@ -147,6 +160,20 @@ class _Load:
         self.deliveries = deliveries
         self.load_time = load_time
         self.spark = layout.spark
+        self.store = Versions(self.spark, f"{layout.root}/tables")
+        # What steps read and write: the change being made, otherwise the latest version.
+        self.tables: Versions | Change = self.store
+        self.fixed_loaded = False
+
+    @contextlib.contextmanager
+    def changing(self, label: str) -> Iterator[Change]:
+        """Write everything in this block, or nothing if it fails."""
+        try:
+            with self.store.change(label) as change:
+                self.tables = change
+                yield change
+        finally:
+            self.tables = self.store
 
     # processed dimensions ---------------------------------------------------
 
@@ -154,8 +181,7 @@ class _Load:
         """Circuits and teams are not dated: each run replaces them whole."""
         for name in ("circuits", "constructors"):
             if name in self.deliveries.raw:
-                rows = ingest.CONFORM[name](self.deliveries.whole(name), self.load_time)
-                writers.refresh_snapshot(rows, self.layout.processed(name))
+                self.tables.replace(ingest.CONFORM[name](self.deliveries.whole(name), self.load_time), processed(name))
 
     def merge_dimension(self, name: str, file_date: str) -> None:
         """Races and drivers: the delivery's version of an id replaces the
@@ -167,41 +193,113 @@ class _Load:
         conform = ingest.races_conformed if name == "races" else ingest.drivers_conformed
         rows = conform(batch, self.load_time).withColumn("id_bucket", id_bucket(key, self.layout.bucket_width))
         writers.merge_into(
-            rows, self.layout.processed(name), [key], ["id_bucket"],
+            rows, processed(name), [key], ["id_bucket"],
             partition_of={"id_bucket": id_bucket(key, self.layout.bucket_width)},
-            check_unique=False,
+            check_unique=False, tables=self.tables,
         )
 
     def current(self, name: str) -> DataFrame:
-        table = self.layout.processed(name)
-        df = self.spark.table(table)
+        df = self.tables.read(processed(name))
         return df.drop("id_bucket") if "id_bucket" in df.columns else df
 
-    # log --------------------------------------------------------------------
+    def keep_rejected(self, file_date: str, feeds: Sequence[str]) -> None:
+        """Keep the delivery's rows that lack key values, as JSON."""
+        batches = {name: self.deliveries.batch(name, file_date) for name in feeds if self.deliveries.has(name, file_date)}
+        if any(name in batches for name in audits.QUARANTINE_FEEDS):
+            self.tables.overwrite_partitions(audits.rejected_rows(batches), processed("quarantine"), ["file_date"])
 
-    @property
-    def log_table(self) -> str:
-        return self.layout.processed(LOG_TABLE)
+    # seasons ------------------------------------------------------------------
 
-    def logged(self) -> set[str]:
-        if not writers.table_exists(self.spark, self.log_table):
-            return set()
-        return {r[0] for r in self.spark.table(self.log_table).select("file_date").collect()}
+    def delivered_seasons(self, file_date: str) -> tuple[list, set]:
+        """Seasons of the races in a results delivery: as the races stand now,
+        and with those besides where wide rows of these races may be stored. A
+        small table of races and seasons tells, so that no results are searched."""
+        ids = self.deliveries.batch("results", file_date).where(F.col("race_id").isNotNull()).select("race_id").distinct()
+        pairs = self.current("races").join(ids, "race_id", "left_semi").select("race_id", "race_year", F.lit(True).alias("now"))
+        known = presentation("race_seasons")
+        if self.tables.exists(known):
+            stored = self.tables.read(known).join(ids, "race_id", "left_semi")
+            pairs = pairs.unionByName(stored.select("race_id", "race_year", F.lit(False).alias("now")))
+        # A season's races of one delivery: a short list.
+        seasons = pairs.groupBy("race_year").agg(F.max("now").alias("now")).collect()
+        fresh = pairs.groupBy("race_id", "race_year").agg(F.min("now").alias("now")).where("now").drop("now")
+        self.tables.append(fresh.coalesce(1), known, file_date)
+        return [r["race_year"] for r in seasons if r["now"]], {r["race_year"] for r in seasons}
+
+    def wide_rows(self, results: DataFrame) -> DataFrame:
+        wide = marts.wide_results(
+            results, self.current("races"), self.current("circuits"), self.current("drivers"), self.current("constructors")
+        )
+        return wide.withColumn("ingestion_date", load_stamp(self.load_time)).select(*marts.WIDE_COLUMNS, "file_date")
 
-    def append_log(self, values: tuple) -> None:
-        row = _log_row(self.spark, self.log_schema, values)
-        row.write.format("parquet").mode("append").saveAsTable(self.log_table)
+    def season_history(self, seasons: Iterable) -> DataFrame:
+        """The stored wide rows of some seasons."""
+        return self.tables.read_partitions(WIDE, ["race_year"], [(s,) for s in seasons])
+
+    def replace_standings(self, seasons: Iterable, marts_: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Recompute marts for the given seasons from their whole wide history
+        and replace those season partitions."""
+        seasons = list(seasons)
+        if not seasons:
+            return
+        history = self.season_history(seasons)
+        groups = self.spark.createDataFrame([(s,) for s in seasons], "race_year INT")
+        in_parallel(*[
+            lambda n=name, b=build: writers.replace_groups(
+                b(history), presentation(n), ["race_year"], ["race_year"], groups=groups, stored_in={(s,) for s in seasons}, tables=self.tables
+            )
+            for name, build in marts_.items()
+        ])
+
+    # deliveries ---------------------------------------------------------------
+
+    def load_steps(self, file_date: str, feeds: Sequence[str], presented: bool) -> tuple:
+        """Write one delivery's tables; returns its line for the log."""
+        raise NotImplementedError
+
+    def load_delivery(self, file_date: str, feeds: Sequence[str] = LOAD_ORDER, presented: bool = True) -> None:
+        """Load one delivery whole, or not at all if a step fails. A delivery
+        loaded again changes nothing and is not logged twice."""
+        with self.changing(file_date) as change:
+            if not self.fixed_loaded and (presented or "circuits" in feeds or "constructors" in feeds):
+                self.load_fixed_dimensions()
+            entry = self.load_steps(file_date, feeds, presented)
+            if file_date not in self.logged():
+                change.log(entry)
+        self.fixed_loaded = True
+
+    def run(self, until: str | None = None, feeds: Sequence[str] = LOAD_ORDER, presentation: bool = True) -> DataFrame:
+        """Load every delivery up to ``until`` in date order, skipping those
+        already logged; returns the log."""
+        feeds = [f for f in feeds if f in self.deliveries.raw]
+        done = self.logged()
+        for file_date in self.deliveries.dates(feeds, until):
+            if file_date not in done:
+                self.load_delivery(file_date, feeds, presentation)
+        return self.log()
+
+    # log and tables -------------------------------------------------------------
+
+    def logged(self) -> set[str]:
+        """Deliveries that a run need not load."""
+        return {entry[0] for entry in self.store.entries()}
 
     def log(self) -> DataFrame:
-        if not writers.table_exists(self.spark, self.log_table):
-            return self.spark.createDataFrame([], self.log_schema)
-        return self.spark.table(self.log_table)
+        return self.spark.createDataFrame(self.store.entries(), self.log_schema)
+
+    def table(self, name: str, presentation: bool = False) -> DataFrame | None:
+        name = f"presentation/{name}" if presentation else processed(name)
+        return self.store.read(name) if self.store.exists(name) else None
+
+    def register(self) -> None:
+        """Declare the stored tables in the layout's databases, for SQL."""
+        for name in self.store.tables:
+            layer, table = name.split("/")
+            database = self.layout.processed_db if layer == "processed" else self.layout.presentation_db
+            self.store.register(name, f"{database}.{table}")
 
-    def table(self, name: str, presentation: bool = False) -> DataFrame:
-        t = self.layout.presentation(name) if presentation else self.layout.processed(name)
-        if not writers.table_exists(self.spark, t):
-            return None
-        return self.spark.table(t)
+
+STANDINGS = {"driver_standings": marts.driver_standings, "team_standings": marts.team_standings}
 
 
 class PartitionOverwriteLoad(_Load):
@@ -217,49 +315,27 @@ class PartitionOverwriteLoad(_Load):
         rows = batch.select(*FEEDS[name].columns, load_stamp(self.load_time).alias("ingestion_date"))
         rows = rows.withColumn("race_bucket", self.layout.race_bucket())
         writers.replace_groups(
-            rows, self.layout.processed(name), ["race_id"], ["race_bucket"],
-            partition_of={"race_bucket": self.layout.race_bucket()},
+            rows, processed(name), ["race_id"], ["race_bucket"],
+            partition_of={"race_bucket": self.layout.race_bucket()}, tables=self.tables,
         )
 
     def upsert_qualifying(self, file_date: str) -> None:
         batch = latest_per_key(reject_missing(self.deliveries.batch("qualifying", file_date), FEEDS["qualifying"].required), ["qualify_id"])
         rows = batch.select(*FEEDS["qualifying"].columns, load_stamp(self.load_time).alias("ingestion_date"))
         rows = rows.withColumn("race_bucket", self.layout.race_bucket())
-        writers.merge_into(rows, self.layout.processed("qualifying"), ["qualify_id"], ["race_bucket"])
+        writers.merge_into(rows, processed("qualifying"), ["qualify_id"], ["race_bucket"], tables=self.tables)
 
-    def refresh_wide(self, file_date: str) -> list:
-        """Replace the wide rows of the delivery's races; returns the seasons
-        whose wide rows changed (old and new)."""
+    def refresh_wide(self, file_date: str, stored_in: set) -> None:
+        """Replace the wide rows of the delivery's races."""
         batch = reject_missing(self.deliveries.batch("results", file_date), ["race_id"])
-        races = batch.select("race_id").distinct()
-        wide_new = marts.wide_results(
-            batch, self.current("races"), self.current("circuits"), self.current("drivers"), self.current("constructors")
-        ).withColumn("ingestion_date", load_stamp(self.load_time)).select(*marts.WIDE_COLUMNS, "file_date")
-        table = self.layout.presentation("race_results")
-        seasons = wide_new.select("race_year")
-        if writers.table_exists(self.spark, table):
-            stored = self.spark.table(table).select("race_id", "race_year").join(races, "race_id", "left_semi")
-            seasons = seasons.unionByName(stored.select("race_year"))
-        touched = [r[0] for r in seasons.distinct().collect()]
-        writers.replace_groups(wide_new, table, ["race_id"], ["race_year"], groups=races)
-        return touched
-
-    def refresh_standings(self, seasons: Sequence) -> None:
-        """Recompute the standings of the given seasons from their whole wide
-        history and replace those season partitions."""
-        if not seasons:
-            return
-        wide = self.spark.table(self.layout.presentation("race_results"))
-        history = wide.where(writers.partition_filter(["race_year"], [(s,) for s in seasons]))
-        groups = self.spark.createDataFrame([(s,) for s in seasons], "race_year INT")
-        in_parallel(*[
-            lambda n=name, b=build: writers.replace_groups(b(history), self.layout.presentation(n), ["race_year"], ["race_year"], groups=groups)
-            for name, build in (("driver_standings", marts.driver_standings), ("team_standings", marts.team_standings))
-        ])
+        writers.replace_groups(
+            self.wide_rows(batch), WIDE, ["race_id"], ["race_year"], groups=batch.select("race_id"),
+            stored_in={(s,) for s in stored_in}, tables=self.tables,
+        )
 
-    def load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple:
-        """Load one delivery: dimensions and facts (independent writes, run
-        together), then the wide rows and standings that depend on them."""
+    def load_steps(self, file_date: str, feeds: Sequence[str], presented: bool) -> tuple:
+        """Dimensions and facts (independent writes, run together), then the
+        wide rows and standings that depend on them."""
         steps = [lambda n=name: self.merge_dimension(n, file_date) for name in ("races", "drivers") if name in feeds]
         steps += [
             lambda n=name: self.replace_races(n, file_date)
@@ -268,36 +344,20 @@ class PartitionOverwriteLoad(_Load):
         ]
         if "qualifying" in feeds and self.deliveries.has("qualifying", file_date):
             steps.append(lambda: self.upsert_qualifying(file_date))
+        steps.append(lambda: self.keep_rejected(file_date, feeds))
         has_results = "results" in feeds and self.deliveries.has("results", file_date)
-        batch = reject_missing(self.deliveries.batch("results", file_date), ["race_id"]) if has_results else None
         if has_results:
             # The log's counts read only the delivery, so they run alongside the writes.
+            batch = reject_missing(self.deliveries.batch("results", file_date), ["race_id"])
             steps.append(lambda: batch.agg(F.count(F.lit(1)), F.count_distinct("race_id")).first())
         done = in_parallel(*steps)
-        results_rows = races_replaced = seasons_touched = 0
-        if has_results:
-            stats = done[-1]
-            results_rows, races_replaced = int(stats[0]), int(stats[1])
-            if "races" in feeds:
-                seasons_touched = int(
-                    self.current("races").join(batch.select("race_id").distinct(), "race_id", "left_semi")
-                    .agg(F.count_distinct("race_year")).first()[0]
-                )
-            if presentation and races_replaced:
-                self.refresh_standings(self.refresh_wide(file_date))
-        return (file_date, results_rows, races_replaced, seasons_touched)
-
-    def run(self, until: str | None = None, feeds: Sequence[str] = LOAD_ORDER, presentation: bool = True) -> DataFrame:
-        """Load every delivery up to ``until`` in date order; returns the log."""
-        feeds = [f for f in feeds if f in self.deliveries.raw]
-        if presentation or "circuits" in feeds or "constructors" in feeds:
-            self.load_fixed_dimensions()
-        done = self.logged()
-        for file_date in self.deliveries.dates(feeds, until):
-            if file_date in done:
-                continue
-            self.append_log(self.load_delivery(file_date, feeds, presentation))
-        return self.log()
+        if not has_results:
+            return (file_date, 0, 0, 0)
+        now, stored = self.delivered_seasons(file_date) if "races" in feeds else ([], set())
+        if presented and done[-1][1]:
+            self.refresh_wide(file_date, stored)
+            self.replace_standings(stored, STANDINGS)
+        return (file_date, int(done[-1][0]), int(done[-1][1]), len([s for s in now if s is not None]))
 
 
 class UpsertLoad(_Load):
@@ -313,87 +373,121 @@ class UpsertLoad(_Load):
     }
 
     def clean_batch(self, name: str, file_date: str) -> DataFrame:
-        batch = self.deliveries.batch(name, file_date)
-        if name == "results":
-            return ingest.clean_results_batch(batch)
-        return latest_per_key(reject_missing(batch, FEEDS[name].required), list(self.FACT_KEYS[name]))
+        """The delivery's rows that have their keys, exact repeats collapsed."""
+        batch = reject_missing(self.deliveries.batch(name, file_date), FEEDS[name].required).dropDuplicates()
+        return highest_per_group(batch, ["race_id", "driver_id"], "result_id") if name == "results" else batch
 
     def merge_fact(self, name: str, file_date: str, counts: bool = False) -> writers.MergeCounts | None:
-        """Merge one feed of one delivery into its processed table."""
+        """Merge one feed of one delivery into its processed table. A delivery
+        that gives one key different values is rejected before any write."""
         rows = self.clean_batch(name, file_date).select(
             *FEEDS[name].columns, load_stamp(self.load_time).alias("ingestion_date")
         ).withColumn("race_bucket", self.layout.race_bucket())
-        return writers.merge_into(
-            rows, self.layout.processed(name), list(self.FACT_KEYS[name]), ["race_bucket"],
-            partition_of={"race_bucket": self.layout.race_bucket()},
-            counts=counts,
-        )
-
-    def merge_wide(self, file_date: str) -> list:
-        """Merge the delivery's wide rows on race and driver; returns the
-        seasons of the delivery's races."""
-        batch = self.clean_batch("results", file_date).where(F.col("driver_id").isNotNull())
-        wide_new = marts.wide_results(
-            batch, self.current("races"), self.current("circuits"), self.current("drivers"), self.current("constructors")
-        ).withColumn("ingestion_date", load_stamp(self.load_time)).select(*marts.WIDE_COLUMNS, "file_date")
-        writers.merge_into(wide_new, self.layout.presentation("race_results"), ["race_id", "driver_id"], ["race_year"], check_unique=False)
-        ids = self.deliveries.batch("results", file_date).where(F.col("race_id").isNotNull()).select("race_id").distinct()
-        seasons = self.current("races").join(ids, "race_id", "left_semi").select("race_year")
-        return [r[0] for r in seasons.distinct().collect()]
-
-    def merge_standings(self, seasons: Sequence) -> None:
-        """Recompute standings and the season summary of the delivery's
-        seasons and merge the rows that changed. The summary is defined over
-        all seasons, but only these seasons' wide rows can have changed, so
-        the other seasons' summary rows are already current."""
-        wide_table = self.layout.presentation("race_results")
-        if not seasons or not writers.table_exists(self.spark, wide_table):
+        keys, place = list(self.FACT_KEYS[name]), ["race_bucket"]
+        parts = {tuple(r) for r in rows.select(*place).distinct().collect()}
+        merge = lambda: writers.merge_into(rows, processed(name), keys, place, counts=counts, stored_in=parts, tables=self.tables)
+        if name != "results" or not self.tables.exists(processed(name)):
+            return merge()
+        stored = self.tables.read_partitions(processed(name), place, parts)
+        return in_parallel(merge, lambda: self.keep_replaced(stored, rows, processed(name), keys, file_date))[0]
+
+    def keep_replaced(self, stored: DataFrame, source: DataFrame, name: str, keys: Sequence[str], file_date: str) -> None:
+        """Keep the stored rows that a delivery replaces, so that it can be
+        withdrawn later."""
+        replaced = stored.where(F.col("file_date") != F.lit(file_date)).join(source.select(*keys).distinct(), list(keys), "left_semi")
+        self.tables.overwrite_partitions(replaced.withColumn("replaced_by", F.lit(file_date)), f"{name}_replaced", ["replaced_by"])
+
+    def merge_wide(self, file_date: str, stored_in: set) -> None:
+        """Merge the delivery's wide rows on race and driver."""
+        wide = self.wide_rows(self.clean_batch("results", file_date).where(F.col("driver_id").isNotNull()))
+        parts = {(s,) for s in stored_in}
+        merge = lambda: writers.merge_into(wide, WIDE, WIDE_KEY, ["race_year"], check_unique=False, stored_in=parts, tables=self.tables)
+        if not self.tables.exists(WIDE):
+            merge()
+            return
+        stored = self.tables.read_partitions(WIDE, ["race_year"], parts)
+        in_parallel(merge, lambda: self.keep_replaced(stored, wide, WIDE, WIDE_KEY, file_date))
+
+    def merge_standings(self, seasons: Sequence, changed: set) -> None:
+        """Recompute the standings of the delivery's seasons, and the season
+        summary wherever wide rows changed, and merge the rows that changed.
+        The summary is defined over all seasons; those without a changed wide
+        row are already current."""
+        if not self.tables.exists(WIDE):
             return
-        wide = self.spark.table(wide_table)
-        history = wide.where(writers.partition_filter(["race_year"], [(s,) for s in seasons]))
-
-        def merge(name, build, group):
-            table = self.layout.presentation(name)
-            changed = writers.changed_rows(build(history), table)
-            writers.merge_into(changed, table, group, ["race_year"], null_safe=True, check_unique=False, stage_source=True)
 
-        in_parallel(*[
-            lambda a=args: merge(*a)
-            for args in (
-                ("driver_standings", marts.driver_standings, marts.DRIVER_STANDINGS_GROUP),
-                ("team_standings", marts.team_standings, marts.TEAM_STANDINGS_GROUP),
-                ("season_summary", marts.driver_season_summary, marts.SUMMARY_KEY),
-            )
-        ])
+        def merge(name, build, group, of):
+            if not of:
+                return
+            table, parts = presentation(name), {(s,) for s in of}
+            stored = self.tables.read_partitions(table, ["race_year"], parts) if self.tables.exists(table) else None
+            rows = writers.changed_rows(build(self.season_history(of)), table, self.tables, stored)
+            writers.merge_into(rows, table, group, ["race_year"], null_safe=True, check_unique=False, stage_source=True, tables=self.tables)
+
+        in_parallel(
+            lambda: merge("driver_standings", marts.driver_standings, marts.DRIVER_STANDINGS_GROUP, seasons),
+            lambda: merge("team_standings", marts.team_standings, marts.TEAM_STANDINGS_GROUP, seasons),
+            lambda: merge("season_summary", marts.driver_season_summary, marts.SUMMARY_KEY, changed),
+        )
 
-    def load_delivery(self, file_date: str, feeds: Sequence[str], presentation: bool) -> tuple | None:
-        """Merge one delivery: dimensions and facts (independent writes, run
-        together), then the wide rows and standings that depend on them."""
+    def load_steps(self, file_date: str, feeds: Sequence[str], presented: bool) -> tuple:
+        """Dimensions and facts (independent writes, run together), then the
+        wide rows and standings that depend on them."""
         steps = [lambda n=name: self.merge_dimension(n, file_date) for name in ("races", "drivers") if name in feeds]
+        steps.append(lambda: self.keep_rejected(file_date, feeds))
         facts = [name for name in FACT_FEEDS if name in feeds and self.deliveries.has(name, file_date)]
         steps += [lambda n=name: self.merge_fact(n, file_date, counts=n == "results") for name in facts]
         done = in_parallel(*steps)
         counts = done[len(steps) - len(facts) + facts.index("results")] if "results" in facts else None
         if counts is None or counts.inserted + counts.updated == 0:
             # No results row survived cleaning: nothing was merged.
-            return None
-        if presentation:
-            self.merge_standings(self.merge_wide(file_date))
+            return (file_date, None, None)
+        if presented:
+            seasons, stored = self.delivered_seasons(file_date)
+            self.merge_wide(file_date, stored)
+            self.merge_standings(seasons, stored)
         return (file_date, counts.inserted, counts.updated)
 
-    def run(self, until: str | None = None, feeds: Sequence[str] = LOAD_ORDER, presentation: bool = True) -> DataFrame:
-        """Merge every delivery up to ``until`` in date order, skipping those
-        already logged as finished; returns the log of results merges."""
-        feeds = [f for f in feeds if f in self.deliveries.raw]
-        if presentation or "circuits" in feeds or "constructors" in feeds:
-            self.load_fixed_dimensions()
-        done = self.logged()
-        for file_date in self.deliveries.dates(feeds, until):
-            if file_date in done:
-                continue
-            row = self.load_delivery(file_date, feeds, presentation)
-            self.append_log(row if row is not None else (file_date, None, None))
-        return self.log().where(F.col("inserted").isNotNull())
+    def log(self) -> DataFrame:
+        """One line for each delivery with a results merge."""
+        return super().log().where(F.col("inserted").isNotNull())
+
+    def withdraw(self, file_date: str) -> None:
+        """Take a results delivery back out, as if it had never arrived. Its
+        rows give way to the latest version that another delivery brought, or
+        go if there is none. Wide results follow, and the standings of their
+        seasons are recomputed. All of this is one change. The withdrawal is
+        logged, so that a restart does not load the delivery."""
+        with self.changing(f"{file_date} withdrawn") as change:
+            self._restore(processed("results"), list(self.FACT_KEYS["results"]), "race_bucket", file_date)
+            if self.tables.exists(WIDE):
+                seasons = self._restore(WIDE, WIDE_KEY, "race_year", file_date)
+                self.replace_standings(seasons, STANDINGS | {"season_summary": marts.driver_season_summary})
+            if file_date not in self.logged():
+                change.log((file_date, None, None))
+
+    def _restore(self, name: str, keys: list[str], partition: str, file_date: str) -> set:
+        """Put back what a delivery replaced in one table; returns the
+        partitions rewritten."""
+        if not self.tables.exists(name):
+            return set()
+        own = F.col("file_date") == F.lit(file_date)
+        stored, past = self.tables.read(name), f"{name}_replaced"
+        withdrawn = stored.where(own)
+        back = stored.limit(0)
+        if self.tables.exists(past):
+            replaced = self.tables.read(past)
+            back = latest_per_key(replaced.where(~own).join(withdrawn.select(*keys), keys, "left_semi"), keys).select(*stored.columns)
+            # Later deliveries may have replaced rows of this one.
+            changed = {(r[0],) for r in replaced.where(own).select("replaced_by").distinct().collect()}
+            if changed:
+                left = replaced.where(writers.partition_filter(["replaced_by"], changed) & ~own)
+                self.tables.drop_partitions(past, ["replaced_by"], changed - self.tables.overwrite_partitions(left, past, ["replaced_by"]))
+        parts = {tuple(r) for r in withdrawn.select(partition).unionByName(back.select(partition)).distinct().collect()}
+        if parts:
+            rows = stored.where(writers.partition_filter([partition], parts)).where(~own).unionByName(back)
+            self.tables.drop_partitions(name, [partition], parts - self.tables.overwrite_partitions(rows, name, [partition]))
+        return {p[0] for p in parts}
 
 
 def full_load(layout: Layout, raw: Mapping[str, DataFrame], load_time=None) -> DataFrame:
@@ -474,42 +568,50 @@ def backfill(load: _Load, until: str) -> None:
     pass (:mod:`paddock.plans.asof`) and log those deliveries as finished,
     so the load continues delivery by delivery from there. This replaces a
     replay of every earlier delivery."""
-    layout, raw, spark = load.layout, load.deliveries.raw, load.spark
-    load.load_fixed_dimensions()
-    for name in ("races", "drivers"):
-        if name in raw:
-            key = FEEDS[name].key[0]
-            current = ingest.CONFORM[name](raw[name].where(F.col("file_date") <= F.lit(until)), load.load_time)
-            writers.replace_table(current.withColumn("id_bucket", id_bucket(key, layout.bucket_width)), layout.processed(name), ["id_bucket"])
-    upsert = isinstance(load, UpsertLoad)
-    for name in FACT_FEEDS:
-        if name not in raw:
-            continue
-        if upsert:
-            rows = asof.upserted(raw[name], name, UpsertLoad.FACT_KEYS[name], until, load.load_time)
-        elif name == "qualifying":
-            rows = asof.upserted(raw[name], name, ["qualify_id"], until, load.load_time)
-        else:
-            rows = asof.replaced_by_race(raw[name], until, load.load_time).select(*FEEDS[name].columns, "ingestion_date")
-        writers.replace_table(rows.withColumn("race_bucket", layout.race_bucket()), layout.processed(name), ["race_bucket"])
-    if "results" in raw and "races" in raw and "drivers" in raw:
-        dims = (raw["results"], raw["races"], raw["drivers"], load.current("circuits"), load.current("constructors"))
-        if upsert:
-            produced = asof.produced_wide_rows(*dims, until, load.load_time)
-            wide = asof.race_results_upsert(*dims, until, load.load_time)
-            tables = {
-                "driver_standings": asof.driver_standings_upsert(produced),
-                "team_standings": asof.team_standings_upsert(produced),
-                "season_summary": asof.season_summary_upsert(produced),
-            }
-        else:
-            wide = asof.race_results_incremental(*dims, until, load.load_time)
-            tables = {"driver_standings": marts.driver_standings(wide), "team_standings": marts.team_standings(wide)}
-        writers.replace_table(wide, layout.presentation("race_results"), ["race_year"])
-        for name, df in tables.items():
-            writers.replace_table(df, layout.presentation(name), ["race_year"])
-    dates = load.deliveries.dates(until=until)
-    if dates:
-        empty = (None,) * (len(load.log_schema.split(",")) - 1)
-        rows = [(d, *empty) for d in dates]
-        spark.createDataFrame(rows, load.log_schema).write.format("parquet").mode("append").saveAsTable(load.log_table)
+    layout, raw = load.layout, load.deliveries.raw
+    with load.changing(until) as change:
+        load.load_fixed_dimensions()
+        for name in ("races", "drivers"):
+            if name in raw:
+                key = FEEDS[name].key[0]
+                current = ingest.CONFORM[name](raw[name].where(F.col("file_date") <= F.lit(until)), load.load_time)
+                change.replace(current.withColumn("id_bucket", id_bucket(key, layout.bucket_width)), processed(name), ["id_bucket"])
+        rejected = audits.rejected_rows({n: df.where(F.col("file_date") <= F.lit(until)) for n, df in raw.items() if n in audits.QUARANTINE_FEEDS})
+        change.replace(rejected, processed("quarantine"), ["file_date"])
+        upsert = isinstance(load, UpsertLoad)
+        for name in FACT_FEEDS:
+            if name not in raw:
+                continue
+            if upsert:
+                rows = asof.upserted(raw[name], name, UpsertLoad.FACT_KEYS[name], until, load.load_time)
+            elif name == "qualifying":
+                rows = asof.upserted(raw[name], name, ["qualify_id"], until, load.load_time)
+            else:
+                rows = asof.replaced_by_race(raw[name], until, load.load_time).select(*FEEDS[name].columns, "ingestion_date")
+            change.replace(rows.withColumn("race_bucket", layout.race_bucket()), processed(name), ["race_bucket"])
+            if upsert and name == "results":
+                past = asof.replaced_versions(asof.clean_batches(raw[name], name, until), UpsertLoad.FACT_KEYS[name])
+                past = past.select(*FEEDS[name].columns, load_stamp(load.load_time).alias("ingestion_date"), layout.race_bucket().alias("race_bucket"), "replaced_by")
+                change.replace(past, f"{processed(name)}_replaced", ["replaced_by"])
+        if "results" in raw and "races" in raw and "drivers" in raw:
+            dims = (raw["results"], raw["races"], raw["drivers"], load.current("circuits"), load.current("constructors"))
+            if upsert:
+                produced = session_mod.kept(asof.produced_wide_rows(*dims, until, load.load_time), "produced")
+                wide = latest_per_key(produced, WIDE_KEY)
+                change.replace(asof.replaced_versions(produced, WIDE_KEY), f"{WIDE}_replaced", ["replaced_by"])
+                refreshes = asof.refreshed_seasons(raw["results"], raw["races"], until)
+                tables = {
+                    "driver_standings": asof.driver_standings_upsert(produced, refreshes),
+                    "team_standings": asof.team_standings_upsert(produced, refreshes),
+                    "season_summary": asof.season_summary_upsert(produced),
+                }
+            else:
+                wide = asof.race_results_incremental(*dims, until, load.load_time)
+                tables = {name: build(wide) for name, build in STANDINGS.items()}
+            change.replace(wide, WIDE, ["race_year"])
+            change.append(change.read(WIDE).select("race_id", "race_year").distinct(), presentation("race_seasons"), until)
+            for name, df in tables.items():
+                change.replace(df, presentation(name), ["race_year"])
+        nothing = (None,) * (len(load.log_schema.split(",")) - 1)
+        for file_date in load.deliveries.dates(until=until):
+            change.log((file_date, *nothing))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import load_stamp, position_score
-from ..operators.ranking import desc, rank_global, rank_in_group, top_ranks
+from ..operators.ranking import rank_global, rank_in_group, top_ranks
 from ..operators.relational import join_dimension
 from ..operators.sketches import distinct_estimate
 from .ingest import (
@@ -83,7 +83,7 @@ def standings(wide: DataFrame, group: Sequence[str], by: Sequence[str] = ()) ->
     ``race_year``; ``by`` adds grouping columns that also split the ranking
     (several standings computed side by side)."""
     agg = wide.groupBy(*by, *group).agg(*_points_and_wins())
-    return rank_in_group(agg, [*by, "race_year"], [desc("total_points"), desc("wins")]).select(
+    return rank_in_group(agg, [*by, "race_year"], ["total_points", "wins"]).select(
         *by, *group, "total_points", "wins", "rank"
     )
 
@@ -118,7 +118,7 @@ def driver_season_summary(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_distinct("race_name").alias("total_races"),
         F.sum("points").alias("total_points"),
     )
-    return rank_in_group(agg, [*by, "race_year"], [desc("total_points")]).select(
+    return rank_in_group(agg, [*by, "race_year"], ["total_points"]).select(
         *by, "driver_name", "race_year", "total_races", "total_points", "rank"
     )
 
@@ -156,7 +156,7 @@ def dominance(calculated: DataFrame, name: str, threshold: int = 50) -> DataFram
         )
         .where(F.col("total_races") > F.lit(threshold))
     )
-    ranked = rank_global(agg, [desc("avg_points")])
+    ranked = rank_global(agg, "avg_points", width=0.125)
     return ranked.orderBy(F.col("rank"), F.col(name).asc_nulls_last()).select(
         name, "total_races", "total_points", "avg_points", "rank"
     )

@@ -12,7 +12,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Options every job sets on the session it is given.
 RUNTIME_SETTINGS = {
@@ -59,6 +59,14 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back, so
+    that several steps can use it without repeating the work."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_name(label: str) -> str:
     """A unique identifier for catalog objects of one run."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -48,6 +48,29 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+class Catalog:
+    """The session catalog's tables, for the functions below that change a
+    table. :class:`paddock.tables.versions.Change` has the same methods."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def exists(self, table: str) -> bool:
+        return table_exists(self.spark, table)
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(table)
+
+    def read_partitions(self, table: str, partition_cols: Sequence[str], values: Iterable[tuple]) -> DataFrame:
+        return self.spark.table(table).where(partition_filter(partition_cols, values))
+
+    def overwrite_partitions(self, df: DataFrame, table: str, partition_cols: Sequence[str]) -> set[tuple]:
+        return overwrite_partitions(df, table, partition_cols)
+
+    def drop_partitions(self, table: str, partition_cols: Sequence[str], values: Iterable[tuple]) -> None:
+        drop_partitions(self.spark, table, partition_cols, values)
+
+
 @contextlib.contextmanager
 def staging(spark: SparkSession):
     """Stage rows as Parquet in the shared checkpoint storage for the length
@@ -141,13 +164,13 @@ def overwrite_partitions(df: DataFrame, table: str, partition_cols: Sequence[str
     stored = spark.read.schema(schema).parquet(folder)
     # One row per partition.
     placed = stored.select(*partition_cols, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct().collect()
-    places = {tuple(r[:-1]): _literal(unquote(r[-1])) for r in placed}
+    places = {tuple(r[:-1]): sql_literal(unquote(r[-1])) for r in placed}
     if places:
-        added = " ".join(f"{_partition(partition_cols, value)} LOCATION {path}" for value, path in places.items())
+        added = " ".join(f"{partition_spec(partition_cols, value)} LOCATION {path}" for value, path in places.items())
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
     if not created:
         for value, path in places.items():
-            spark.sql(f"ALTER TABLE {table} {_partition(partition_cols, value)} SET LOCATION {path}")
+            spark.sql(f"ALTER TABLE {table} {partition_spec(partition_cols, value)} SET LOCATION {path}")
     spark.catalog.refreshTable(table)
     return set(places)
 
@@ -205,6 +228,8 @@ def merge_into(
     counts: bool = False,
     check_unique: bool = True,
     stage_source: bool = False,
+    stored_in: set[tuple] | None = None,
+    tables: Catalog | None = None,
 ) -> MergeCounts | None:
     """Upsert ``source`` into a partitioned table on ``keys``.
 
@@ -218,16 +243,19 @@ def merge_into(
     how many source rows were inserted and how many replaced a stored row.
     ``stage_source`` materializes an expensive source once instead of
     evaluating it for each step; without it, the source must not read the
-    table it is merged into.
+    table it is merged into. ``stored_in`` names all partitions of the new
+    rows and of stored rows with their keys, if the caller knows them. ``tables`` is
+    where the table is, by default the session catalog.
     """
     spark = source.sparkSession
+    tables = tables or Catalog(spark)
     check = unique_source and check_unique
-    if not table_exists(spark, table):
+    if not tables.exists(table):
         if check:
             assert_unique_keys(source, keys)
-        overwrite_partitions(source, table, partition_cols)
-        return MergeCounts(inserted=spark.table(table).count(), updated=0) if counts else None
-    target = spark.table(table)
+        tables.overwrite_partitions(source, table, partition_cols)
+        return MergeCounts(inserted=tables.read(table).count(), updated=0) if counts else None
+    target = tables.read(table)
     source = source.select(*target.columns)
     with staging(spark) as put:
         if stage_source:
@@ -235,10 +263,13 @@ def merge_into(
         if check:
             assert_unique_keys(source, keys)
         source_keys = source.select(*keys).distinct()
-        parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, null_safe)
+        if stored_in is None:
+            parts = _touched(source, source_keys, target, keys, partition_cols, partition_of, null_safe)
+        else:
+            parts = stored_in
         if not parts:
             return MergeCounts(0, 0) if counts else None
-        touched = target.where(partition_filter(partition_cols, parts))
+        touched = tables.read_partitions(table, partition_cols, parts)
         stats = None
         if counts:
             marked = touched.select(*keys).withColumn("__matched", F.lit(True)).alias("t")
@@ -249,8 +280,8 @@ def merge_into(
                 .first()
             )
         kept = touched.alias("t").join(source_keys.alias("s"), _key_condition("t", "s", keys, null_safe), "left_anti")
-        remaining = overwrite_partitions(kept.unionByName(source), table, partition_cols)
-    drop_partitions(spark, table, partition_cols, parts - remaining)
+        remaining = tables.overwrite_partitions(kept.unionByName(source), table, partition_cols)
+    tables.drop_partitions(table, partition_cols, parts - remaining)
     if stats is None:
         return None
     return MergeCounts(inserted=int(stats["total"]) - int(stats["updated"]), updated=int(stats["updated"]))
@@ -281,13 +312,14 @@ def _touched(
     return set(_values(found, partition_cols))
 
 
-def changed_rows(source: DataFrame, table: str) -> DataFrame:
+def changed_rows(source: DataFrame, table: str, tables: Catalog | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Source rows not already stored exactly (nulls compare equal), so a
-    merge of recomputed aggregates rewrites only partitions that changed."""
-    spark = source.sparkSession
-    if not table_exists(spark, table):
+    merge of recomputed aggregates rewrites only partitions that changed.
+    ``stored`` are the stored rows that they may equal, by default all."""
+    tables = tables or Catalog(source.sparkSession)
+    if not tables.exists(table):
         return source
-    target = spark.table(table)
+    target = tables.read(table) if stored is None else stored
     return source.select(*target.columns).exceptAll(target)
 
 
@@ -327,42 +359,48 @@ def replace_groups(
     partition_cols: Sequence[str],
     groups: DataFrame | None = None,
     partition_of: dict[str, Column] | None = None,
+    stored_in: set[tuple] | None = None,
+    tables: Catalog | None = None,
 ) -> None:
     """Replace every stored row of the groups in ``groups`` (default: the
     groups present in ``source``) with the source's rows of those groups;
     repeats in the source are kept. A group with no source rows is emptied
     and a partition left empty is dropped. The source must not read the
-    table it replaces rows in."""
-    spark = source.sparkSession
-    if not table_exists(spark, table):
-        overwrite_partitions(source, table, partition_cols)
+    table it replaces rows in. ``stored_in`` and ``tables`` are those of
+    :func:`merge_into`."""
+    tables = tables or Catalog(source.sparkSession)
+    if not tables.exists(table):
+        tables.overwrite_partitions(source, table, partition_cols)
         return
-    target = spark.table(table)
+    target = tables.read(table)
     source = source.select(*target.columns)
     groups = (source if groups is None else groups).select(*group_keys).distinct()
-    parts = _touched(source, groups, target, group_keys, partition_cols, partition_of, True)
+    if stored_in is None:
+        parts = _touched(source, groups, target, group_keys, partition_cols, partition_of, True)
+    else:
+        parts = stored_in
     if not parts:
         return
-    touched = target.where(partition_filter(partition_cols, parts))
+    touched = tables.read_partitions(table, partition_cols, parts)
     others = touched.alias("t").join(groups.alias("g"), _key_condition("t", "g", group_keys, True), "left_anti")
-    remaining = overwrite_partitions(others.unionByName(source), table, partition_cols)
-    drop_partitions(spark, table, partition_cols, parts - remaining)
+    remaining = tables.overwrite_partitions(others.unionByName(source), table, partition_cols)
+    tables.drop_partitions(table, partition_cols, parts - remaining)
 
 
-def _literal(v) -> str:
+def sql_literal(v) -> str:
     if isinstance(v, str):
         return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return str(v)
 
 
-def _partition(partition_cols: Sequence[str], value: tuple) -> str:
-    spec = ", ".join(f"{c} = {'NULL' if v is None else _literal(v)}" for c, v in zip(partition_cols, value))
+def partition_spec(partition_cols: Sequence[str], value: tuple) -> str:
+    spec = ", ".join(f"{c} = {'NULL' if v is None else sql_literal(v)}" for c, v in zip(partition_cols, value))
     return f"PARTITION ({spec})"
 
 
 def drop_partitions(spark: SparkSession, table: str, partition_cols: Sequence[str], values: Iterable[tuple]) -> None:
     """Drop the listed partitions of a managed table (files go with them)."""
-    specs = [_partition(partition_cols, value) for value in values]
+    specs = [partition_spec(partition_cols, value) for value in values]
     if specs:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
 
