@@ -16,10 +16,10 @@ from ..session import DEFAULT_LOAD_TIME
 
 # Accepted text shapes: an ISO date, a 24-hour clock time, a whole number,
 # and a lap clock of minutes, two-digit seconds and three-digit milliseconds.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-WHOLE_NUMBER = r"^[0-9]+$"
-LAP_CLOCK = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+WHOLE_NUMBER = r"^[0-9]+\z"
+LAP_CLOCK = r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z"
 
 # Text the feeds use for a missing value besides null.
 MISSING_MARKERS = ("\\N", "")

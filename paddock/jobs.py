@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from . import session as session_mod
 from .functions.columns import load_stamp
 from .operators.relational import count_rows, duplicate_keys
-from .plans import asof, audits, catalog, ingest, laps, loads, marts, models, network
+from .plans import asof, audits, catalog, effects, history, ingest, laps, loads, marts, models, network
 from .sources.feeds import FEEDS
 from .tables import writers
 from .sources.readers import read_delivered
@@ -221,6 +221,22 @@ def laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
     return laps.laps_led(Inputs(spark, data_dir).current("lap_times"))
 
 
+def race_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race time so far and gap to the leader for every car and lap."""
+    return laps.race_gaps(Inputs(spark, data_dir).current("lap_times"))
+
+
+def driver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each driver with the period in which it held."""
+    return history.driver_history(Inputs(spark, data_dir).raw("drivers"))
+
+
+def driver_and_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions to expect of each driver in an average car, and of each car with an average driver."""
+    inp = Inputs(spark, data_dir)
+    return effects.driver_and_car_effects(inp.current("results"), inp.current("races"))
+
+
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race and driver, places gained and lost from lap to lap."""
     return laps.position_changes(Inputs(spark, data_dir).current("lap_times"))
@@ -526,18 +542,52 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdraw_delivery(spark: SparkSession, data_dir: str, file_date: str | None = None) -> DataFrame:
     """The processed results after an upsert load from which one results
     delivery (default: the second) was taken back out."""
-    inp = Inputs(spark, data_dir)
-    deliveries = _deliveries(inp, (*DIMENSIONS, "results"))
-    load = loads.UpsertLoad(loads.Layout.create(inp.spark, "withdraw"), deliveries, inp.load_time)
-    dates = deliveries.dates(["results"])
+    load = _results_load(Inputs(spark, data_dir), loads.UpsertLoad)
+    dates = load.deliveries.dates(["results"])
     file_date = file_date or dates[min(1, len(dates) - 1)]
-    # What comes before the withdrawn delivery is loaded in one pass.
-    loads.backfill(load, dates[-2] if len(dates) > 1 else dates[-1])
-    load.run(feeds=(*DIMENSIONS, "results"))
     load.withdraw(file_date)
     return _processed(load.table("results"), "results")
 
 
+def _results_load(inp: Inputs, kind: type, until: str | None = None):
+    """A load of results and the tables they refer to, up to one results
+    delivery (default: the last). All but that one are loaded in one pass."""
+    feeds = (*DIMENSIONS, "results")
+    load = kind(loads.Layout.create(inp.spark, "results_load"), _deliveries(inp, feeds), inp.load_time)
+    dates = load.deliveries.dates(until=until or load.deliveries.dates(["results"])[-1])
+    if len(dates) > 1:
+        loads.backfill(load, dates[-2])
+    load.run(until=dates[-1], feeds=feeds)
+    return load
+
+
+def refresh_changed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide results of an upsert load after late and corrected races and
+    drivers were carried into them."""
+    load = _results_load(Inputs(spark, data_dir), loads.UpsertLoad)
+    load.refresh_dimensions()
+    return load.table("race_results", presentation=True).select(*WIDE_WITH_BATCH)
+
+
+def leaderboards_after_load(spark: SparkSession, data_dir: str, until: str | None = None, threshold: int = 50) -> DataFrame:
+    """The all-time leaderboards of drivers and teams over the stored tables
+    after one results delivery (default: the last)."""
+    load = _results_load(Inputs(spark, data_dir), loads.LeaderboardLoad, until)
+    scored = load.table("calculated_results", presentation=True)
+    boards = [
+        marts.dominance(scored, name, threshold).select(F.lit(kind).alias("kind"), F.col(name).alias("name"), "total_races", "total_points", "avg_points", "rank")
+        for kind, name in (("driver", "driver_name"), ("team", "constructor_name"))
+    ]
+    return boards[0].unionByName(boards[1])
+
+
+def load_dated_raw_folders(spark: SparkSession, root: str, location: str, name: str, load_time=None) -> DataFrame:
+    """Load raw files from ``root/<file_date>/`` into the tables of the load
+    ``name`` at ``location``, and return the log of what each feed brought."""
+    layout = loads.Layout.open(session_mod.prepare(spark), location, name)
+    return loads.FolderLoad(layout, loads.DatedFolders(spark, root), load_time).run()
+
+
 def clean_replaced_files(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
     """Load all results deliveries, delete the files that only earlier
     versions of the table use, and read the versions kept."""

@@ -31,7 +31,7 @@ from ..operators.ranking import rank_in_group
 from ..session import kept
 from ..sources.feeds import FEEDS
 from . import ingest, marts
-from .ingest import CURRENT_CIRCUITS_SQL, CURRENT_CONSTRUCTORS_SQL, LOAD_TIME_SQL
+from .ingest import CURRENT_CIRCUITS_SQL, CURRENT_CONSTRUCTORS_SQL, CURRENT_DRIVERS_SQL, CURRENT_RACES_SQL, LOAD_TIME_SQL
 
 AT = "__asof_at"
 
@@ -325,3 +325,48 @@ WITH wide AS ({RACE_RESULTS_INCREMENTAL_SQL})
 SELECT * FROM wide
 WHERE race_year IS NULL OR race_year <> (SELECT max(race_year) FROM wide)
 """
+
+# Every cleaned delivery of results, joined with the latest races and drivers.
+REFRESHED_DIMENSIONS_SQL = f"""
+SELECT r.result_id, r.race_id, r.driver_id, ra.race_name, ra.race_year, ra.race_timestamp,
+       c.circuit_location, d.driver_name, d.number, d.nationality, co.constructor_name,
+       r.grid, r.fastest_lap, r.finish_time AS time, r.points, r.position, {LOAD_TIME_SQL} AS ingestion_date, r.file_date
+FROM ({CLEAN_RESULTS_BATCHES_SQL}) r
+JOIN ({CURRENT_RACES_SQL}) ra USING (race_id)
+JOIN ({CURRENT_CIRCUITS_SQL}) c ON ra.circuit_id = c.circuit_id
+JOIN ({CURRENT_DRIVERS_SQL}) d USING (driver_id)
+JOIN ({CURRENT_CONSTRUCTORS_SQL}) co USING (constructor_id)
+QUALIFY row_number() OVER (PARTITION BY r.race_id, r.driver_id ORDER BY r.file_date DESC) = 1
+"""
+
+_STORED_FINISHES_SQL = f"""
+SELECT d.driver_name, co.constructor_name, 11 - r.position AS score
+FROM ({RESULTS_BATCH_OVERWRITE_SQL}) r
+JOIN ({CURRENT_RACES_SQL}) ra USING (race_id) JOIN ({CURRENT_DRIVERS_SQL}) d USING (driver_id)
+JOIN ({CURRENT_CONSTRUCTORS_SQL}) co USING (constructor_id)
+WHERE r.position < 10
+"""
+
+
+def _leaderboard_sql(kind: str, name: str) -> str:
+    return f"""
+    SELECT '{kind}' AS kind, {name} AS name, count(*) AS total_races, CAST(sum(score) AS BIGINT) AS total_points,
+           avg(score) AS avg_points, rank() OVER (ORDER BY avg(score) DESC) AS rank
+    FROM ({_STORED_FINISHES_SQL}) GROUP BY {name} HAVING count(*) > 50
+    """
+
+
+LEADERBOARDS_AFTER_LOAD_SQL = f"{_leaderboard_sql('driver', 'driver_name')} UNION ALL {_leaderboard_sql('team', 'constructor_name')}"
+
+WITHOUT_SECOND_DELIVERY_SQL = "WITH kept AS (SELECT * FROM results WHERE file_date <> (SELECT DISTINCT file_date FROM results ORDER BY file_date LIMIT 1 OFFSET 1)) " + (
+    RESULTS_BATCH_UPSERT_SQL.replace("FROM results", "FROM kept")
+)
+
+# The state after each of the last three deliveries.
+KEPT_VERSIONS_SQL = f"""
+WITH deliveries AS (SELECT DISTINCT file_date FROM results WHERE file_date IS NOT NULL ORDER BY file_date DESC LIMIT 3)
+SELECT file_date, count(*) AS row_count, sum(points) AS total_points FROM (
+  SELECT d.file_date, c.points FROM deliveries d JOIN ({CLEAN_RESULTS_BATCHES_SQL}) c ON c.file_date <= d.file_date
+  QUALIFY row_number() OVER (PARTITION BY d.file_date, c.result_id, c.race_id ORDER BY c.file_date DESC) = 1
+) GROUP BY file_date
+"""

@@ -36,7 +36,11 @@ def rejected_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def feed_quarantine(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Rejected rows counted per feed and delivery."""
-    return rejected_rows(raw).groupBy("feed", "file_date").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    return rejected_counts(rejected_rows(raw))
+
+
+def rejected_counts(rejected: DataFrame) -> DataFrame:
+    return rejected.groupBy("feed", "file_date").agg(F.count(F.lit(1)).alias("rejected_rows"))
 
 
 def _flag_unknown(df: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:

@@ -46,6 +46,18 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
     )
 
 
+def race_gaps(laps: DataFrame) -> DataFrame:
+    """For every car and lap, the race time so far and the gap to the leader
+    at that lap. Both are null from the first lap on that is missing or has no time."""
+    t = timed_laps(laps).where("lap >= 1")
+    so_far = Window.partitionBy(*RACE_DRIVER).orderBy("lap")
+    # Laps are unique, so all are there if as many are timed as the lap's number says.
+    elapsed = F.when(F.count("lap_ms").over(so_far) == F.col("lap"), F.sum("lap_ms").over(so_far))
+    timed = t.select(*RACE_DRIVER, "lap", elapsed.alias("elapsed_ms"))
+    leader = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
+    return timed.select(*RACE_DRIVER, "lap", "elapsed_ms", (F.col("elapsed_ms") - leader).alias("gap_ms"))
+
+
 def lap_time_stats(laps: DataFrame) -> DataFrame:
     """Per race and driver: laps, timed laps, best, mean, exact median and
     sample standard deviation of lap times."""
@@ -348,3 +360,18 @@ FREQUENT_LAP_DRIVERS_SQL = LAP_TABLES_SQL + """
 SELECT driver_id, count(*) AS laps_est FROM cur_laps GROUP BY driver_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM cur_laps)
 """
+
+RACE_GAPS_SQL = f"""
+WITH laps AS (
+  SELECT race_id, driver_id, lap, CASE WHEN regexp_full_match(milliseconds, '[0-9]+') THEN CAST(milliseconds AS BIGINT) END AS lap_ms
+  FROM ({CURRENT_LAP_TIMES_SQL}) WHERE lap >= 1
+),
+elapsed AS (
+  SELECT race_id, driver_id, lap,
+         CASE WHEN count(lap_ms) OVER so_far = lap THEN CAST(sum(lap_ms) OVER so_far AS BIGINT) END AS elapsed_ms
+  FROM laps WINDOW so_far AS (PARTITION BY race_id, driver_id ORDER BY lap)
+),
+leader AS (SELECT race_id, lap, min(elapsed_ms) AS best FROM elapsed GROUP BY race_id, lap)
+SELECT e.race_id, e.driver_id, e.lap, e.elapsed_ms, e.elapsed_ms - l.best AS gap_ms
+FROM elapsed e JOIN leader l USING (race_id, lap)
+"""

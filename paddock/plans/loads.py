@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from .. import session as session_mod
 from ..functions.columns import load_stamp
-from ..operators.dedup import highest_per_group, latest_per_key, reject_missing
+from ..operators.dedup import highest_per_group, latest_per_key, missing_any, reject_missing
+from ..sources import readers
 from ..sources.feeds import FEEDS, LOAD_ORDER
 from ..tables import writers
 from ..tables.versions import Change, Versions
@@ -307,6 +308,8 @@ class PartitionOverwriteLoad(_Load):
     and wide results, then the standings of the seasons that changed."""
 
     log_schema = "file_date STRING, results_rows BIGINT, races_replaced BIGINT, seasons_touched BIGINT"
+    # Recomputed for every season whose wide results change.
+    season_marts = STANDINGS
 
     def replace_races(self, name: str, file_date: str) -> None:
         """Processed facts: every stored row of a race in the delivery is
@@ -356,10 +359,25 @@ class PartitionOverwriteLoad(_Load):
         now, stored = self.delivered_seasons(file_date) if "races" in feeds else ([], set())
         if presented and done[-1][1]:
             self.refresh_wide(file_date, stored)
-            self.replace_standings(stored, STANDINGS)
+            self.replace_standings(stored, self.season_marts)
         return (file_date, int(done[-1][0]), int(done[-1][1]), len([s for s in now if s is not None]))
 
 
+class LeaderboardLoad(PartitionOverwriteLoad):
+    """Also keeps the season summary and the scored finishes that the all-time
+    leaderboards read. The finishes are built anew after every delivery, as a
+    driver's or race's new version may change any of them."""
+
+    season_marts = STANDINGS | {"driver_season_summary": marts.driver_season_summary}
+
+    def load_steps(self, file_date: str, feeds: Sequence[str], presented: bool) -> tuple:
+        entry = super().load_steps(file_date, feeds, presented)
+        if self.tables.exists(processed("results")):
+            scored = marts.calculated_results(*[self.current(name) for name in ("results", "drivers", "constructors", "races")])
+            self.tables.replace(scored, presentation("calculated_results"))
+        return entry
+
+
 class UpsertLoad(_Load):
     """Merge every delivery on keys; never delete."""
 
@@ -410,7 +428,7 @@ class UpsertLoad(_Load):
 
     def merge_standings(self, seasons: Sequence, changed: set) -> None:
         """Recompute the standings of the delivery's seasons, and the season
-        summary wherever wide rows changed, and merge the rows that changed.
+        summary wherever wide rows changed, and merge them.
         The summary is defined over all seasons; those without a changed wide
         row are already current."""
         if not self.tables.exists(WIDE):
@@ -419,10 +437,10 @@ class UpsertLoad(_Load):
         def merge(name, build, group, of):
             if not of:
                 return
-            table, parts = presentation(name), {(s,) for s in of}
-            stored = self.tables.read_partitions(table, ["race_year"], parts) if self.tables.exists(table) else None
-            rows = writers.changed_rows(build(self.season_history(of)), table, self.tables, stored)
-            writers.merge_into(rows, table, group, ["race_year"], null_safe=True, check_unique=False, stage_source=True, tables=self.tables)
+            writers.merge_into(
+                build(self.season_history(of)), presentation(name), group, ["race_year"],
+                null_safe=True, check_unique=False, stored_in={(s,) for s in of}, tables=self.tables,
+            )
 
         in_parallel(
             lambda: merge("driver_standings", marts.driver_standings, marts.DRIVER_STANDINGS_GROUP, seasons),
@@ -466,6 +484,29 @@ class UpsertLoad(_Load):
             if file_date not in self.logged():
                 change.log((file_date, None, None))
 
+    def refresh_dimensions(self) -> list:
+        """Carry the latest races, drivers, circuits and teams into the stored
+        wide results, as if every delivery had been joined with them. Only
+        seasons in which a row changes are rewritten, with their standings;
+        returns them."""
+        results, past = self.current("results"), f"{processed('results')}_replaced"
+        if self.tables.exists(past):
+            results = results.unionByName(self.tables.read(past).select(*results.columns))
+        fresh = latest_per_key(self.wide_rows(results.where(F.col("driver_id").isNotNull())), WIDE_KEY)
+        fresh = session_mod.kept(fresh, "wide")
+        old, new = self.tables.read(WIDE).drop("ingestion_date"), fresh.drop("ingestion_date")
+        changed = old.exceptAll(new).unionByName(new.exceptAll(old))
+        parts = {tuple(r) for r in changed.select("race_year").distinct().collect()}
+        if not parts:
+            return []
+        with self.changing("dimensions refreshed") as change:
+            written = change.overwrite_partitions(fresh.where(writers.partition_filter(["race_year"], parts)), WIDE, ["race_year"])
+            change.drop_partitions(WIDE, ["race_year"], parts - written)
+            change.append(fresh.select("race_id", "race_year").distinct(), presentation("race_seasons"), "refreshed")
+            seasons = [p[0] for p in parts]
+            self.replace_standings(seasons, STANDINGS | {"season_summary": marts.driver_season_summary})
+        return seasons
+
     def _restore(self, name: str, keys: list[str], partition: str, file_date: str) -> set:
         """Put back what a delivery replaced in one table; returns the
         partitions rewritten."""
@@ -490,6 +531,53 @@ class UpsertLoad(_Load):
         return {p[0] for p in parts}
 
 
+class DatedFolders(Deliveries):
+    """Deliveries as raw files, in ``root/<file_date>/<feed>``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._present = readers.dated_feeds(spark, root)
+        self.raw = dict.fromkeys(self._present)
+
+    def batch(self, feed: str, file_date: str) -> DataFrame:
+        return readers.scan_dated_batch(self.spark, self.root, file_date, feed)
+
+
+class FolderLoad(UpsertLoad):
+    """Merge raw feed files folder by folder into the processed tables, and
+    log what each feed brought. Only folders not yet loaded are read."""
+
+    log_schema = "file_date STRING, feed STRING, rows_read BIGINT, rows_rejected BIGINT, rows_stored BIGINT"
+
+    def load_delivery(self, file_date: str, feeds: Sequence[str] = LOAD_ORDER, presented: bool = False) -> None:
+        with self.changing(file_date) as change:
+            here = [name for name in feeds if self.deliveries.has(name, file_date)]
+            for name in here:
+                if not FEEDS[name].dated:
+                    change.replace(ingest.CONFORM[name](self.deliveries.batch(name, file_date), self.load_time), processed(name))
+            self.load_steps(file_date, [name for name in here if FEEDS[name].dated], presented)
+
+            def counted(name: str) -> tuple:
+                rejected = missing_any(FEEDS[name].required) if FEEDS[name].dated else F.lit(False)
+                read = self.deliveries.batch(name, file_date).agg(F.count(F.lit(1)), F.count_if(rejected)).first()
+                stored = change.read(processed(name)).count() if change.exists(processed(name)) else 0
+                return (file_date, name, *read, stored)
+
+            for entry in in_parallel(*[lambda n=name: counted(n) for name in here]):
+                change.log(entry)
+
+    def run(self, until: str | None = None, feeds: Sequence[str] = LOAD_ORDER, presentation: bool = False) -> DataFrame:
+        done = self.logged()
+        for file_date in self.deliveries.dates(feeds, until):
+            if file_date not in done:
+                self.load_delivery(file_date, feeds, presentation)
+        self.register()
+        return self.log()
+
+    def log(self) -> DataFrame:
+        return _Load.log(self)
+
+
 def full_load(layout: Layout, raw: Mapping[str, DataFrame], load_time=None) -> DataFrame:
     """Ingest every feed whole and build every presentation table once, in
     dependency order, each written once and read back by its dependents.
@@ -562,6 +650,36 @@ SELECT c.file_date,
 FROM clean c GROUP BY c.file_date
 """
 
+# What a load of every dated folder logs.
+FOLDER_LOAD_LOG_SQL = """
+WITH first AS (
+  SELECT min(file_date) AS file_date FROM (
+    SELECT file_date FROM races UNION SELECT file_date FROM drivers UNION SELECT file_date FROM results
+    UNION SELECT file_date FROM pit_stops UNION SELECT file_date FROM lap_times UNION SELECT file_date FROM qualifying)
+),
+clean_results AS (
+  SELECT DISTINCT file_date, result_id, race_id FROM results r WHERE result_id IS NOT NULL AND race_id IS NOT NULL
+  AND (driver_id IS NULL OR result_id = (SELECT max(x.result_id) FROM results x WHERE x.result_id IS NOT NULL
+       AND x.file_date = r.file_date AND x.race_id = r.race_id AND x.driver_id = r.driver_id))
+),
+keyed AS (
+  SELECT 'races' AS feed, file_date, CAST(race_id AS VARCHAR) AS key, race_id IS NULL AS bad FROM races
+  UNION ALL SELECT 'drivers', file_date, CAST(driver_id AS VARCHAR), driver_id IS NULL FROM drivers
+  UNION ALL SELECT 'results', file_date, NULL, result_id IS NULL OR race_id IS NULL FROM results
+  UNION ALL SELECT 'pit_stops', file_date, concat_ws('/', race_id, driver_id, stop), race_id IS NULL OR driver_id IS NULL OR stop IS NULL FROM pit_stops
+  UNION ALL SELECT 'lap_times', file_date, concat_ws('/', race_id, driver_id, lap), race_id IS NULL OR driver_id IS NULL OR lap IS NULL FROM lap_times
+  UNION ALL SELECT 'qualifying', file_date, concat_ws('/', qualify_id, race_id), qualify_id IS NULL OR race_id IS NULL FROM qualifying
+),
+read AS (SELECT file_date, feed, count(*) AS rows_read, count(*) FILTER (WHERE bad) AS rows_rejected FROM keyed WHERE file_date IS NOT NULL GROUP BY file_date, feed),
+stored AS (
+  SELECT feed, file_date, key FROM keyed WHERE NOT bad AND feed <> 'results'
+  UNION ALL SELECT 'results', file_date, concat_ws('/', result_id, race_id) FROM clean_results
+)
+SELECT r.*, (SELECT count(DISTINCT s.key) FROM stored s WHERE s.feed = r.feed AND s.file_date <= r.file_date) AS rows_stored FROM read r
+UNION ALL SELECT file_date, 'circuits', (SELECT count(*) FROM circuits), 0, (SELECT count(*) FROM circuits) FROM first
+UNION ALL SELECT file_date, 'constructors', (SELECT count(*) FROM constructors), 0, (SELECT count(*) FROM constructors) FROM first
+"""
+
 
 def backfill(load: _Load, until: str) -> None:
     """Seed a load's tables with their state after delivery ``until`` in one
@@ -607,7 +725,7 @@ def backfill(load: _Load, until: str) -> None:
                 }
             else:
                 wide = asof.race_results_incremental(*dims, until, load.load_time)
-                tables = {name: build(wide) for name, build in STANDINGS.items()}
+                tables = {name: build(wide) for name, build in load.season_marts.items()}
             change.replace(wide, WIDE, ["race_year"])
             change.append(change.read(WIDE).select("race_id", "race_year").distinct(), presentation("race_seasons"), until)
             for name, df in tables.items():

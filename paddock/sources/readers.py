@@ -76,6 +76,19 @@ def scan_dated_batch(spark: SparkSession, root: str, file_date: str, feed: Feed
     return df
 
 
+def dated_feeds(spark: SparkSession, root: str) -> dict[str, set[str]]:
+    """The delivery dates for which ``root/<file_date>/`` holds each feed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, set[str]] = {}
+    for status in files.globStatus(path(f"{root.rstrip('/')}/*/*")) or []:
+        file_date, name = status.getPath().toString().split("/")[-2:]
+        feed = name.split(".")[0]
+        if feed in FEEDS:
+            found.setdefault(feed, set()).add(file_date)
+    return found
+
+
 def read_delivered(spark: SparkSession, data_dir: str, feed: Feed | str) -> DataFrame:
     """A feed as delivered in columnar form: ``<data_dir>/<feed>.parquet``.
 

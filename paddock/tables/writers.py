@@ -121,8 +121,7 @@ def write_external_table(df: DataFrame, table: str, path: str) -> None:
 def table_from_location(spark: SparkSession, table: str, path: str, fmt: str = "parquet", partition_cols: Sequence[str] = ()) -> None:
     """Declare a table over existing files, taking their schema; discover
     partition folders so every partition is visible."""
-    parts = f" PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt}{parts} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{path}'")
     if partition_cols:
         spark.catalog.recoverPartitions(table)
 
@@ -312,17 +311,6 @@ def _touched(
     return set(_values(found, partition_cols))
 
 
-def changed_rows(source: DataFrame, table: str, tables: Catalog | None = None, stored: DataFrame | None = None) -> DataFrame:
-    """Source rows not already stored exactly (nulls compare equal), so a
-    merge of recomputed aggregates rewrites only partitions that changed.
-    ``stored`` are the stored rows that they may equal, by default all."""
-    tables = tables or Catalog(source.sparkSession)
-    if not tables.exists(table):
-        return source
-    target = tables.read(table) if stored is None else stored
-    return source.select(*target.columns).exceptAll(target)
-
-
 def merge_latest(
     source: DataFrame,
     table: str,
