@@ -26,7 +26,8 @@ def test_rerun_replaces_the_table(spark, sf0001, name, table):
     first = getattr(published, name)(spark, sf0001)
     again = getattr(published, name)(spark, sf0001)
     expected = rows(getattr(jobs, name)(spark, sf0001))
-    assert expected and rows(spark.table(table)) == rows(again) == expected
+    # The stored table may also have columns that divide its files.
+    assert expected and rows(spark.table(table).select(*again.columns)) == rows(again) == expected
     assert rows(first) == expected
 
 
