@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import tokens
-from .store import histogram
+from .store import histogram, written
 
 # Words in the shortest tile.
 TILE = 5
@@ -129,6 +129,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = C
 
 def clean_documents(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The documents that ``leaks`` does not name."""
-    leaks = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash"))
+    # Written first, so that Spark sees how few they are before it moves any text.
+    leaks = written(leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct(), "leaks")
     same = documents["doc_id"].eqNullSafe(leaks["leak_id"]) & (F.xxhash64(documents["text"]) == leaks["leak_hash"])
     return documents.join(leaks, same, "left_anti")

@@ -104,7 +104,9 @@ def mixed(
 
 
 def with_mix_position(documents: DataFrame, weights: dict[str, float] | None = None, tempering: float = 1.0) -> DataFrame:
-    """The documents with ``mix_position``, by which the mix is read. Rows that share a doc_id stay together."""
+    """The documents with ``mix_position``, by which the mix is read. Rows that share a doc_id stay together.
+    A column of that name is replaced."""
+    documents = documents.drop("mix_position")
     places = mixed(documents, weights, tempering=tempering).groupBy("doc_id").agg(F.min("position").alias("mix_position"))
     places = places.withColumnRenamed("doc_id", "mix_doc_id")
     return documents.join(places, F.col("doc_id").eqNullSafe(F.col("mix_doc_id"))).drop("mix_doc_id")

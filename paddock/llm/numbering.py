@@ -27,8 +27,8 @@ def with_row_numbers(df: DataFrame, order: list[str], name: str) -> DataFrame:
         ),
         "numbered",
     )
-    # One row per partition.
+    # One row per partition, so few enough to broadcast.
     counts = placed.groupBy(part).agg(F.count(F.lit(1)).alias("rows"))
     earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(part, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(before))
-    return placed.join(offsets, part).withColumn(name, F.col(before) + F.col(place)).drop(part, place, before)
+    return placed.join(F.broadcast(offsets), part).withColumn(name, F.col(before) + F.col(place)).drop(part, place, before)

@@ -285,12 +285,11 @@ def one_of_each(documents: DataFrame, groups: DataFrame) -> DataFrame:
         F.bool_and(~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("extra"), (F.count(F.lit(1)) > 1).alias("repeated")
     )
     marks = written(marks.where("extra or repeated").toDF("marked_id", "marked_hash", "extra", "repeated"), "marks")
-    keyed = documents.withColumn("marked_text", F.xxhash64("text"))
 
     def marked(which: DataFrame, how: str) -> DataFrame:
-        same = keyed["doc_id"].eqNullSafe(which["marked_id"]) & (keyed["marked_text"] == which["marked_hash"])
-        return keyed.join(which, same, how)
+        same = documents["doc_id"].eqNullSafe(which["marked_id"]) & (F.xxhash64(documents["text"]) == which["marked_hash"])
+        return documents.join(which, same, how)
 
-    single = marked(marks, "left_anti").drop("marked_text")
-    repeated = marked(marks.where("repeated and not extra"), "left_semi").dropDuplicates(["doc_id", "marked_text"]).drop("marked_text")
+    single = marked(marks, "left_anti")
+    repeated = marked(marks.where("repeated and not extra"), "left_semi").dropDuplicates(["doc_id", "text"])
     return single.unionByName(repeated)

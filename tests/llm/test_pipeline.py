@@ -32,3 +32,13 @@ def test_small_sources_get_more_than_their_rows(spark, tmp_path):
         first = [r["source"] for r in mix.orderBy(position).limit(1920).collect()]
         assert abs(first.count("rare") - 640) <= 32
         assert mix.count() == 6000
+
+
+def test_columns_with_the_stages_own_names_stay(spark):
+    from paddock.llm import mixing, similar
+
+    rows = [(1, "one two three four five six", "a", 7, "x"), (2, "one two three four five six", "b", 8, "y"), (3, None, None, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_position int, marked_text string")
+    kept = similar.one_of_each(df, similar.similar_documents(df))
+    assert kept.columns == df.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+    assert mixing.with_mix_position(df).select("mix_position").distinct().count() == 3
