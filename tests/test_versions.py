@@ -81,7 +81,8 @@ def test_one_pass_standings_equal_the_load(load, spark):
 
 def test_a_stop_between_any_two_writes_changes_nothing(load, monkeypatch):
     load.run(until=FIRST)
-    before = everything(load.store)
+    # The files of every partition of every table.
+    before = load.store.tables
     write, left = Change.overwrite_partitions, 0
 
     def stopping(self, *args, **kwargs):
@@ -101,12 +102,11 @@ def test_a_stop_between_any_two_writes_changes_nothing(load, monkeypatch):
         except InterruptedError:
             stops += 1
         # A new reader and the writer itself see the first delivery alone.
-        assert load.logged() == {FIRST} and everything(load.store) == before
-        if stops in (1, 6):
-            assert everything(Versions(load.spark, load.store.root)) == before
+        for reader in (load.store, Versions(load.spark, load.store.root)):
+            assert reader.tables == before and [e[0] for e in reader.entries()] == [FIRST]
     assert stops > 8
     reopened = Versions(load.spark, load.store.root)
-    assert everything(reopened) == everything(load.store) != before
+    assert reopened.tables == load.store.tables != before
     assert [e[0] for e in reopened.entries()] == [FIRST, SECOND]
 
 
