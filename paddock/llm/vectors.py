@@ -167,6 +167,8 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
         .withColumn("meets", F.explode(F.sequence(F.lit(0), F.when(F.col("core"), outer).otherwise(outer + inner) - 1)))
         .withColumns({"low": F.least("block", "meets"), "high": F.greatest("block", "meets")})
         .select(*where, "low", "high", "other", "block", "copies", "part", "node", "embedding")
+        # Spread the blocks of a large cell over tasks.
+        .repartition(*where, "low", "high")
     )
     linked = written(
         dealt.groupBy(*where, "low", "high").applyInArrow(lambda group: _compared(group, similarity), "node long, links long, a long, b long"), "links"
