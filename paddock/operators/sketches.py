@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HLL sketch size: 2^12 slots, about 1.6% relative standard error. Small sets
+# HLL sketch size: 2^15 slots, about 0.6% relative standard error. Small sets
 # are kept as lists of hash coupons, which count them exactly.
 HLL_LG_K = 15
 
