@@ -4,7 +4,8 @@ Rolling Karp-Rabin hashes of five words are matched between documents and
 items. For each pair that shares one, greedy string tiling marks the longest
 common run of words, then the longest among the words still unmarked, and so
 on. Tiles never overlap, so the share of the item that they cover does not
-depend on the order of its parts.
+depend on the order of its parts. Items too short for a tile are matched as
+whole phrases.
 """
 
 from __future__ import annotations
@@ -27,11 +28,18 @@ COVERAGE = 0.5
 BUCKETS = 1 << 20
 
 
-def _grams(batch: pa.RecordBatch, size: int):
-    """Per block of rows: first row, hashes of word runs, their bounds, word counts."""
+def _grams(batch: pa.RecordBatch, size: int, phrases: tuple[int, ...] = ()):
+    """Per block of rows: first row, hashes of word runs, their bounds, word counts.
+
+    Runs have ``size`` words; shorter texts are one run. Runs of as many words
+    as ``phrases`` lists follow, block by block.
+    """
     for first, last in tokens.blocks(batch["text"]):
         words = tokens.hash_words(batch["text"].slice(first, last - first), tokens.ALPHANUMERIC)
-        yield first, *tokens.shingles(words, size, short=False), np.diff(words.bounds)
+        counts = np.diff(words.bounds)
+        yield first, *tokens.shingles(words, size, short=not phrases), counts
+        for length in phrases:
+            yield first, *tokens.shingles(words, length, short=False), counts
 
 
 def tiles(places: list[tuple[int, int]], size: int = TILE) -> list[tuple[int, int, int]]:
@@ -68,8 +76,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = C
     least that share of an item's words.
 
     Words are letters, digits and non-ASCII characters, with A-Z in lower case.
-    Null texts have no words. Items of fewer than ``size`` words cannot be told
-    from chance and match nothing. A repeated document, or item, is reported
+    Null texts have no words and match nothing. An item of fewer than ``size``
+    words must stand in the document as a whole; its first place is reported. A
+    benchmark with items of one or two words names every document that has
+    them. A repeated document, or item, is reported
     for each of its rows; null ids are kept. tiles holds (document_word,
     item_word, words), counted from 0. text_hash is the xxhash64 of the text.
     """
@@ -78,15 +88,27 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = C
         for _, grams, _, _ in _grams(batch, size):
             yield grams
 
+    def lengths(batches):
+        for batch in batches:
+            for _, _, _, counts in _grams(batch, size):
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(counts[(counts > 0) & (counts < size)]), pa.int32())], ["words"])
+
+    # At most size - 1 different lengths.
+    phrases = tuple(sorted(r["words"] for r in benchmark.select("text").mapInArrow(lengths, "words int").distinct().collect()))
+
     # A bitmap of fixed size keeps word runs that no item has out of the join.
     wanted = documents.sparkSession.sparkContext.broadcast(histogram(benchmark.select("text"), hashes, BUCKETS) > 0)
 
-    def places(batches, keep, id_name, prefix):
+    def places(batches, keep, id_name, prefix, phrases=()):
         names = ["row", id_name, *(["text_hash"] if prefix == "document" else [])]
         for batch in batches:
-            for first, grams, bounds, counts in _grams(batch, size):
+            for part, (first, grams, bounds, counts) in enumerate(_grams(batch, size, phrases)):
                 at = np.flatnonzero(keep(grams))
                 row = np.searchsorted(bounds, at, side="right") - 1
+                if part % (len(phrases) + 1):
+                    # One place of a phrase covers its item, however often a text has it.
+                    _, once = np.unique(np.stack([row.astype(np.uint64), grams[at]]), axis=1, return_index=True)
+                    at, row = at[once], row[once]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(grams[at].astype(np.int64)),
@@ -98,7 +120,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = C
                 )
 
     def in_documents(batches):
-        return places(batches, lambda grams: wanted.value[(grams >> np.uint64(44)).astype(np.int64)], "doc_id", "document")
+        return places(batches, lambda grams: wanted.value[(grams >> np.uint64(44)).astype(np.int64)], "doc_id", "document", phrases)
 
     def in_items(batches):
         return places(batches, lambda grams: np.ones(len(grams), bool), "item_id", "item")
@@ -116,12 +138,16 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = C
     )
 
     @F.pandas_udf("array<struct<document_word: int, item_word: int, words: int>>")
-    def tiled(column: pd.Series) -> pd.Series:
-        return column.map(lambda x: [dict(zip(("document_word", "item_word", "words"), t)) for t in tiles([(p["document_word"], p["item_word"]) for p in x], size)])
+    def tiled(column: pd.Series, item_words: pd.Series) -> pd.Series:
+        def one(places, words):
+            found = tiles([(p["document_word"], p["item_word"]) for p in places], min(size, words))
+            return [dict(zip(("document_word", "item_word", "words"), t)) for t in found]
+
+        return pd.Series([one(*x) for x in zip(column, item_words)], dtype=object)
 
     covered = F.expr("aggregate(tiles, 0, (sum, x) -> sum + x.words)") / F.col("item_words")
     return (
-        pairs.withColumn("tiles", tiled("places"))
+        pairs.withColumn("tiles", tiled("places", "item_words"))
         .select("doc_id", "text_hash", "item_id", covered.alias("coverage"), "tiles")
         .where(F.col("coverage") >= coverage)
     )

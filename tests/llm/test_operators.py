@@ -80,6 +80,24 @@ def test_contaminated_documents(spark):
     assert decontaminate.clean_documents(df, leaks).count() == df.count() - 2
 
 
+def test_short_benchmark_items_match_as_phrases(spark):
+    items = ["Paris", "forty two", "a b c", "one two three four", "un deux trois quatre cinq"]
+    texts = ["In paris, forty-two! Forty two.", "a b", "x a b c", "one two three", "ONE two three four", "zero un deux trois quatre cinq", "c b a", None, ""]
+    texts.append("forty two " * 2000)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.contaminated(documents(spark, texts), benchmark)
+
+    def split(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
+
+    def holds(text, item):
+        return any(text[i : i + len(item)] == item for i in range(len(text)))
+
+    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if holds(split(t), split(item))}
+    # The first text's row stands in the table twice.
+    assert {(r["doc_id"], r["item_id"], r["coverage"]) for r in found.collect()} == {(*pair, 1.0) for pair in expected}
+
+
 def test_repeated_passages_are_cut_at_their_offsets(spark):
     passage = " ".join(f"p{i}" for i in range(30)) + "."
     texts = [f"Début here. {passage} End of it.", f"Another start é. {passage} Different end.", "Nothing shared at all."]
