@@ -109,6 +109,51 @@ def test_repeated_passages_are_cut_at_their_offsets(spark):
     assert repeats.without_passages(df, found).where("doc_id = 1").first()["text"] == "Another start é. . Different end."
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(11)
+    sentences = [" ".join(words(rng, n)) for n in (1, 2, 3, 5, 8, 12, 20)]
+    texts = ["We use cookies.", "we use COOKIES", "four words stand here", "four words stand here", "word " * 30000, "\n\n", "..."]
+    for _ in range(60):
+        texts.append("\n".join(". ".join(rng.choice(sentences) for _ in range(rng.randrange(1, 5))) for _ in range(rng.randrange(1, 6))))
+    df = documents(spark, texts)
+    # A repeated row repeats its whole text, and its copies cannot be told apart by id.
+    rows = sorted(df.select("doc_id", "text").collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0))
+
+    def units(text, end):
+        at = 0
+        for part in [*re.finditer(end, text), None]:
+            stop = part.start() if part else len(text)
+            found = re.findall(r"\w+", text[at:stop].lower())
+            if found:
+                yield tuple(found)
+            at = part.end() if part else stop
+
+    seen, expected = {False: set(), True: set()}, []
+    for r in rows:
+        run, place, long, lines_found, word = 0, 0, [], [], 0
+        for unit in units(r["text"] or "", r"\n|[.!?](?=\s|$)"):
+            repeated = unit in seen[False]
+            seen[False].add(unit)
+            if not repeated:
+                long.append((place, run))
+                run, place = 0, word + len(unit)
+            else:
+                run += len(unit)
+            word += len(unit)
+        long = [(a, n) for a, n in [*long, (place, run)] if n >= repeats.PASSAGE_WORDS]
+        word = 0
+        for line in units(r["text"] or "", r"\n"):
+            if len(line) < repeats.PASSAGE_WORDS and line in seen[True] and not any(a <= word < a + n for a, n in long):
+                lines_found.append(len(line))
+            seen[True].add(line)
+            word += len(line)
+        expected += [(r["doc_id"], n) for n in [*(n for _, n in long), *lines_found]]
+    found = [(r["doc_id"], r["n_words"]) for r in repeats.repeated_passages(df).collect()]
+    assert sorted(found) == sorted(expected)
+    assert {(1, 3), (3, 4), (0, 3)} <= set(found)
+    assert repeats.repeated_passages(df.limit(0)).count() == 0
+
+
 def test_repeated_lines_keep_one_of_a_group(spark):
     rng = random.Random(2)
     line = words(rng, 60)
