@@ -4,11 +4,14 @@ Every pair of neighbouring words in a text is hashed and joined to the places
 where license templates have the same pair. Matches of one copy of a template
 agree in the difference of both places, its diagonal. Votes are counted per
 diagonal, and diagonals a few words apart are merged, since a copy may have
-gained or lost words. A span counts once enough of its template is confirmed.
+gained or lost words. A span counts once enough different places of its
+template are found there in the template's order.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,29 @@ NOTICES = {
     "mit-notice": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
+# Whole license texts, by label. Labels that agree up to the hyphen are one license.
+TEXTS = {
+    "isc-text": """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.
+        The software is provided "as is" and the author disclaims all warranties with regard to this software including
+        all implied warranties of merchantability and fitness. In no event shall the author be liable for any special,
+        direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits,
+        whether in an action of contract, negligence or other tortious action, arising out of or in connection with the
+        use or performance of this software.""",
+    "mit-text": """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+        to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+        the Software.
+        The software is provided "as is", without warranty of any kind, express or implied, including but not limited to
+        the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the
+        authors or copyright holders be liable for any claim, damages or other liability, whether in an action of
+        contract, tort or otherwise, arising from, out of or in connection with the software or the use or other dealings
+        in the software.""",
+}
 # Words are runs of ASCII letters and digits and of anything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Words that a copy of a notice may gain or lose between neighbouring matches.
@@ -41,30 +67,45 @@ def _pairs(words: F.Column) -> F.Column:
 
 
 def _words(text: F.Column) -> F.Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    """Words with A-Z in lower case; other letters stay as they are."""
+    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+
+
+# Template places that a text repeats in order: each must lie beyond all before it.
+_IN_ORDER = """aggregate(
+    array_sort(flatten(near)), named_struct('last', -1, 'n', 0, 'first_word', cast(null as int), 'last_word', cast(null as int)),
+    (found, x) -> if(x.template_word > found.last,
+        named_struct('last', x.template_word, 'n', found.n + 1, 'first_word', coalesce(found.first_word, x.word), 'last_word', x.word),
+        found))"""
 
 
 def template_places(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """(pair, label, template_word, pairs, whole): where each word pair stands.
-    Pairs that notices repeat say little and are left out."""
+    Pairs that a notice has twice, or shares with other licenses, say little and
+    are left out."""
     rows = [(label, text, whole) for part, whole in ((phrases, True), (notices, False)) for label, text in part.items()]
     templates = spark.createDataFrame(rows, "label string, template string, whole boolean")
     places = templates.withColumn("words", _words(F.col("template"))).select(
         "label", "whole", F.posexplode(_pairs(F.col("words"))).alias("template_word", "pair"), (F.size("words") - 1).alias("last")
     ).where("template_word < last")
-    seen = F.count(F.lit(1)).over(Window.partitionBy("pair", "whole"))
-    telling = places.withColumn("seen", seen).where("whole or seen = 1")
+    license_name = F.substring_index("label", "-", 1)
+    same_pair = Window.partitionBy("pair", "whole")
+    shared = F.min(license_name).over(same_pair) != F.max(license_name).over(same_pair)
+    seen = F.count(F.lit(1)).over(Window.partitionBy("pair", "whole", "label"))
+    telling = places.withColumns({"seen": seen, "shared": shared}).where("whole or (seen = 1 and not shared)")
     pairs = F.count(F.lit(1)).over(Window.partitionBy("label"))
     return telling.select("pair", "label", "template_word", pairs.cast("int").alias("pairs"), "whole")
 
 
-def license_spans(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def license_spans(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES | TEXTS) -> DataFrame:
     """One row per document row: doc_id, n_words, and spans, an array of (label,
     first_word, last_word, share, whole) with words counted from 0.
 
     Phrases must stand word for word, and each place is a span. Notices may
-    differ, and share says how many of their telling word pairs were found.
-    Null and empty texts have no words and no spans.
+    differ, and share says how many of their telling word pairs were found,
+    each counted once and in order. Null and empty texts have no words and no
+    spans. Repeated rows are reported one by one.
     """
     places = template_places(documents.sparkSession, phrases, notices)
     words = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words(F.col("text")).alias("words"))
@@ -78,20 +119,28 @@ def license_spans(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
         entries.join(F.broadcast(places), "pair", "left").where("place = 0 or label is not null")
         .withColumn("word", F.col("place") - 1)
         .groupBy("row", "doc_id", "n_words", "label", "whole", "pairs", (F.col("word") - F.col("template_word")).alias("diagonal"))
-        .agg(F.count(F.lit(1)).alias("votes"), F.min("word").alias("first_word"), F.max("word").alias("last_word"))
+        # A template has each place once, so a diagonal holds no more places than its template.
+        .agg(F.count(F.lit(1)).alias("votes"), F.collect_list(F.struct("word", "template_word")).alias("places"))
         .where("label is null or not whole or votes = pairs")
     )
+    # All places on diagonals this close lie within one template's length of the text.
     along = Window.partitionBy("row", "label").orderBy("diagonal")
+    near = F.when(F.col("whole"), F.array("places")).otherwise(F.collect_list("places").over(along.rangeBetween(-DRIFT, DRIFT)))
+    confirmed = (
+        votes.withColumn("near", near)
+        .withColumn("found", F.expr(_IN_ORDER))
+        .withColumn("share", F.col("found.n") / F.col("pairs"))
+        .where(f"label is null or share >= {CONFIRMED}")
+    )
     apart = F.col("whole") | (F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT)
     spans = (
-        votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+        confirmed.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("apart").over(along))
         .groupBy("row", "doc_id", "n_words", "label", "whole", "span")
         .agg(
-            F.min("first_word").alias("first_word"), (F.max("last_word") + 1).alias("last_word"),
-            F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("share"),
+            F.min("found.first_word").alias("first_word"), (F.max("found.last_word") + 1).alias("last_word"),
+            F.max("share").alias("share"),
         )
-        .where(f"label is null or whole or share >= {CONFIRMED}")
     )
     span = F.struct("label", "first_word", "last_word", "share", "whole")
     return spans.groupBy("row", "doc_id", "n_words").agg(

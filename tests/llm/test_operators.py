@@ -258,6 +258,41 @@ def test_license_phrases_and_notices(spark):
     assert [rows[i]["n_words"] for i in (2, 9001, 9002)] == [4, 0, 0]
 
 
+def test_scattered_fragments_are_no_notice(spark):
+    notice = licenses.NOTICES["mit-notice"].split()
+    backwards = [w for i in range(len(notice) - 2, -1, -2) for w in notice[i : i + 2]]
+    texts = ["to any person " * 10, " ".join(backwards), " filler words here ".join(" ".join(notice[i : i + 4]) for i in range(0, 16, 4)), "of this software and " * 5000]
+    texts += [" ".join(["x"] * 7 + notice + ["y"] * 3 + notice[:14] + ["z"] + notice[14:]), " ".join(notice[:5])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in licenses.license_report(df).collect()}
+    assert [rows[i]["labels"] for i in range(6)] == ["", "", "", "", "mit-notice", ""]
+    spans = licenses.license_spans(df).where("doc_id = 4").first()["spans"]
+    assert [s["first_word"] for s in spans] == [7, 10 + len(notice)] and spans[0]["share"] == 1
+    assert licenses.license_report(df.limit(0)).count() == 0
+
+
+def test_whole_license_texts(spark):
+    df = spark.createDataFrame([(0, "Copyright X. " + licenses.TEXTS["mit-text"]), (1, licenses.TEXTS["isc-text"].upper())], "doc_id long, text string")
+    rows = licenses.license_report(df).orderBy("doc_id").collect()
+    assert [(r["labels"], r["score"]) for r in rows] == [("mit-notice,mit-text", 1.0), ("isc-text", 1.0)]
+
+
+def test_license_places_equal_brute_force(spark):
+    rng = random.Random(13)
+    pool = ["mit", "License", "license", "APACHE", "general", "public", "É", "\u0130", "x9"]
+    texts = [rng.choice([" ", "-", "\n"]).join(rng.choice(pool) for _ in range(rng.choice([1, 5, 60, 5000]))) for _ in range(30)]
+    df = documents(spark, texts)
+    expected = []
+    for r in df.select("doc_id", "text").collect():
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), r["text"] or "")
+        split = re.findall(licenses.WORD, text)
+        at = {label: [i for i in range(len(split)) if split[i : i + len(p.split())] == p.split()] for label, p in licenses.PHRASES.items()}
+        places = sorted(sum(at.values(), []))
+        expected.append((str(r["doc_id"]), len(split), len(places), str(min(places, default=None)), str(max(places, default=None)), ",".join(x for x in sorted(at) if at[x])))
+    found = licenses.license_report(df).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels").collect()
+    assert sorted((str(r[0]), r[1], r[2], str(r[3]), str(r[4]), r[5]) for r in found) == sorted(expected)
+
+
 def test_url_rules_and_templates(spark):
     given = ["HTTP://A.Example.NET/en/1?x", "http://b.net", "http://q.example.com/de/x#y", "https://w.org/fr/", "no url", None, "x://notnet/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(given)] + [(None, "http://b.net/a")], "page_id long, url string")
