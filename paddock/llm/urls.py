@@ -1,14 +1,15 @@
 """Judge URLs by rules, and by what rules say about similar URLs.
 
 Hosts and paths decide. Where no rule fits, a host's paths form a tree whose
-rare segments become wildcards. A template is rejected when the URLs that rules
-did judge there, smoothed by the host and the whole table, are almost all
-blocked. Where rules judged none, the share of the whole table decides.
+rare segments become wildcards. A branch whose share of blocked URLs does not
+differ significantly from the same branch on other hosts is merged with it, and
+that one with all URLs. A page is rejected when the smoothed share of the
+branch that remains is almost all blocked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .store import written
@@ -20,8 +21,6 @@ RULES = (
     ("block", "example.com/de/"),
     ("allow", "org/fr/"),
 )
-# Path segments that a template tells apart; deeper ones count as one wildcard.
-DEPTH = 3
 # URLs that a segment needs, judged or not, to become a branch of its own.
 SUPPORT = 10
 # A segment in this share of all URLs is a branch on every host, however small.
@@ -29,6 +28,8 @@ COMMON = 0.01
 # Weight of the wider group in a smoothed share, in URLs.
 SMOOTHING = 5.0
 REJECT = 0.8
+# Standard errors between the blocked shares of branches that stay apart.
+APART = 2.6
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -54,7 +55,7 @@ def fitting_rule(host: F.Column, path: F.Column, rules=RULES) -> F.Column:
 
 def _with_branch(pages: DataFrame, level: int) -> DataFrame:
     """Extend each page's template by one segment, or by a wildcard."""
-    segment = f"segments[{level}]"
+    segment = f"get(segments, {level})"
     named = pages.where(f"{segment} is not null").select("host", "template", F.expr(segment).alias("branch"))
     branches = written(named.groupBy("host", "template", "branch").agg(F.count(F.lit(1)).alias("n")), "branches")
     total = branches.agg(F.sum("n").alias("total"))
@@ -68,12 +69,48 @@ def _with_branch(pages: DataFrame, level: int) -> DataFrame:
     return written(marked.withColumn("template", F.concat("template", step)).drop("branch", "own"), "templates")
 
 
+def _depth(pages: DataFrame) -> int:
+    """Segments that enough URLs have for a branch; deeper ones are all variable."""
+    sizes = pages.groupBy(F.size("segments").alias("size")).count().orderBy(F.desc("size"))
+    deeper = F.sum("count").over(Window.orderBy(F.desc("size")))  # one row per path length
+    return sizes.withColumn("deeper", deeper).where(F.col("deeper") >= SUPPORT).agg(F.max("size")).first()[0] or 0
+
+
+def _apart(n: str, bad: str, other_n: F.Column, other_bad: F.Column) -> F.Column:
+    """Whether two groups' blocked shares differ significantly. An empty group differs from none,
+    and nothing can be merged with one."""
+    pooled = (F.col(bad) + other_bad) / (F.col(n) + other_n)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col(n) + 1 / other_n))
+    gap = F.abs(F.col(bad) / F.col(n) - other_bad / other_n)
+    return F.when(F.col(n) == 0, False).when(other_n == 0, True).otherwise(gap > APART * error)
+
+
+def branch_shares(found: DataFrame) -> DataFrame:
+    """(host, template, blocked_share) from the judged URLs of similar branches."""
+    own = found.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
+    own = written(own, "branch-shares")
+    total = own.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).first()
+    everything, blocked = F.lit(total["n"]), F.lit(total["bad"])
+    usual = F.lit(total["bad"] / total["n"] if total["n"] else 0.0)
+    # Wildcards alone say nothing about URLs of other hosts.
+    alike = own.where(F.col("template").rlike("/[^*]")).groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+    smoothed = (F.col("all_bad") + SMOOTHING * usual) / (F.col("all_n") + SMOOTHING)
+    differs = _apart("all_n", "all_bad", everything - F.col("all_n"), blocked - F.col("all_bad"))
+    alike = alike.withColumn("all_share", F.when(differs, smoothed).otherwise(usual))
+    wider_n, wider_bad = F.coalesce("all_n", everything) - F.col("n"), F.coalesce("all_bad", blocked) - F.col("bad")
+    wider_share = F.coalesce("all_share", usual)
+    share = (F.col("bad") + SMOOTHING * wider_share) / (F.col("n") + SMOOTHING)
+    return own.join(alike, "template", "left").select(
+        "host", "template", F.when(_apart("n", "bad", wider_n, wider_bad), share).otherwise(wider_share).alias("blocked_share")
+    )
+
+
 def judged_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, template and
     blocked_share, the smoothed share of blocked URLs that decided.
 
     Null urls and those without ``://`` have an empty host and path and are
-    judged together. Repeated rows are judged alike.
+    judged together. Repeated rows are judged alike. An empty table gives no rows.
     """
     host, path = split_url(F.coalesce("url", F.lit("")))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -84,17 +121,10 @@ def judged_urls(pages: DataFrame, rules=RULES) -> DataFrame:
         F.lit("").alias("template"),
         F.expr("filter(split(path, '/'), s -> s <> '')").alias("segments"),
     )
-    found = found.withColumn("segments", F.expr(f"transform(sequence(0, {DEPTH - 1}), i -> get(segments, i))"))
     found = written(found, "urls")
-    for level in range(DEPTH):
+    for level in range(_depth(found)):
         found = _with_branch(found, level)
-    templates = found.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
-    hosts = templates.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
-    overall = hosts.groupBy().agg(F.coalesce(F.sum("host_bad") / F.sum("host_n"), F.lit(0.0)).alias("usual")).first()["usual"]
-    near_host = (F.col("host_bad") + SMOOTHING * overall) / (F.col("host_n") + SMOOTHING)
-    share = (F.col("bad") + SMOOTHING * near_host) / (F.col("n") + SMOOTHING)
-    share = F.when(F.col("n") > 0, share).otherwise(overall)
-    shares = templates.join(hosts, "host").select("host", "template", share.alias("blocked_share"))
+    shares = branch_shares(found)
     return found.join(shares, ["host", "template"]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("blocked_share") >= REJECT, "block").otherwise("allow")).alias("verdict"),

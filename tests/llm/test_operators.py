@@ -322,6 +322,24 @@ def test_segments_without_judged_urls_do_not_follow_blocked_siblings(spark):
         assert r["verdict"] == ("block" if "/de/" in r["path"] else "allow"), r
 
 
+def test_branches_learn_from_the_same_branch_elsewhere(spark):
+    rules = (("block", "a.com/x/shop/deals/"), ("block", "b.com/x/shop/deals/"), ("allow", "a.com/x/shop/help/"), ("allow", "c.com/"))
+    given = [f"http://{host}/x/shop/{part}/{i}" for host in ("a.com", "b.com", "c.com", "d.com") for part in ("deals", "help") for i in range(30)]
+    given += [f"http://c.com/{i}" for i in range(60)] + ["http://d.com/", "http://d.com/x/" + "y/" * 3000, None]
+    df = spark.createDataFrame(list(enumerate(given)), "page_id long, url string")
+    rows = urls.judged_urls(df, rules).collect()
+    assert len(rows) == len(given)
+    # c.com allows its deals and so keeps apart from the others, whose mixed evidence says too little about d.com.
+    shares = {(r["host"], r["path"].split("/")[3]): r["blocked_share"] for r in rows if r["path"].count("/") == 4}
+    assert shares["c.com", "deals"] < 0.2 < 0.5 < shares["d.com", "deals"] < shares["a.com", "deals"]
+    assert shares["d.com", "help"] < 0.2
+    # Without that exception, d.com's deals are rejected like the others.
+    rows = urls.judged_urls(df.where("url not like 'http://c.com/x/shop/deals%'"), rules).collect()
+    assert {r["verdict"] for r in rows if "d.com/x/shop/deals" in r["host"] + r["path"]} == {"block"}
+    assert {r["verdict"] for r in rows if r["host"] == "d.com" and "deals" not in r["path"]} == {"allow"}
+    assert urls.judged_urls(df.limit(0), rules).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     # Made-up insults stand for toxic wording.
