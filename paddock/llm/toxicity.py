@@ -1,18 +1,23 @@
 """Toxicity by compression: which dictionary shortens a text more?
 
-Two zstandard dictionaries are trained on labelled text: one of ordinary
-words, and one that adds what sets toxic documents apart. A text is compressed
-window by window with both. Ordinary windows come out equally long; a window
-that repeats toxic wording comes out shorter with the second. A calibrated
-logistic curve turns these savings into a score.
+Two zstandard dictionaries are built from labelled text: one of ordinary
+words, and one that adds the words and word beginnings that set toxic documents
+apart. A text is compressed window by window with both. Ordinary windows come
+out equally long; a window that repeats toxic wording comes out shorter with
+the second. A calibrated logistic curve turns these savings into a score.
+
+A short word saves less than a byte in plain text. So every letter is first
+spread over SPREAD bytes that depend on the word up to there. Only wording that
+a dictionary holds from its first letter on then makes a window shorter.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,10 +29,13 @@ from pyspark.sql import functions as F
 # the longest text among them, in characters.
 SAMPLE_ROWS = 2000
 SAMPLE_CHARS = 20_000
-# Windows of about this many bytes end at a space.
-WINDOW = 300
+# Words that are compressed together.
+WINDOW = 50
+SPREAD = 3
+# Letters in the shortest and longest word beginning that is learnt; shorter words are learnt whole.
+BEGINNING = (4, 8)
 ORDINARY_WORDS = 300
-# Standard errors by which a word must be more common in toxic documents.
+# Standard errors by which a word or beginning must be more common in toxic documents.
 DISTINCTIVE = 5.0
 # Score from which a document counts as toxic.
 REJECT = 0.7
@@ -40,6 +48,22 @@ def _plain(text: str | None) -> bytes:
     return b" ".join([b"", *(text or "").lower().encode("utf-8", "replace").translate(_TO_SPACE).split(), b""])
 
 
+@lru_cache(1 << 16)
+def _spread(word: bytes) -> bytes:
+    """SPREAD bytes for each letter, from a checksum of the word up to it."""
+    so_far, out = 0, bytearray()
+    for i in range(len(word)):
+        so_far = zlib.crc32(word[i : i + 1], so_far)
+        out += so_far.to_bytes(4, "little")[:SPREAD]
+    return bytes(out)
+
+
+def _beginnings(words: list[bytes]) -> set[bytes]:
+    """Whole words, which end in a space, and their beginnings."""
+    shortest, longest = BEGINNING
+    return {part for w in set(words) for part in (w + b" ", *(w[:n] for n in range(shortest, min(longest, len(w)) + 1)))}
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         3, strategy=zstandard.STRATEGY_BTOPT, min_match=4, window_log=14, hash_log=13, chain_log=13, search_log=4, target_length=32,
@@ -56,7 +80,7 @@ class ToxicityModel:
 
     ordinary: bytes
     toxic: bytes
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "_compressors"}
@@ -68,19 +92,15 @@ class ToxicityModel:
 
     def savings(self, text: str | None) -> np.ndarray:
         """Bytes that the toxic dictionary saves in each window of the whole text."""
-        plain, start, saved = _plain(text), 0, []
+        words = [_spread(w + b" ") for w in _plain(text).split()]
         ordinary, toxic = (c.compress for c in self._compressors)
-        while start < len(plain) - 1:
-            end = plain.find(b" ", start + WINDOW) + 1 or len(plain)
-            window = plain[start:end]
-            saved.append(len(ordinary(window)) - len(toxic(window)))
-            start = end - 1 if end < len(plain) else end
-        return np.array(saved or [0])
+        windows = (b"".join(words[i : i + WINDOW]) for i in range(0, len(words), WINDOW))
+        return np.array([len(ordinary(w)) - len(toxic(w)) for w in windows] or [0])
 
     def features(self, text: str | None) -> list[float]:
         saved = self.savings(text)
-        total = float(saved[saved > 1].sum())
-        return [1.0, float(saved.max()), math.log1p(total), 10 * total / (10 + len(saved))]
+        total = float(saved[saved > SPREAD].sum())
+        return [1.0, math.log1p(total), 10 * total / (WINDOW * (len(saved) + 0.5))]
 
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, float(np.dot(self.weights, self.features(text)))))))
@@ -113,19 +133,24 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
 def train(toxic: list[str | None], ordinary: list[str | None]) -> ToxicityModel:
     """Train on texts of both classes. Without toxic texts every score is 0."""
     bad, good = _without_copies(toxic), _without_copies(ordinary)
-    in_bad, in_good = (Counter(w for words in x for w in set(words)) for x in (bad, good))
+    in_bad, in_good = (Counter(part for words in x for part in _beginnings(words)) for x in (bad, good))
     everywhere = len(bad) + len(good)
 
     def excess(word: bytes) -> float:
         rate = (in_bad[word] + in_good[word]) / everywhere
         return (in_bad[word] - rate * len(bad)) / math.sqrt(rate * (1 - rate) * len(bad) * len(good) / everywhere + 1e-9)
 
-    marks = {w: excess(w) for w, n in in_bad.items() if n > 2 and len(w) > 3} if good else {}
-    marks = sorted((w for w, x in marks.items() if x > DISTINCTIVE), key=lambda w: (marks[w], w))
-    common = [w for w, _ in sorted(in_good.items(), key=lambda x: (x[1], x[0]))[-ORDINARY_WORDS:]]
-    model = ToxicityModel(b" ".join([b"", *common, b""]) + b" " * 8, b" ".join([b"", *marks, b""]) + b" " * 8)
+    found = {w: excess(w) for w, n in in_bad.items() if n > 2} if good else {}
+    marks: list[bytes] = []
+    for part in sorted((w for w, x in found.items() if x > DISTINCTIVE), key=lambda w: (-found[w], -len(w), w)):
+        if not any(part.startswith(m) or m.startswith(part) for m in marks):
+            marks.append(part)
+    words = Counter(w for x in good for w in set(x))
+    common = [w + b" " for w, _ in sorted(words.items(), key=lambda x: (x[1], x[0]))[-ORDINARY_WORDS:]]
+    # The most telling wording comes last, where it is cheapest to refer to.
+    model = ToxicityModel(*(b"".join(map(_spread, x)) + b" " * 8 for x in (common, marks[::-1])))
     if not marks:
-        model.weights = (-30.0, 0.0, 0.0, 0.0)
+        model.weights = (-30.0, 0.0, 0.0)
         return model
     features = np.array([model.features(t) for t in [*toxic, *ordinary]])
     model.weights = _calibrate(features, np.array([1.0] * len(toxic) + [0.0] * len(ordinary)))

@@ -359,6 +359,27 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train([], []).score("anything") < 0.01
 
 
+def test_toxic_phrases_of_short_words_score_high():
+    rng = random.Random(9)
+
+    def plain(n):
+        return ["".join(rng.choice("aeiourstln") for _ in range(rng.randrange(2, 8))) for _ in range(n)]
+
+    def text(phrase):
+        w = plain(60)
+        for _ in range(3 if phrase else 0):
+            w.insert(rng.randrange(60), phrase)
+        return " ".join(w)
+
+    # A made-up insult of short words stands for toxic wording.
+    model = toxicity.train([text("yob oaf") for _ in range(60)], [text("") for _ in range(120)])
+    assert model.score(text("yob oaf")) > toxicity.REJECT > 0.3 > model.score(text(""))
+    assert model.score("YOB, oaf! You yob oaf.") > toxicity.REJECT
+    # One window of a very long text is not enough to condemn it, but is seen.
+    long = " ".join(plain(20_000))
+    assert model.savings(f"{long} yob oaf yob oaf")[-1] > toxicity.SPREAD
+
+
 def test_words_follow_their_definition(spark):
     import pyarrow as pa
 
