@@ -142,9 +142,14 @@ def train(toxic: list[str | None], ordinary: list[str | None]) -> ToxicityModel:
 
     found = {w: excess(w) for w, n in in_bad.items() if n > 2} if good else {}
     marks: list[bytes] = []
+    chosen: set[bytes] = set()
+    taken: set[bytes] = set()  # all beginnings of marks
     for part in sorted((w for w, x in found.items() if x > DISTINCTIVE), key=lambda w: (-found[w], -len(w), w)):
-        if not any(part.startswith(m) or m.startswith(part) for m in marks):
+        starts = {part[:n] for n in range(1, len(part) + 1)}
+        if part not in taken and starts.isdisjoint(chosen):
             marks.append(part)
+            chosen.add(part)
+            taken |= starts
     words = Counter(w for x in good for w in set(x))
     common = [w + b" " for w, _ in sorted(words.items(), key=lambda x: (x[1], x[0]))[-ORDINARY_WORDS:]]
     # The most telling wording comes last, where it is cheapest to refer to.
