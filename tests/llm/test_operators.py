@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from paddock.llm import decontaminate, licenses, lines, mixing, repeats, search, shards, similar, toxicity, urls
+from paddock.llm.graph import components
 
 DOCUMENT = "doc_id long, text string, source string, row long, part string"
 
@@ -390,3 +391,27 @@ def test_words_follow_their_definition(spark):
     counts = [len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())) for t in texts]
     assert list(np.diff(found.bounds)) == counts
     assert found.hashes[1] == found.hashes[-1] != found.hashes[0]
+
+
+def test_unrelated_long_texts_are_no_candidates():
+    sets = [np.random.default_rng(seed).integers(0, 1 << 63, 5000).astype(np.uint64) for seed in range(3)]
+    copy = np.concatenate([sets[0][:4800], sets[1][:200]])
+    sets.append(copy)
+    bins = [similar._unpacked(similar._packed(x), len(x)) for x in sets]
+    found = {i: others.tolist() for i, others in similar._may_link(np.array([len(x) for x in sets]), bins, 80)}
+    assert found == {0: [3], 1: [], 2: []}
+
+
+def test_large_groups_keep_all_links(spark, monkeypatch):
+    """Sets linked in a chain: most are apart from their group's hub."""
+    monkeypatch.setattr(similar, "BLOCK", 4)
+    rows = [(i // 30, i.to_bytes(2, "big"), i, 30, (i // 30 * 30).to_bytes(2, "big")) for i in range(60)]
+    df = spark.createDataFrame(rows, "key long, set binary, place int, members int, hub binary").repartition(3)
+
+    def neighbours(held):
+        place = np.array(held["place"])
+        for i in range(len(place) - 1):
+            yield i, i + 1 + np.flatnonzero(abs(place[i + 1 :] - place[i]) == 1)
+
+    found = components(similar._links(df, "key", neighbours)).collect()
+    assert {(int.from_bytes(r["node"]), int.from_bytes(r["root"])) for r in found} == {(i, i // 30 * 30) for i in range(60)}
