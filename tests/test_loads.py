@@ -5,6 +5,7 @@ and an upsert load restarted after a stop."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock import jobs
 from paddock.plans import asof, ingest, loads, marts
@@ -134,3 +135,11 @@ def test_full_load_counts(spark, sf001):
     }
     got = {r["table_name"]: r["row_count"] for r in jobs.full_load_run(spark, sf001).collect()}
     assert got == {name: len(oracle(sf001, q)) for name, q in sql.items()}
+
+
+def test_buckets_widen_as_ids_rise(spark):
+    ids = spark.range(0, 2_000_000, 64).withColumn("bucket", loads.id_bucket("id", 256))
+    found = ids.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).orderBy("first").collect()
+    assert len(found) < 200 and [r["bucket"] for r in found[:32]] == list(range(32))
+    assert all(a["last"] < b["first"] for a, b in zip(found, found[1:]))
+    assert all(r["last"] - r["first"] <= r["first"] / 16 for r in found[32:])
