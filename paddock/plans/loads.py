@@ -16,8 +16,8 @@ goes on from there.
 
 Tables are partitioned so a delivery rewrites little: processed facts by a
 range bucket of ``race_id`` (ids rise with the season, so a week's new races
-share a bucket), wide results and standings by season. Buckets widen as ids
-rise, because every partition has a cost of its own.
+share a bucket), wide results and standings by season. Buckets of all facts but
+laps widen as ids rise, because every partition has a cost of its own.
 """
 
 from __future__ import annotations
@@ -57,11 +57,16 @@ WIDE = presentation("race_results")
 WIDE_KEY = ["race_id", "driver_id"]
 
 
+def id_range(column: str, width: int) -> Column:
+    """Range bucket of an id: ``floor(id / width)``."""
+    return F.floor(F.col(column) / F.lit(width)).cast("bigint")
+
+
 def id_bucket(column: str, width: int) -> Column:
     """Range bucket of an id. The first 32 buckets hold ``width`` ids each, later
     ones twice as many whenever the id doubles. The number of buckets thus hardly
     grows with the table, and none spans over a sixteenth of the ids below it."""
-    place = F.floor(F.col(column) / F.lit(width)).cast("bigint")
+    place = id_range(column, width)
     merged = F.greatest(F.length(F.bin(place)) - 5, F.lit(0))
     return F.call_function("shiftleft", F.call_function("shiftright", place, merged), merged)
 
@@ -97,8 +102,10 @@ class Layout:
     def presentation(self, name: str) -> str:
         return f"{self.presentation_db}.{name}"
 
-    def race_bucket(self) -> Column:
-        return id_bucket("race_id", self.bucket_width)
+    def race_bucket(self, feed: str) -> Column:
+        """The partition of a fact. A race has a thousand laps but few other
+        rows: laps keep narrow buckets, so that few of them are rewritten."""
+        return (id_range if feed == "lap_times" else id_bucket)("race_id", self.bucket_width)
 
 
 class Deliveries:
@@ -321,16 +328,16 @@ class PartitionOverwriteLoad(_Load):
         replaced by the delivery's rows of that race, repeats kept."""
         batch = reject_missing(self.deliveries.batch(name, file_date), ["race_id"])
         rows = batch.select(*FEEDS[name].columns, load_stamp(self.load_time).alias("ingestion_date"))
-        rows = rows.withColumn("race_bucket", self.layout.race_bucket())
+        rows = rows.withColumn("race_bucket", self.layout.race_bucket(name))
         writers.replace_groups(
             rows, processed(name), ["race_id"], ["race_bucket"],
-            partition_of={"race_bucket": self.layout.race_bucket()}, tables=self.tables,
+            partition_of={"race_bucket": self.layout.race_bucket(name)}, tables=self.tables,
         )
 
     def upsert_qualifying(self, file_date: str) -> None:
         batch = latest_per_key(reject_missing(self.deliveries.batch("qualifying", file_date), FEEDS["qualifying"].required), ["qualify_id"])
         rows = batch.select(*FEEDS["qualifying"].columns, load_stamp(self.load_time).alias("ingestion_date"))
-        rows = rows.withColumn("race_bucket", self.layout.race_bucket())
+        rows = rows.withColumn("race_bucket", self.layout.race_bucket("qualifying"))
         writers.merge_into(rows, processed("qualifying"), ["qualify_id"], ["race_bucket"], tables=self.tables)
 
     def refresh_wide(self, file_date: str, stored_in: set) -> None:
@@ -405,7 +412,7 @@ class UpsertLoad(_Load):
         that gives one key different values is rejected before any write."""
         rows = self.clean_batch(name, file_date).select(
             *FEEDS[name].columns, load_stamp(self.load_time).alias("ingestion_date")
-        ).withColumn("race_bucket", self.layout.race_bucket())
+        ).withColumn("race_bucket", self.layout.race_bucket(name))
         keys, place = list(self.FACT_KEYS[name]), ["race_bucket"]
         parts = {tuple(r) for r in rows.select(*place).distinct().collect()}
         merge = lambda: writers.merge_into(rows, processed(name), keys, place, counts=counts, stored_in=parts, tables=self.tables)
@@ -602,7 +609,7 @@ def full_load(layout: Layout, raw: Mapping[str, DataFrame], load_time=None) -> D
             rows = ingest.CONFORM[name](raw[name], load_time)
             parts = ("race_bucket",) if name in FACT_FEEDS else ()
             if parts:
-                rows = rows.withColumn("race_bucket", layout.race_bucket())
+                rows = rows.withColumn("race_bucket", layout.race_bucket(name))
             stored = write(f"ingest_{name}", rows, layout.processed(name), parts)
             processed[name] = stored.drop("race_bucket") if parts else stored
     wide = write(
@@ -711,10 +718,10 @@ def backfill(load: _Load, until: str) -> None:
                 rows = asof.upserted(raw[name], name, ["qualify_id"], until, load.load_time)
             else:
                 rows = asof.replaced_by_race(raw[name], until, load.load_time).select(*FEEDS[name].columns, "ingestion_date")
-            change.replace(rows.withColumn("race_bucket", layout.race_bucket()), processed(name), ["race_bucket"])
+            change.replace(rows.withColumn("race_bucket", layout.race_bucket(name)), processed(name), ["race_bucket"])
             if upsert and name == "results":
                 past = asof.replaced_versions(asof.clean_batches(raw[name], name, until), UpsertLoad.FACT_KEYS[name])
-                past = past.select(*FEEDS[name].columns, load_stamp(load.load_time).alias("ingestion_date"), layout.race_bucket().alias("race_bucket"), "replaced_by")
+                past = past.select(*FEEDS[name].columns, load_stamp(load.load_time).alias("ingestion_date"), layout.race_bucket(name).alias("race_bucket"), "replaced_by")
                 change.replace(past, f"{processed(name)}_replaced", ["replaced_by"])
         if "results" in raw and "races" in raw and "drivers" in raw:
             dims = (raw["results"], raw["races"], raw["drivers"], load.current("circuits"), load.current("constructors"))

@@ -143,3 +143,9 @@ def test_buckets_widen_as_ids_rise(spark):
     assert len(found) < 200 and [r["bucket"] for r in found[:32]] == list(range(32))
     assert all(a["last"] < b["first"] for a, b in zip(found, found[1:]))
     assert all(r["last"] - r["first"] <= r["first"] / 16 for r in found[32:])
+
+
+def test_results_of_many_races_lie_in_few_partitions(spark):
+    layout, races = loads.Layout.create(spark, "test_buckets"), spark.range(0, 200_000, 64).toDF("race_id")
+    assert races.select(layout.race_bucket("results")).distinct().count() == 105
+    assert races.select(layout.race_bucket("lap_times")).distinct().count() == 782
