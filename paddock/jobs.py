@@ -367,7 +367,7 @@ def results_batch_overwrite(spark: SparkSession, data_dir: str, until: str | Non
 
 def results_batch_drop_append(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
     """The same table built the other way: per delivery, drop the stored
-    partitions (one per race) of its races, then append the delivery."""
+    rows of its races, then append the delivery."""
     inp = Inputs(spark, data_dir)
     layout = loads.Layout.create(inp.spark, "drop_append")
     deliveries = _deliveries(inp, ["results"])
@@ -375,7 +375,8 @@ def results_batch_drop_append(spark: SparkSession, data_dir: str, until: str | N
     for file_date in deliveries.dates(["results"], until):
         batch = deliveries.batch("results", file_date).where(F.col("race_id").isNotNull())
         rows = batch.select(*FEEDS["results"].columns, load_stamp(inp.load_time).alias("ingestion_date"))
-        writers.drop_partitions_append(rows, table, ["race_id"])
+        rows = rows.withColumn("race_bucket", layout.race_bucket("results"))
+        writers.drop_groups_append(rows, table, ["race_id"], ["race_bucket"])
     return _processed(inp.spark.table(table), "results")
 
 

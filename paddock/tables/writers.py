@@ -404,6 +404,22 @@ def drop_partitions_append(df: DataFrame, table: str, partition_cols: Sequence[s
     df.select(*spark.table(table).columns).write.insertInto(table)
 
 
+def drop_groups_append(df: DataFrame, table: str, group_keys: Sequence[str], partition_cols: Sequence[str]) -> None:
+    """Drop the stored rows of every group the batch carries, then append the
+    batch. A partition may hold many groups, as long as all rows of a group lie
+    in the same one; other groups' rows stay. Only for managed tables."""
+    spark = df.sparkSession
+    if not table_exists(spark, table):
+        df.hint("rebalance", *partition_cols).write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
+        return
+    parts = set(_values(df, partition_cols))
+    touched = spark.table(table).where(partition_filter(partition_cols, parts))
+    others = touched.join(df.select(*group_keys).distinct(), list(group_keys), "left_anti")
+    remaining = overwrite_partitions(others, table, partition_cols)
+    drop_partitions(spark, table, partition_cols, parts - remaining)
+    df.select(*spark.table(table).columns).hint("rebalance", *partition_cols).write.insertInto(table)
+
+
 def delete_where(spark: SparkSession, table: str, predicate: Column, partition_cols: Sequence[str]) -> int:
     """Delete rows where ``predicate`` is true (null counts as false).
     Rewrites only partitions holding matches and drops those left empty.

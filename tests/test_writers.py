@@ -149,6 +149,13 @@ def test_drop_partitions_append_replaces_whole_partitions(spark, db):
     assert rows(spark, t) == [(3, "c", 2), (4, "d", 1)]
 
 
+def test_drop_groups_append_keeps_other_groups_of_a_partition(spark, db):
+    t = f"{db}.drop_groups"
+    writers.drop_groups_append(spark.createDataFrame([(1, "a", 1), (1, "b", 1), (2, "c", 1), (3, "d", 2)], SCHEMA), t, ["k"], ["p"])
+    writers.drop_groups_append(spark.createDataFrame([(1, "e", 1), (1, "e", 1), (3, "f", 2), (4, "g", 3)], SCHEMA), t, ["k"], ["p"])
+    assert rows(spark, t) == [(1, "e", 1), (1, "e", 1), (2, "c", 1), (3, "f", 2), (4, "g", 3)]
+
+
 def test_snapshot_removes_missing_ids_but_merge_keeps_them(spark, db):
     snap, merged = f"{db}.snap", f"{db}.merged"
     first = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], SCHEMA)
