@@ -31,6 +31,8 @@ def teammate_edges(results: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label) where label is the smallest id reachable."""
     session_mod.checkpoint_root(nodes.sparkSession)
+    # Every round reads the edges.
+    edges = edges.checkpoint()
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
     while True:
         from_neighbours = edges.alias("e").join(labels.alias("l"), F.col("e.src") == F.col("l.id")).select(

@@ -4,9 +4,10 @@ accuracy requirements on held-out seasons."""
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from paddock import jobs
-from paddock.plans import ingest
+from paddock.plans import ingest, network
 
 from .conftest import oracle, to_pandas
 
@@ -47,6 +48,21 @@ def auc(labels: np.ndarray, scores: np.ndarray) -> float:
     return (ranks[labels == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
 
 
+def test_edges_are_computed_once_for_all_rounds(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        computed.add(1)
+        return x
+
+    # A chain, whose smallest id needs several rounds to reach the end.
+    edges = spark.range(1, 10, 1, 1).select(F.udf(counted, "bigint")("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    labels = network.connected_components(spark.range(1, 11), edges)
+    assert {tuple(r) for r in labels.collect()} == {(i, 1) for i in range(1, 11)}
+    assert computed.value == 18
+
+
 def test_points_model_auc(spark, sf001):
     scored = to_pandas(jobs.points_finish_model(spark, sf001))
     cur = oracle(sf001, ingest.CURRENT_RESULTS_SQL)[["result_id", "points"]]
