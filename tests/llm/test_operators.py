@@ -415,3 +415,26 @@ def test_large_groups_keep_all_links(spark, monkeypatch):
 
     found = components(similar._links(df, "key", neighbours)).collect()
     assert {(int.from_bytes(r["node"]), int.from_bytes(r["root"])) for r in found} == {(i, i // 30 * 30) for i in range(60)}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_key_and_others_hardly_any(percent):
+    rng = np.random.default_rng(7)
+    # Half of every set is taken from 2,000 n-grams that all documents use.
+    common = rng.integers(0, 1 << 63, 2000).astype(np.uint64)
+
+    def made(size):
+        return np.concatenate([rng.choice(common, size // 2, replace=False), rng.integers(0, 1 << 63, size - size // 2).astype(np.uint64)])
+
+    def keys(grams):
+        return set(similar._index_keys(np.sort(grams), percent).tolist())
+
+    for size in [*range(5, 70), 127, 128, 250, 256, 1000, 1023, 1025]:
+        base = made(size)
+        # As many n-grams replaced, added or left out as the threshold allows.
+        swapped = size * (100 - percent) // (100 + percent)
+        grown = 100 * size // percent - size
+        near = [np.concatenate([base[swapped:], made(swapped)]), np.concatenate([base, made(grown)])]
+        assert all(keys(base) & keys(other) or set(base) == set(other) for other in near), size
+    unrelated = [keys(made(300)) for _ in range(200)]
+    assert len(set().union(*unrelated)) > 0.99 * sum(map(len, unrelated))
