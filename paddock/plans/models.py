@@ -5,7 +5,8 @@ position and pace, and the form of driver and team in the previous season
 (scoring rate, mean finish, lap pace). Form is aggregated per driver or team
 and season and joined back, so no per-driver window ever sorts a whole
 career in one task. Models are Spark ML pipelines trained on seasons before
-a cut-off year and applied to the seasons from it.
+a cut-off year and applied to the seasons from it. Training reads its rows
+several times, so the features are computed once and kept for it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import kept
 from .laps import best_qualifying_times, timed_laps
 
 BACK_OF_GRID = 30
@@ -84,6 +86,7 @@ FEATURES = [
 def points_finish_model(features: DataFrame, cutoff_year: int = 2020) -> DataFrame:
     """Train a logistic regression on labeled entries before ``cutoff_year``
     and score every labeled entry from it: (result_id, probability)."""
+    features = kept(features, "entry_features")
     labeled = features.where(F.col("points").isNotNull()).withColumn("label", (F.col("points") > 0).cast("double"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
@@ -99,6 +102,7 @@ def finish_position_forecast(features: DataFrame, cutoff_year: int = 2020) -> Da
     """Train a boosted-tree regressor on classified finishes before
     ``cutoff_year`` and forecast the finishing position of every entry from
     it: (result_id, race_id, driver_id, grid, predicted_position, position)."""
+    features = kept(features, "entry_features")
     train = features.where((F.col("race_year") < cutoff_year) & F.col("position").isNotNull())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),

@@ -4,10 +4,11 @@ accuracy requirements on held-out seasons."""
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from paddock import jobs
-from paddock.plans import ingest, network
+from paddock.plans import ingest, models, network
 
 from .conftest import oracle, to_pandas
 
@@ -78,3 +79,21 @@ def test_forecast_beats_constant(spark, sf001):
     err = np.abs(done.predicted_position - done.position).mean()
     constant = np.abs(done.position.mean() - done.position).mean()
     assert err < constant
+
+
+@pytest.mark.parametrize("model", [models.points_finish_model, models.finish_position_forecast])
+def test_features_are_computed_once_for_training_and_scoring(spark, model):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        computed.add(1)
+        return x
+
+    entries = spark.range(0, 60, 1, 2).select(
+        F.col("id").alias("result_id"), (F.col("id") % 7).alias("race_id"), F.col("id").alias("driver_id"),
+        (F.col("id") % 3 + 2018).alias("race_year"), (F.col("id") % 2).cast("double").alias("points"),
+        (F.col("id") % 20 + 1).cast("int").alias("position"), F.lit(1).alias("grid"),
+        *[F.udf(counted, "double")(F.col("id").cast("double")).alias(name) if name == "start_slot" else F.rand(3).alias(name) for name in models.FEATURES],
+    )
+    assert len(model(entries).collect()) == 20
+    assert computed.value == 60
